@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscope.plans import operational, strategic, tactical
+from habitscope.plans import display, insights, operational, quality, strategic, tactical, usage
+from habitscope.session import work_dir
+from habitscope.sources import sinks
 from habitscope.sources.tables import load_report, load_tables
 
 
@@ -164,3 +166,132 @@ def platform_usage_time(spark: SparkSession, path: str) -> DataFrame:
 
 def wellbeing_app_impact(spark: SparkSession, path: str) -> DataFrame:
     return tactical.wellbeing_app_impact(_t(spark, path))
+
+
+# Cohort profiles, statistics and scatter summaries
+
+def focus_app_cohort_profile(spark: SparkSession, path: str) -> DataFrame:
+    return insights.focus_app_cohort_profile(_t(spark, path))
+
+
+def age_band_job_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return insights.age_band_job_matrix(_t(spark, path))
+
+
+def notification_band_stress(spark: SparkSession, path: str) -> DataFrame:
+    return insights.notification_band_stress(_t(spark, path))
+
+
+def social_time_cohort_profile(spark: SparkSession, path: str) -> DataFrame:
+    return insights.social_time_cohort_profile(_t(spark, path))
+
+
+def offline_sleep_histogram2d(spark: SparkSession, path: str) -> DataFrame:
+    return insights.offline_sleep_histogram2d(_t(spark, path))
+
+
+def actual_productivity_stats(spark: SparkSession, path: str) -> DataFrame:
+    return insights.actual_productivity_stats(_t(spark, path))
+
+
+def actual_productivity_stats_by_job(spark: SparkSession, path: str) -> DataFrame:
+    return insights.actual_productivity_stats_by_job(_t(spark, path))
+
+
+def measure_descriptive_stats(spark: SparkSession, path: str) -> DataFrame:
+    return insights.measure_descriptive_stats(_t(spark, path))
+
+
+def pair_correlations(spark: SparkSession, path: str) -> DataFrame:
+    return insights.pair_correlations(_t(spark, path))
+
+
+def scatter_trend_lines(spark: SparkSession, path: str) -> DataFrame:
+    return insights.scatter_trend_lines(_t(spark, path))
+
+
+def platform_preference_normalized(spark: SparkSession, path: str) -> DataFrame:
+    return insights.platform_preference_normalized(_t(spark, path))
+
+
+# Display shapes
+
+def kpi_cards(spark: SparkSession, path: str) -> DataFrame:
+    return display.kpi_cards(_t(spark, path))
+
+
+def platform_kpis_display(spark: SparkSession, path: str) -> DataFrame:
+    return display.platform_kpis_display(_t(spark, path))
+
+
+def burnout_stress_matrix_wide(spark: SparkSession, path: str) -> DataFrame:
+    return display.burnout_stress_matrix_wide(_t(spark, path))
+
+
+def platform_usage_chart_series(spark: SparkSession, path: str) -> DataFrame:
+    return display.platform_usage_chart_series(_t(spark, path))
+
+
+def write_json_records(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """The per-platform KPIs as JSON records, also written as JSON lines to ``output``."""
+    result = strategic.platform_kpis(_t(spark, path))
+    sinks.write_records(result, output or work_dir(spark, "write_json_records", path))
+    return sinks.json_records(result)
+
+
+def nested_cohort_document(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.to_document(tactical.wellbeing_app_impact(_t(spark, path)), key="cohort")
+
+
+# Data quality
+
+def respondent_coverage_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.respondent_coverage_report(_t(spark, path))
+
+
+def duplicate_submission_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_submission_report(_t(spark, path))
+
+
+def survey_quality_audit(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write the audit counts and, per table, the rows holding invalid values; return the counts."""
+    out = output or work_dir(spark, "survey_quality_audit", path)
+    t = _t(spark, path)
+    for name in quality.VALID_RANGES:
+        quality.quarantine_rows(t, name).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+    quality.audit_counts(t).write.mode("overwrite").parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/audit")
+
+
+def respondent_count_approx(spark: SparkSession, path: str) -> DataFrame:
+    return quality.respondent_count_approx(_t(spark, path))
+
+
+# Platform usage log
+
+def platform_usage_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return usage.platform_usage_distribution(_t(spark, path))
+
+
+def platform_usage_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:
+    return usage.platform_usage_percentiles_approx(_t(spark, path))
+
+
+def platform_reach_approx(spark: SparkSession, path: str) -> DataFrame:
+    return usage.platform_reach_approx(_t(spark, path))
+
+
+def top_platforms_by_minutes(spark: SparkSession, path: str) -> DataFrame:
+    return usage.top_platforms_by_minutes(_t(spark, path))
+
+
+def user_usage_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return usage.user_usage_rollup(_t(spark, path))
+
+
+def platform_usage_by_job_type(spark: SparkSession, path: str) -> DataFrame:
+    return usage.platform_usage_by_job_type(_t(spark, path))
+
+
+def late_usage_rows(spark: SparkSession, path: str) -> DataFrame:
+    return usage.late_usage_rows(_t(spark, path))

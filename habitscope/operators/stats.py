@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from habitscope.functions.expressions import is_number
 
 
-def _percentiles(value: str, probabilities: Sequence[float], weight: str | None) -> Column:
-    ps = F.array(*[F.lit(float(p)) for p in probabilities])
-    if weight:
-        return F.percentile(F.col(value), ps, F.col(weight))
-    return F.percentile(F.col(value), ps)
+def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join per-group results back on the group columns, NULL matching NULL. Without groups the
+    right side is a single row."""
+    if not by:
+        return left.crossJoin(right)
+    renamed = right.select(*[F.col(b).alias(f"{b}__r") for b in by], *[c for c in right.columns if c not in by])
+    cond = [F.col(b).eqNullSafe(F.col(f"{b}__r")) for b in by]
+    return left.join(renamed, cond, "inner").drop(*[f"{b}__r" for b in by])
 
 
 def describe_stats(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None,
@@ -51,12 +54,11 @@ def describe_stats(df: DataFrame, column: str, by: Sequence[str] = (), weight: s
             F.percentile(F.col("v__"), F.lit(0.5), F.col("w__")).alias("median"),
         )
         # Second pass for the spread, centred on the group mean for accuracy.
-        spread = prepared.join(first.select(*by, F.col("mean").alias("m__")), list(by), "inner") if by else \
-            prepared.crossJoin(first.select(F.col("mean").alias("m__")))
+        spread = _join_on_groups(prepared, first.select(*by, F.col("mean").alias("m__")), by)
         spread = spread.groupBy(*by).agg(
             F.try_divide(F.sum(F.col("w__") * (F.col("v__") - F.col("m__")) ** 2), F.sum("w__").cast("double"))
             .alias("var__"))
-        moments = (first.join(spread, list(by), "left") if by else first.crossJoin(spread)).select(
+        moments = _join_on_groups(first, spread, by).select(
             *by, "count", "min", "max", "mean", "median", F.sqrt("var__").alias("std_dev"))
     moments = moments.withColumn("count", F.col("count").cast("long"))
     if not keep_empty:
@@ -95,12 +97,12 @@ def box_summary(df: DataFrame, group: str, value: str, weight: str | None = None
     lo, hi = box_fences(F.col("q1"), F.col("q3"), k)
     stats = stats.withColumn("lo__", lo).withColumn("hi__", hi)
     inside = F.col("v__").between(F.col("lo__"), F.col("hi__"))
-    tails = rows.join(stats.select(group, "lo__", "hi__"), group).groupBy(group).agg(
+    tails = _join_on_groups(rows, stats.select(group, "lo__", "hi__"), [group]).groupBy(group).agg(
         F.min(F.when(inside, F.col("v__"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v__"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("w__")).otherwise(F.lit(0))).alias("outlier_count"),
     )
-    return stats.join(tails, group).select(
+    return _join_on_groups(stats, tails, [group]).select(
         group, F.col("count").cast("long"), "mean", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("outlier_count").cast("long"))
 
@@ -110,7 +112,7 @@ def box_outliers(df: DataFrame, summary: DataFrame, group: str, value: str, k: f
     lo, hi = box_fences(F.col("q1"), F.col("q3"), k)
     fences = summary.select(group, lo.alias("lo__"), hi.alias("hi__"))
     v = F.col(value)
-    return (df.where(v.isNotNull()).join(fences, group)
+    return (_join_on_groups(df.where(v.isNotNull()), fences, [group])
             .where((v < F.col("lo__")) | (v > F.col("hi__"))).drop("lo__", "hi__"))
 
 
