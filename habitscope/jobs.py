@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscope.plans import display, insights, operational, quality, strategic, tactical, usage
+from habitscope.plans import display, insights, operational, profiles, quality, reports, strategic, tactical, usage
 from habitscope.session import work_dir
 from habitscope.sources import sinks
 from habitscope.sources.tables import load_report, load_tables
@@ -295,3 +295,35 @@ def platform_usage_by_job_type(spark: SparkSession, path: str) -> DataFrame:
 
 def late_usage_rows(spark: SparkSession, path: str) -> DataFrame:
     return usage.late_usage_rows(_t(spark, path))
+
+
+# Batch reports and snapshots
+
+def strategic_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    return reports.strategic_report(_t(spark, path), output or work_dir(spark, "strategic_report", path))
+
+
+def operational_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    return reports.operational_report(_t(spark, path), output or work_dir(spark, "operational_report", path))
+
+
+def tactical_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    return reports.tactical_report(_t(spark, path), output or work_dir(spark, "tactical_report", path))
+
+
+def dashboard_snapshot(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    return reports.dashboard_snapshot(_t(spark, path), output or work_dir(spark, "dashboard_snapshot", path))
+
+
+# Current respondent state
+
+def respondent_latest_merge(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Merge all six respondent tables into their current tables; return current respondents."""
+    published = profiles.merge_tables(_t(spark, path), output or work_dir(spark, "respondent_latest_merge", path))
+    return spark.read.parquet(published["respondents"])
+
+
+def respondent_wide_profile(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write the wide profile table keyed by user_id and return it."""
+    root = output or work_dir(spark, "respondent_wide_profile", path)
+    return spark.read.parquet(sinks.publish(profiles.respondent_wide_profile(_t(spark, path)), root))
