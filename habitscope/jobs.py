@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from habitscope.plans import display, insights, operational, profiles, quality, reports, strategic, tactical, usage
 from habitscope.session import work_dir
 from habitscope.sources import sinks
+from habitscope.streaming import jobs as streams
 from habitscope.sources.tables import load_report, load_tables
 
 
@@ -327,3 +328,26 @@ def respondent_wide_profile(spark: SparkSession, path: str, output: str | None =
     """Write the wide profile table keyed by user_id and return it."""
     root = output or work_dir(spark, "respondent_wide_profile", path)
     return spark.read.parquet(sinks.publish(profiles.respondent_wide_profile(_t(spark, path)), root))
+
+
+# Streaming and incremental jobs (each resumes from its checkpoint under ``work``)
+
+def platform_usage_daily_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return streams.platform_usage_daily_stream(spark, path, work or work_dir(spark, "platform_usage_daily_stream", path))
+
+
+def live_platform_usage_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return streams.live_platform_usage_stream(spark, path, work or work_dir(spark, "live_platform_usage_stream", path))
+
+
+def live_operational_metrics_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return streams.live_operational_metrics_stream(
+        spark, path, work or work_dir(spark, "live_operational_metrics_stream", path))
+
+
+def streaming_respondent_upsert(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return streams.streaming_respondent_upsert(spark, path, work or work_dir(spark, "streaming_respondent_upsert", path))
+
+
+def usage_log_incremental_load(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return streams.usage_log_incremental_load(spark, path, work or work_dir(spark, "usage_log_incremental_load", path))
