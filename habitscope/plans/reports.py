@@ -95,7 +95,7 @@ def run_report(t: Tables, datasets: dict[str, Analysis], output: str,
         counts.append((name, write_counted(analysis(t), f"{output}/{name}", name)))
     for name, analysis in (side or {}).items():
         write_counted(analysis(t), f"{output}/{name}", name)
-    spark = next(iter(t.frames.values())).sparkSession
+    spark = t.spark
     sinks.mark(spark, output)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
@@ -132,7 +132,7 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
     The version becomes visible to readers (``sinks.latest_version``) only once every endpoint is
     written, so readers see either the previous or the new complete set. A rerun after a stop
     rewrites the unpublished version."""
-    spark = next(iter(t.frames.values())).sparkSession
+    spark = t.spark
     target = sinks.next_version(spark, root)
     counts = []
     for name, analysis in ENDPOINTS.items():

@@ -8,8 +8,6 @@ analysis runs. Rows are never filtered, deduplicated or altered.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,34 +30,68 @@ class SchemaError(ValueError):
     """A table lacks a required column, or holds values that cannot take the declared type."""
 
 
-@dataclass
 class Tables:
-    """The eight survey tables as DataFrames with the declared column types."""
+    """The eight survey tables as DataFrames with the declared column types.
+
+    Tables are opened (and schema-checked) on first use, so an analysis touches only the files it
+    reads. ``missing_optional`` lists, per opened table, its absent optional columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, format: str = "parquet",
+                 suffix: str | None = None, names=ALL_TABLES, frames: dict[str, DataFrame] | None = None,
+                 register: bool = True, **options: str):
+        self.spark, self.path, self.format, self.suffix, self.options = spark, path, format, suffix, options
+        self.names = tuple(frames) if frames is not None else tuple(names)
+        self.frames: dict[str, DataFrame] = dict(frames or {})
+        self.missing_optional: dict[str, list[str]] = {}
+        self.register_views = register
+
+    @classmethod
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        """Wrap DataFrames already in memory (for example in tests), cast to the declared schemas."""
+        t = cls(spark, frames={}, register=False)
+        for name, df in frames.items():
+            cols = []
+            for f in SCHEMAS[name].fields:
+                if f.name in df.columns:
+                    cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+                else:
+                    cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+                    if f.name in OPTIONAL_COLUMNS.get(name, ()):
+                        t.missing_optional.setdefault(name, []).append(f.name)
+            t.frames[name] = df.select(*cols)
+        t.names = tuple(t.frames)
+        return t
 
-    frames: dict[str, DataFrame]
-    missing_optional: dict[str, list[str]] = field(default_factory=dict)
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            if self.path is None or name not in self.names:
+                raise KeyError(name)
+            df, absent = load_table(self.spark, self.path, name, self.format, self.suffix, **self.options)
+            if absent:
+                self.missing_optional[name] = absent
+            if self.register_views:
+                df.createOrReplaceTempView(name)
+            self.frames[name] = df
+        return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        frames = self.__dict__.get("frames", {})
-        if name in frames:
-            return frames[name]
-        raise AttributeError(name)
+        if name.startswith("_") or name not in ALL_TABLES:
+            raise AttributeError(name)
+        return self[name]
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.frames[name]
+    def load_all(self) -> "Tables":
+        for name in self.names:
+            self[name]
+        return self
 
     def require(self, table: str, *columns: str) -> None:
         """Raise a clear error when an analysis needs an optional column the input lacks."""
+        self[table]
         absent = [c for c in columns if c in self.missing_optional.get(table, [])]
         if absent:
             raise SchemaError(f"table {table} has no column {', '.join(absent)}, which this analysis needs")
 
-    def register(self) -> "Tables":
-        """Register every table as a temporary view under its own name, for SQL use."""
-        for name, df in self.frames.items():
-            df.createOrReplaceTempView(name)
-        return self
-
 
 def table_location(path: str, name: str, format: str = "parquet", suffix: str | None = None) -> str:
     return f"{path.rstrip('/')}/{name}{f'.{format}' if suffix is None else suffix}"
@@ -112,15 +144,12 @@ def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet
 
 
 def load_tables(spark: SparkSession, path: str, format: str = "parquet", names=ALL_TABLES,
-                suffix: str | None = None, register: bool = True, **options: str) -> Tables:
-    """Open the survey tables stored at ``path`` (one ``<name>.<format>`` each)."""
-    frames, missing = {}, {}
-    for name in names:
-        frames[name], absent = load_table(spark, path, name, format, suffix, **options)
-        if absent:
-            missing[name] = absent
-    tables = Tables(frames, missing)
-    return tables.register() if register else tables
+                suffix: str | None = None, register: bool = True, eager: bool = False, **options: str) -> Tables:
+    """The survey tables stored at ``path`` (one ``<name>.<format>`` each), opened on first use;
+    ``eager=True`` opens and checks them all now. Each opened table is registered as a temporary
+    view under its own name unless ``register`` is False."""
+    tables = Tables(spark, path, format, suffix, names, register=register, **options)
+    return tables.load_all() if eager else tables
 
 
 def load_report(tables: Tables) -> DataFrame:
@@ -132,7 +161,7 @@ def load_report(tables: Tables) -> DataFrame:
             F.array(*[F.lit(c) for c in tables.missing_optional.get(name, [])]).cast("array<string>")
             .alias("missing_optional"),
         )
-        for name, df in tables.frames.items()
+        for name, df in tables.load_all().frames.items()
     ]
     out = parts[0]
     for part in parts[1:]:
