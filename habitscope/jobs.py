@@ -257,10 +257,11 @@ def duplicate_submission_report(spark: SparkSession, path: str) -> DataFrame:
 def survey_quality_audit(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Write the audit counts and, per table, the rows holding invalid values; return the counts."""
     out = output or work_dir(spark, "survey_quality_audit", path)
-    t = _t(spark, path)
-    for name in quality.VALID_RANGES:
-        quality.quarantine_rows(t, name).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-    quality.audit_counts(t).write.mode("overwrite").parquet(f"{out}/audit")
+    t = _t(spark, path).load_all()
+    writes = [lambda n=n: quality.quarantine_rows(t, n).write.mode("overwrite").parquet(f"{out}/quarantine/{n}")
+              for n in quality.VALID_RANGES]
+    writes.append(lambda: quality.audit_counts(t).write.mode("overwrite").parquet(f"{out}/audit"))
+    reports.run_concurrently(writes)
     return spark.read.parquet(f"{out}/audit")
 
 

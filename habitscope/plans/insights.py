@@ -124,71 +124,82 @@ def measure_descriptive_stats(t: Tables) -> DataFrame:
 @dataclass(frozen=True)
 class Side:
     table: str
-    value: Column | None = None  # the pair coordinate this side supplies, if any
-    where: Column | None = None  # rows kept by the extract
-
-
-def _pairs(t: Tables) -> list[tuple[str, str, str, Side, Side, tuple[Side, ...]]]:
-    """The published scatter pairs: (pair, x name, y name, x side, y side, other sides of the join)."""
-    db, p, h, w, r = "digital_behavior", "productivity", "health_habits", "work_routine", "respondents"
-    c = F.col
-    breaks = c("breaks_during_work")
-    return [
-        ("social_time_vs_productivity", "daily_social_media_time", "perceived_productivity_score",
-         Side(db, c("daily_social_media_time")), Side(p, c("perceived_productivity_score")), (Side(r),)),
-        ("stress_vs_screen_time", "screen_time_before_sleep", "stress_level",
-         Side(db, c("screen_time_before_sleep")), Side(h, c("stress_level")), ()),
-        ("offline_vs_sleep", "daily_offline_hours", "sleep_hours",
-         Side(db, c("weekly_offline_hours") / F.lit(7.0)), Side(h, c("sleep_hours")), ()),
-        ("notifications_vs_burnout", "number_of_notifications", "days_feeling_burnout_per_month",
-         Side(db, c("number_of_notifications")), Side(w, c("days_feeling_burnout_per_month")), ()),
-        ("weekly_offline_vs_productivity", "weekly_offline_hours", "perceived_productivity_score",
-         Side(db, c("weekly_offline_hours")), Side(p, c("perceived_productivity_score")), ()),
-        ("breaks_vs_stress", "breaks_per_day", "stress_level",
-         Side(w, breaks), Side(h, c("stress_level")),
-         (Side(p, where=c("actual_productivity_score").isNotNull()),)),
-        ("breaks_vs_stress", "breaks_per_day", "productivity_score",
-         Side(w, breaks), Side(p, c("actual_productivity_score")),
-         (Side(h, where=c("stress_level").isNotNull()),)),
-        ("age_productivity_scatter", "age", "actual_productivity_score",
-         Side(r, c("age")), Side(p, c("actual_productivity_score")), ()),
-        ("sleep_productivity", "sleep_hours", "productivity_score",
-         Side(w, c("work_hours_per_day")), Side(p, c("actual_productivity_score")), (Side(r),)),
-    ]
-
-
-def _side_sums(t: Tables, side: Side, tag: str) -> DataFrame:
-    df = t[side.table]
-    if side.where is not None:
-        df = df.where(side.where)
-    if side.value is None:
-        return df.groupBy("user_id").agg(F.count(F.lit(1)).alias(f"n_{tag}"))
-    v = side.value.cast("double")
-    df = df.select("user_id", v.alias("v__")).where(F.col("v__").isNotNull() & ~F.isnan("v__"))
-    return df.groupBy("user_id").agg(F.count(F.lit(1)).alias(f"n_{tag}"), F.sum("v__").alias(f"s_{tag}"),
-                                     F.sum(F.col("v__") * F.col("v__")).alias(f"q_{tag}"))
+    value: str | None = None  # SQL expression of the pair coordinate this side supplies, if any
+    where: str | None = None  # SQL condition on the rows the extract keeps
+
+
+# The published scatter pairs: (pair, x name, y name, x side, y side, other sides of the join).
+PAIRS: tuple[tuple[str, str, str, Side, Side, tuple[Side, ...]], ...] = (
+    ("social_time_vs_productivity", "daily_social_media_time", "perceived_productivity_score",
+     Side("digital_behavior", "daily_social_media_time"), Side("productivity", "perceived_productivity_score"),
+     (Side("respondents"),)),
+    ("stress_vs_screen_time", "screen_time_before_sleep", "stress_level",
+     Side("digital_behavior", "screen_time_before_sleep"), Side("health_habits", "stress_level"), ()),
+    ("offline_vs_sleep", "daily_offline_hours", "sleep_hours",
+     Side("digital_behavior", "weekly_offline_hours / 7.0D"), Side("health_habits", "sleep_hours"), ()),
+    ("notifications_vs_burnout", "number_of_notifications", "days_feeling_burnout_per_month",
+     Side("digital_behavior", "number_of_notifications"), Side("work_routine", "days_feeling_burnout_per_month"), ()),
+    ("weekly_offline_vs_productivity", "weekly_offline_hours", "perceived_productivity_score",
+     Side("digital_behavior", "weekly_offline_hours"), Side("productivity", "perceived_productivity_score"), ()),
+    ("breaks_vs_stress", "breaks_per_day", "stress_level",
+     Side("work_routine", "breaks_during_work"), Side("health_habits", "stress_level"),
+     (Side("productivity", where="actual_productivity_score IS NOT NULL"),)),
+    ("breaks_vs_stress", "breaks_per_day", "productivity_score",
+     Side("work_routine", "breaks_during_work"), Side("productivity", "actual_productivity_score"),
+     (Side("health_habits", where="stress_level IS NOT NULL"),)),
+    ("age_productivity_scatter", "age", "actual_productivity_score",
+     Side("respondents", "age"), Side("productivity", "actual_productivity_score"), ()),
+    ("sleep_productivity", "sleep_hours", "productivity_score",
+     Side("work_routine", "work_hours_per_day"), Side("productivity", "actual_productivity_score"),
+     (Side("respondents"),)),
+)
 
 
 def pair_moments(t: Tables) -> DataFrame:
     """n and the sums of x, y, x^2, y^2 and xy for every scatter pair, over its joined rows with
-    both values numeric. Per user the joined rows are all combinations of that user's rows, so
-    sum(xy) = sum(x) * sum(y) per user, scaled by the row counts of the other sides."""
+    both values numeric.
+
+    For one user the joined rows are all combinations of that user's rows on each side, so
+    sum(x) over the pairs is sum(x on x's side) times the row counts of the other sides, and
+    sum(xy) = sum(x) * sum(y). The five tables are therefore unioned and reduced, in one
+    aggregation by user_id (combined map-side, so a heavy user costs no more than a light one),
+    to per-user counts and sums for every side of every pair; a global aggregate multiplies them
+    out. A user missing from a side has count 0 there, which is exactly the inner join.
+    """
+    tables = sorted({s.table for _, _, _, xs, ys, others in PAIRS for s in (xs, ys, *others)})
+    per_user, totals, rows = [], [], []
+    for i, (pair, xname, yname, xs, ys, others) in enumerate(PAIRS):
+        counts = []
+        for j, side in enumerate((xs, ys, *others)):
+            name = f"p{i}s{j}"
+            cond = [f"table__ = '{side.table}'"] + ([f"({side.where})"] if side.where else [])
+            if side.value:
+                v = f"CAST({side.value} AS DOUBLE)"
+                cond.append(f"{v} IS NOT NULL AND NOT isnan({v})")
+                per_user += [f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} END) AS {name}_s",
+                             f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} * {v} END) AS {name}_q"]
+            per_user.append(f"count_if({' AND '.join(cond)}) AS {name}_n")
+            counts.append(f"{name}_n")
+        extra = " * ".join(counts[2:]) or "1"
+        nx, ny = counts[0], counts[1]
+        sx, sy = f"coalesce(p{i}s0_s, 0D)", f"coalesce(p{i}s1_s, 0D)"
+        qx, qy = f"coalesce(p{i}s0_q, 0D)", f"coalesce(p{i}s1_q, 0D)"
+        totals += [f"sum({nx} * {ny} * {extra}) AS p{i}_n", f"sum({sx} * {ny} * {extra}) AS p{i}_sx",
+                   f"sum({sy} * {nx} * {extra}) AS p{i}_sy", f"sum({qx} * {ny} * {extra}) AS p{i}_sxx",
+                   f"sum({qy} * {nx} * {extra}) AS p{i}_syy", f"sum({sx} * {sy} * {extra}) AS p{i}_sxy"]
+        rows.append(f"named_struct('pair', '{pair}', 'x_column', '{xname}', 'y_column', '{yname}', "
+                    f"'n', CAST(coalesce(p{i}_n, 0) AS BIGINT), 'sx', p{i}_sx, 'sy', p{i}_sy, "
+                    f"'sxx', p{i}_sxx, 'syy', p{i}_syy, 'sxy', p{i}_sxy)")
+    columns = sorted({c for table in tables for c in t[table].columns if c not in ("user_id", "submitted_at")})
     parts = []
-    for pair, xname, yname, xs, ys, others in _pairs(t):
-        sides = [_side_sums(t, xs, "x"), _side_sums(t, ys, "y")]
-        sides += [_side_sums(t, o, f"o{i}") for i, o in enumerate(others)]
-        joined = reduce(lambda a, b: a.join(b, "user_id"), sides)
-        extra = reduce(lambda a, b: a * b, [F.col(f"n_o{i}") for i in range(len(others))], F.lit(1))
-        nx, ny = F.col("n_x"), F.col("n_y")
-        parts.append(joined.agg(
-            F.coalesce(F.sum(nx * ny * extra), F.lit(0)).cast("long").alias("n"),
-            F.sum(F.col("s_x") * ny * extra).alias("sx"),
-            F.sum(F.col("s_y") * nx * extra).alias("sy"),
-            F.sum(F.col("q_x") * ny * extra).alias("sxx"),
-            F.sum(F.col("q_y") * nx * extra).alias("syy"),
-            F.sum(F.col("s_x") * F.col("s_y") * extra).alias("sxy"),
-        ).select(F.lit(pair).alias("pair"), F.lit(xname).alias("x_column"), F.lit(yname).alias("y_column"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    for table in tables:
+        have = set(t[table].columns)
+        parts.append(t[table].selectExpr("user_id", f"'{table}' AS table__",
+                                         *[c if c in have else f"NULL AS {c}" for c in columns]))
+    # Column names shared by several tables (stress_level) are told apart by the table tag.
+    union = reduce(DataFrame.unionByName, parts)
+    summed = union.groupBy("user_id").agg(*[F.expr(e) for e in per_user]).agg(*[F.expr(e) for e in totals])
+    return summed.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def pair_correlations(t: Tables) -> DataFrame:

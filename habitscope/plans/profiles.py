@@ -38,12 +38,17 @@ def merge_tables(t: Tables, root: str, names=RESPONDENT_TABLES) -> dict[str, str
     """Merge each table's rows into its current table under ``root/<name>``, publishing a new
     committed version per table. A rerun after a stop redoes only uncommitted work, and merging
     rows already merged changes nothing."""
-    published = {}
-    for name in names:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def merge(name: str) -> str:
         target = f"{root.rstrip('/')}/{name}"
-        current = sinks.read_latest(t[name].sparkSession, target, schema=SCHEMAS[name])
-        published[name] = sinks.publish(merge_latest(current, t[name]), target)
-    return published
+        current = sinks.read_latest(t.spark, target, schema=SCHEMAS[name])
+        return sinks.publish(merge_latest(current, t[name]), target)
+
+    for name in names:
+        t[name]  # open the inputs before the threads share them
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(names, pool.map(merge, names)))
 
 
 # Output column of each table's measures in the wide profile (renamed where names clash).

@@ -9,7 +9,8 @@ exactly once. Row counts come from an ``Observation`` on the write itself: no se
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -79,6 +80,16 @@ NESTED_ENDPOINTS = {"wellbeing_app_impact": "cohort"}
 COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads, so small jobs overlap instead of
+    queueing; results come back in task order and the first failure is raised."""
+    tasks = list(tasks)
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def write_counted(df: DataFrame, path: str, name: str) -> int:
     """Write ``df`` as JSON records to ``path`` and return its row count, observed during the write."""
     obs = Observation(name)
@@ -90,14 +101,13 @@ def run_report(t: Tables, datasets: dict[str, Analysis], output: str,
                side: dict[str, Analysis] | None = None) -> DataFrame:
     """Compute and write each dataset to ``output/<name>``; return one row per dataset with its
     row count. Side datasets are written too but not listed."""
-    counts = []
-    for name, analysis in datasets.items():
-        counts.append((name, write_counted(analysis(t), f"{output}/{name}", name)))
-    for name, analysis in (side or {}).items():
-        write_counted(analysis(t), f"{output}/{name}", name)
-    spark = t.spark
-    sinks.mark(spark, output)
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    everything = {**datasets, **(side or {})}
+    t.load_all()  # open the inputs once, before the threads share them
+    counted = run_concurrently(
+        [lambda n=n, a=a: write_counted(a(t), f"{output}/{n}", n) for n, a in everything.items()])
+    counts = [(name, c) for name, c in zip(everything, counted) if name in datasets]
+    sinks.mark(t.spark, output)
+    return t.spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
 def strategic_report(t: Tables, output: str) -> DataFrame:
@@ -134,18 +144,20 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
     rewrites the unpublished version."""
     spark = t.spark
     target = sinks.next_version(spark, root)
-    counts = []
-    for name, analysis in ENDPOINTS.items():
-        df = analysis(t)
-        path = f"{target}/{name}"
+    t.load_all()
+
+    def write(name: str, analysis: Analysis) -> int:
+        df, path = analysis(t), f"{target}/{name}"
         if name in KPI_ENDPOINTS:
             sinks.to_document(df).write.mode("overwrite").text(path)
-            counts.append((name, 1))
-        elif name in NESTED_ENDPOINTS:
+            return 1
+        if name in NESTED_ENDPOINTS:
             sinks.to_document(df, key=NESTED_ENDPOINTS[name]).write.mode("overwrite").text(path)
-            counts.append((name, 2))
-        else:
-            counts.append((name, write_counted(df, path, name)))
+            return 2
+        return write_counted(df, path, name)
+
+    counted = run_concurrently([lambda n=n, a=a: write(n, a) for n, a in ENDPOINTS.items()])
+    counts = list(zip(ENDPOINTS, counted))
     written_at = dt.datetime.now(dt.timezone.utc)
     sinks.mark(spark, target)
     return spark.createDataFrame([(n, c, written_at) for n, c in counts], SNAPSHOT_SCHEMA)
