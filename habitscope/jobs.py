@@ -352,3 +352,17 @@ def streaming_respondent_upsert(spark: SparkSession, path: str, work: str | None
 
 def usage_log_incremental_load(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     return streams.usage_log_incremental_load(spark, path, work or work_dir(spark, "usage_log_incremental_load", path))
+
+
+# Further survey analyses
+
+def screen_time_sleep_profile(spark: SparkSession, path: str) -> DataFrame:
+    return insights.screen_time_sleep_profile(_t(spark, path))
+
+
+def platform_usage_by_age_band(spark: SparkSession, path: str) -> DataFrame:
+    return insights.platform_usage_by_age_band(_t(spark, path))
+
+
+def resubmission_drift(spark: SparkSession, path: str) -> DataFrame:
+    return quality.resubmission_drift(_t(spark, path))

@@ -230,3 +230,43 @@ def platform_preference_normalized(t: Tables) -> DataFrame:
     keyed = spellings.withColumn("platform_key", fold_key("social_platform_preference"))
     return keyed.groupBy("platform_key").agg(F.sum("n").cast("long").alias("rows"),
                                              F.count(F.lit(1)).cast("long").alias("variants"))
+
+
+# Bedtime screens and usage by age
+
+SCREEN_BANDS = ((1.0, "under 1h"), (2.0, "1-2h"), (4.0, "2-4h"))
+SCREEN_TOP_BAND = "4h+"
+
+
+def screen_time_band() -> Column:
+    """Screen time before sleep: under 1h, 1-2h, 2-4h (upper bounds exclusive), 4h+, or unknown."""
+    s = F.col("screen_time_before_sleep")
+    expr = F.when(s.isNull() | F.isnan(s), F.lit("unknown"))
+    for upper, label in SCREEN_BANDS:
+        expr = expr.when(s < upper, F.lit(label))
+    return expr.otherwise(F.lit(SCREEN_TOP_BAND))
+
+
+def screen_time_sleep_profile(t: Tables) -> DataFrame:
+    """Joined rows, mean sleep hours and mean stress per band of screen time before sleep, over
+    digital_behavior x health_habits (every pairing), in band order."""
+    joined = W.combine(W.section(t.digital_behavior, by=[screen_time_band().alias("screen_band")]),
+                       W.section(t.health_habits, measures=["sleep_hours", "stress_level"]))
+    order = F.when(F.col("screen_band") == "unknown", F.lit(len(SCREEN_BANDS) + 1))
+    for i, (_, label) in enumerate(SCREEN_BANDS):
+        order = order.when(F.col("screen_band") == label, F.lit(i))
+    order = order.otherwise(F.lit(len(SCREEN_BANDS)))
+    return (joined.groupBy("screen_band").agg(
+        W.rows().cast("long").alias("rows"), W.mean("sleep_hours").alias("avg_sleep"),
+        W.mean("stress_level").alias("avg_stress"))
+        .orderBy(order).select("screen_band", "rows", "avg_sleep", "avg_stress"))
+
+
+def platform_usage_by_age_band(t: Tables) -> DataFrame:
+    """Logged sessions, mean minutes and distinct users per respondent age band (usage log x
+    respondents, every pairing), in band order. The log is collapsed per user before the join."""
+    joined = W.combine(W.section(t.social_platform_usage, measures=["estimated_time_spent"]),
+                       W.section(t.respondents, by=[age_band().alias("age_group")]))
+    return (joined.groupBy("age_group").agg(
+        W.rows().cast("long").alias("sessions"), W.mean("estimated_time_spent").alias("avg_minutes"),
+        F.count_distinct("user_id").alias("users")).orderBy("age_group"))

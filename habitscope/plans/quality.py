@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.sources.schema import RESPONDENT_TABLES, SECTION_TABLES
+from habitscope.sources.schema import MEASURES, RESPONDENT_TABLES, SECTION_TABLES
 from habitscope.sources.tables import Tables
 
 COVERAGE_TABLES = SECTION_TABLES + ("social_platform_usage",)
@@ -143,3 +143,26 @@ def respondent_count_approx(t: Tables, lg_k: int = 16) -> DataFrame:
     merge across tasks, so no id set is ever shuffled, and they can be stored and unioned later."""
     return _union([t[name].agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("users"))
                    .select(F.lit(name).alias("table_name"), "users") for name in RESPONDENT_TABLES])
+
+
+def resubmission_drift(t: Tables) -> DataFrame:
+    """Per respondent table and numeric measure: among respondents with two or more distinct
+    submission times, how many have the measure on both their first and latest submission, and the
+    mean change from first to latest. First and latest rows are min and max structs per user, so a
+    respondent with many resubmissions is reduced map-side."""
+    parts = []
+    for name in RESPONDENT_TABLES:
+        measures = MEASURES[name]
+        row = F.struct("submitted_at", *measures)
+        per_user = t[name].groupBy("user_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+        per_user = per_user.where(F.col("first.submitted_at") < F.col("last.submitted_at"))
+        aggs = []
+        for m in measures:
+            change = F.col(f"last.{m}").cast("double") - F.col(f"first.{m}").cast("double")
+            aggs += [F.count(change).alias(f"{m}__n"), F.avg(change).alias(f"{m}__d")]
+        summary = per_user.agg(*aggs)
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(m).alias("column_name"), F.col(f"{m}__n").alias("users"),
+                     F.col(f"{m}__d").alias("mean_change")) for m in measures])).alias("s")
+        parts.append(summary.select(F.lit(name).alias("table_name"), stacked).select("table_name", "s.*"))
+    return _union(parts)
