@@ -48,14 +48,14 @@ def dense_matrix(df: DataFrame, row: str, col: str, value: str, fill: float = 0.
     """Complete ``row x col`` grid: every observed row value with every observed column value.
 
     A present cell keeps its value, even a NULL one; an absent cell gets ``fill``. NULL is a value
-    on both axes and matches only NULL. The column axis is collected once into a single array,
-    so its distinct count is checked against ``max_columns`` first.
+    on both axes and matches only NULL. The column axis is gathered into one array that is
+    broadcast to the rows, so at most ``max_columns + 1`` values are ever gathered and the query
+    fails if there are more.
     """
-    cols = df.select(col).distinct()
-    n_cols = cols.count()
-    if n_cols > max_columns:
-        raise AxisTooLarge(f"{col} has {n_cols} distinct values, more than {max_columns}")
+    cols = df.select(col).distinct().limit(max_columns + 1)
     axis = cols.agg(F.collect_list(F.struct(F.col(col).alias("v"))).alias("axis__"))
+    axis = axis.select(F.when(F.size("axis__") > max_columns, F.raise_error(
+        F.lit(f"{col} has more than {max_columns} distinct values"))).otherwise(F.col("axis__")).alias("axis__"))
     grid = (df.select(row).distinct().crossJoin(F.broadcast(axis))
             .select(row, F.explode("axis__").alias("cell__")).select(row, F.col("cell__.v").alias(col)))
     present = df.select(F.col(row).alias("r__"), F.col(col).alias("c__"), F.col(value).alias("v__"),

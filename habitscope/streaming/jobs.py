@@ -181,11 +181,15 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
         tagged = rows.join(known, "platform_id", "left").withColumn("reason", reason).drop("known__")
         tagged = tagged.persist()
         try:
+            # The calendar days this batch touches: a short list, used to read only those
+            # partitions of the loaded tables.
+            days = [r[0] for r in tagged.select("day").distinct().collect()]
             for root, part in ((clean_root, tagged.where(F.col("reason").isNull()).drop("reason")),
                                (quarantine_root, tagged.where(F.col("reason").isNotNull()))):
                 loaded = existing(root)
                 if loaded is not None:
-                    part = part.join(loaded.select("day", "usage_id"), ["day", "usage_id"], "left_anti")
+                    seen = loaded.where(F.col("day").isin(days)).select("day", "usage_id")
+                    part = part.join(seen, ["day", "usage_id"], "left_anti")
                 # Cluster by day so each day gets few files; AQE still splits a heavy day.
                 part.select(*columns, *(["reason"] if root == quarantine_root else []), "day") \
                     .hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(root)

@@ -145,3 +145,11 @@ def test_histogram_drops_nan_and_null(t):
     counts = strategic.screen_stress_histogram2d(t).agg(F.sum("count")).first()[0]
     # screen time NaN (user 3) and stress NULL (user 2) drop out: users 1, 4, 5 remain.
     assert counts == 3
+
+
+def test_dense_matrix_refuses_an_oversized_axis(spark):
+    from habitscope.operators.shaping import dense_matrix
+    df = spark.createDataFrame([("a", i, 1.0) for i in range(5)], "r string, c int, v double")
+    assert dense_matrix(df, "r", "c", "v", max_columns=5).count() == 5
+    with pytest.raises(Exception, match="more than 4 distinct values"):
+        dense_matrix(df, "r", "c", "v", max_columns=4).collect()
