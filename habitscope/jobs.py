@@ -236,7 +236,9 @@ def platform_usage_chart_series(spark: SparkSession, path: str) -> DataFrame:
 def write_json_records(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The per-platform KPIs as JSON records, also written as JSON lines to ``output``."""
     result = strategic.platform_kpis(_t(spark, path))
-    sinks.write_records(result, output or work_dir(spark, "write_json_records", path))
+    target = sinks.new_version(output or work_dir(spark, "write_json_records", path))
+    sinks.write_records(result, target)
+    sinks.mark(spark, target)
     return sinks.json_records(result)
 
 
@@ -255,13 +257,15 @@ def duplicate_submission_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def survey_quality_audit(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Write the audit counts and, per table, the rows holding invalid values; return the counts."""
-    out = output or work_dir(spark, "survey_quality_audit", path)
+    """Write the audit counts and, per table, the rows holding invalid values, as one committed
+    version under ``output``; return the counts."""
+    out = sinks.new_version(output or work_dir(spark, "survey_quality_audit", path))
     t = _t(spark, path).load_all()
-    writes = [lambda n=n: quality.quarantine_rows(t, n).write.mode("overwrite").parquet(f"{out}/quarantine/{n}")
+    writes = [lambda n=n: quality.quarantine_rows(t, n).write.parquet(f"{out}/quarantine/{n}")
               for n in quality.VALID_RANGES]
-    writes.append(lambda: quality.audit_counts(t).write.mode("overwrite").parquet(f"{out}/audit"))
+    writes.append(lambda: quality.audit_counts(t).write.parquet(f"{out}/audit"))
     reports.run_concurrently(writes)
+    sinks.mark(spark, out)
     return spark.read.parquet(f"{out}/audit")
 
 

@@ -2,8 +2,9 @@
 precomputes all endpoint responses so pages read files instead of querying.
 
 Each dataset is written as JSON records (one object per row, every key present, NULL as null) to
-its own folder. Writes replace the folder, so a rerun after a stop leaves each dataset complete
-exactly once. Row counts come from an ``Observation`` on the write itself: no second pass.
+its own folder inside a new version folder of the output, committed once every dataset is written,
+so a rerun after a stop leaves each dataset complete exactly once in the committed output. Row
+counts come from an ``Observation`` on the write itself: no second pass.
 """
 
 from __future__ import annotations
@@ -98,15 +99,21 @@ def write_counted(df: DataFrame, path: str, name: str) -> int:
 
 
 def run_report(t: Tables, datasets: dict[str, Analysis], output: str,
-               side: dict[str, Analysis] | None = None) -> DataFrame:
-    """Compute and write each dataset to ``output/<name>``; return one row per dataset with its
-    row count. Side datasets are written too but not listed."""
+               side: dict[str, Analysis] | None = None,
+               extra: dict[str, Callable[[str], None]] | None = None) -> DataFrame:
+    """Compute and write each dataset to ``<version>/<name>`` under ``output``, then commit the
+    version; return one row per dataset with its row count. Side datasets and ``extra`` writers
+    (given the version folder) are written too but not listed. A stopped run leaves an
+    uncommitted version that readers of ``sinks.latest_version`` never see; the rerun writes a
+    complete new one."""
+    target = sinks.new_version(output)
     everything = {**datasets, **(side or {})}
     t.load_all()  # open the inputs once, before the threads share them
-    counted = run_concurrently(
-        [lambda n=n, a=a: write_counted(a(t), f"{output}/{n}", n) for n, a in everything.items()])
+    tasks = [lambda n=n, a=a: write_counted(a(t), f"{target}/{n}", n) for n, a in everything.items()]
+    tasks += [lambda w=w: w(target) for w in (extra or {}).values()]
+    counted = run_concurrently(tasks)
     counts = [(name, c) for name, c in zip(everything, counted) if name in datasets]
-    sinks.mark(t.spark, output)
+    sinks.mark(t.spark, target)
     return t.spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
@@ -124,10 +131,11 @@ def tactical_report(t: Tables, output: str) -> DataFrame:
     t.require("productivity", "productivity_score", "focus_score")
     t.require("work_routine", "stress_level")
     t.require("digital_wellbeing", "uses_wellbeing_apps")
-    result = run_report(t, TACTICAL, output)
-    nested = sinks.to_document(tactical.wellbeing_app_impact(t), key="cohort")
-    nested.write.mode("overwrite").text(f"{output}/wellbeing_app_impact_document")
-    return result
+    def nested(target: str) -> None:
+        sinks.to_document(tactical.wellbeing_app_impact(t), key="cohort").write.text(
+            f"{target}/wellbeing_app_impact_document")
+
+    return run_report(t, TACTICAL, output, extra={"wellbeing_app_impact_document": nested})
 
 
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("endpoint", T.StringType()), T.StructField("rows", T.LongType()),
@@ -141,18 +149,18 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
     a single line of text; every other endpoint is its rows as JSON lines, in the endpoint's order.
     The version becomes visible to readers (``sinks.latest_version``) only once every endpoint is
     written, so readers see either the previous or the new complete set. A rerun after a stop
-    rewrites the unpublished version."""
+    writes a new version; the unpublished one is never read."""
     spark = t.spark
-    target = sinks.next_version(spark, root)
+    target = sinks.new_version(root)
     t.load_all()
 
     def write(name: str, analysis: Analysis) -> int:
         df, path = analysis(t), f"{target}/{name}"
         if name in KPI_ENDPOINTS:
-            sinks.to_document(df).write.mode("overwrite").text(path)
+            sinks.to_document(df).write.text(path)
             return 1
         if name in NESTED_ENDPOINTS:
-            sinks.to_document(df, key=NESTED_ENDPOINTS[name]).write.mode("overwrite").text(path)
+            sinks.to_document(df, key=NESTED_ENDPOINTS[name]).write.text(path)
             return 2
         return write_counted(df, path, name)
 

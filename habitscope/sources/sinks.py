@@ -4,6 +4,9 @@ versions that readers switch to atomically.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,10 @@ def json_records(df: DataFrame) -> DataFrame:
     return df.select(record(df).alias("record"))
 
 
-def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a result as JSON lines, one object per row with every key present. A sorted result
-    keeps its order across the part files."""
+    keeps its order across the part files. An existing folder is an error unless ``mode`` says
+    otherwise: jobs write into fresh version folders instead of replacing files."""
     df.write.mode(mode).options(**JSON_OPTIONS).json(path)
 
 
@@ -61,43 +65,43 @@ def mark(spark: SparkSession, path: str, name: str = COMMIT_MARKER, text: str =
         out.close()
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (folders ``v<n>`` holding the commit marker)."""
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the committed versions under ``root`` (folders ``v<time>-<id>`` holding the commit
+    marker), oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-                found.append(int(name[1:]))
+        if status.isDirectory() and name.startswith("v") and \
+                fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
+            found.append(name)
     return sorted(found)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version under ``root``, or None."""
     found = versions(spark, root)
-    return f"{root.rstrip('/')}/v{found[-1]:08d}" if found else None
+    return f"{root.rstrip('/')}/{found[-1]}" if found else None
 
 
-def next_version(spark: SparkSession, root: str) -> str:
-    """Folder for a new version: one past the newest committed one. An uncommitted folder left by
-    a stopped run has that same number and is overwritten."""
-    found = versions(spark, root)
-    return f"{root.rstrip('/')}/v{(found[-1] + 1 if found else 1):08d}"
+def new_version(root: str) -> str:
+    """A fresh folder for a new version: named by the current time (so names sort by age) and a
+    random suffix. Nothing is ever written twice to the same folder; a stopped run leaves an
+    uncommitted folder that readers ignore."""
+    return f"{root.rstrip('/')}/v{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, root: str, format: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it. Readers of
     ``latest_version`` see the previous version until the commit marker exists."""
-    spark = df.sparkSession
-    target = next_version(spark, root)
-    writer = df.write.mode("overwrite").format(format)
+    target = new_version(root)
+    writer = df.write.format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    mark(spark, target)
+    mark(df.sparkSession, target)
     return target
 
 

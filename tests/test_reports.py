@@ -14,9 +14,12 @@ def test_strategic_report_writes_every_dataset_in_order(spark, data_dir, scratch
     out = f"{scratch}/strategic"
     counts = dict(reports.strategic_report(t, out).collect())
     assert set(counts) == set(reports.STRATEGIC)
+    first = sinks.latest_version(spark, out)
     again = dict(reports.strategic_report(t, out).collect())
     assert again == counts
-    written = [json.loads(r[0]) for r in spark.read.text(f"{out}/platform_kpis").collect()]
+    latest = sinks.latest_version(spark, out)
+    assert latest > first
+    written = [json.loads(r[0]) for r in spark.read.text(f"{latest}/platform_kpis").collect()]
     expected = strategic.platform_kpis(t).collect()
     assert len(written) == counts["platform_kpis"] == len(expected)
     assert all(set(w) == {"platform", "avg_usage", "avg_productivity", "avg_stress"} for w in written)
@@ -28,7 +31,8 @@ def test_tactical_report_writes_nested_document(spark, data_dir, scratch):
     out = f"{scratch}/tactical"
     counts = dict(reports.tactical_report(t, out).collect())
     assert counts["wellbeing_app_impact"] == 2
-    doc = json.loads(spark.read.text(f"{out}/wellbeing_app_impact_document").first()[0])
+    latest = sinks.latest_version(spark, out)
+    doc = json.loads(spark.read.text(f"{latest}/wellbeing_app_impact_document").first()[0])
     rows = {r["cohort"]: r for r in tactical.wellbeing_app_impact(t).collect()}
     assert set(doc) == {"app_users", "non_users"}
     assert doc["app_users"]["productivity"] == rows["app_users"]["productivity"]

@@ -75,7 +75,7 @@ def test_publish_ignores_uncommitted_versions(spark, scratch):
     root = f"{scratch}/table"
     first = sinks.publish(spark.range(3), root)
     # A stopped run leaves a version folder without its commit marker.
-    spark.range(10).write.parquet(sinks.next_version(spark, root))
+    spark.range(10).write.parquet(sinks.new_version(root))
     assert sinks.latest_version(spark, root) == first
     assert sinks.read_latest(spark, root).count() == 3
     second = sinks.publish(spark.range(5), root)
