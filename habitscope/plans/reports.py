@@ -82,7 +82,7 @@ COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.Struct
 
 
 def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
-    """Run independent Spark actions from a few driver threads, so small jobs overlap instead of
+    """Run independent Spark actions from a few threads, so small jobs overlap instead of
     queueing; results come back in task order and the first failure is raised."""
     tasks = list(tasks)
     if workers <= 1 or len(tasks) <= 1:

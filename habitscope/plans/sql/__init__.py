@@ -1,7 +1,7 @@
-"""Reference SQL for the analyses, one file per analysis named after it.
+"""SQL stating the expected result of the analyses, one file per analysis named after it.
 
 Each statement reads the raw tables registered under their own names and states in plain SQL what
-the analysis returns; the tests run it on DuckDB and compare. ``reference_sql()`` maps analysis
+the analysis returns; the tests run it on DuckDB and compare. ``expected_sql()`` maps analysis
 names to their text.
 """
 
@@ -12,5 +12,5 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}

@@ -1,15 +1,15 @@
-"""Each analysis against its reference SQL, run by DuckDB on the same Parquet tables."""
+"""Each analysis against the SQL stating its expected result, run by DuckDB on the same Parquet tables."""
 
 import duckdb
 import pytest
 
 from habitscope import jobs
-from habitscope.plans.sql import reference_sql
+from habitscope.plans.sql import expected_sql
 from habitscope.sources.schema import ALL_TABLES
 
 from .compare import assert_same_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def _ordered(sql: str) -> bool:
@@ -19,7 +19,7 @@ def _ordered(sql: str) -> bool:
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_expected_sql(spark, data_dir, scale, name):
     folder = data_dir / scale
     if not folder.exists():
         pytest.skip(f"no {scale} tables")
