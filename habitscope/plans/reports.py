@@ -169,3 +169,11 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
     written_at = dt.datetime.now(dt.timezone.utc)
     sinks.mark(spark, target)
     return spark.createDataFrame([(n, c, written_at) for n, c in counts], SNAPSHOT_SCHEMA)
+
+
+def report(t: Tables, name: str, output: str) -> DataFrame:
+    """Run one dashboard's report by name: 'strategic', 'operational' or 'tactical'."""
+    runners = {"strategic": strategic_report, "operational": operational_report, "tactical": tactical_report}
+    if name not in runners:
+        raise ValueError(f"unknown report {name!r}; expected one of {sorted(runners)}")
+    return runners[name](t, output)
