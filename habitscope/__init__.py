@@ -5,3 +5,6 @@
 dashboard analyses and batch jobs, ``habitscope.streaming`` the incremental and streaming jobs, and
 ``habitscope.jobs`` one entry point per analysis taking a session and a table folder.
 """
+
+# Version of the job layouts: streaming state and checkpoints under a work folder belong to it.
+__version__ = "0.1"

@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input: reruns over the same input resume there."""
+    """A stable folder for one job over one input: reruns over the same input resume there. The
+    library version is part of the path, so a changed job never restores an older job's state."""
+    from habitscope import __version__
+
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/habitscope/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/habitscope-{__version__}/{job}/{digest}"
