@@ -44,14 +44,17 @@ def share_of_total(df: DataFrame, label: str, value: str, name: str = "percent")
 
 
 def dense_matrix(df: DataFrame, row: str, col: str, value: str, fill: float = 0.0,
-                 max_columns: int = 10_000) -> DataFrame:
+                 max_columns: int = 10_000, wide: bool = False) -> DataFrame:
     """Complete ``row x col`` grid: every observed row value with every observed column value.
 
     A present cell keeps its value, even a NULL one; an absent cell gets ``fill``. NULL is a value
     on both axes and matches only NULL. The column axis is gathered into one array that is
     broadcast to the rows, so at most ``max_columns + 1`` values are ever gathered and the query
-    fails if there are more.
+    fails if there are more. ``wide=True`` pivots the grid to one column per ``col`` value.
     """
+    if wide:
+        return pivot_wide(dense_matrix(df, row, col, value, fill, max_columns), row, col, value,
+                          max_columns=max_columns, label="{}")
     cols = df.select(col).distinct().limit(max_columns + 1)
     axis = cols.agg(F.collect_list(F.struct(F.col(col).alias("v"))).alias("axis__"))
     axis = axis.select(F.when(F.size("axis__") > max_columns, F.raise_error(

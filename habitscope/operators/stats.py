@@ -26,13 +26,22 @@ def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
 
 
 def describe_stats(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None,
-                   keep_empty: bool = False) -> DataFrame:
+                   keep_empty: bool = False, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """count, min, max, mean, median (mean of the two middle values for an even count) and the
     population standard deviation of the non-NULL, non-NaN values of ``column``, per ``by`` group.
 
     ``weight`` names a column holding how many rows each input row stands for. Groups without a
     value are dropped unless ``keep_empty`` is set, in which case their statistics are NULL.
+    ``approx=True`` takes the median from a quantile sketch (a value of the data within
+    count / ``accuracy`` ranks of the middle) instead of keeping every distinct value.
     """
+    if approx and weight is None:
+        v = F.when(is_number(column), F.col(column).cast("double"))
+        out = df.select(*by, v.alias("v__")).groupBy(*by).agg(
+            F.count("v__").alias("count"), F.min("v__").alias("min"), F.max("v__").alias("max"),
+            F.avg("v__").alias("mean"), F.percentile_approx("v__", 0.5, accuracy).alias("median"),
+            F.stddev_pop("v__").alias("std_dev"))
+        return out if keep_empty else out.where(F.col("count") > 0)
     v = F.when(is_number(column), F.col(column).cast("double"))
     prepared = df.select(*by, v.alias("v__"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("w__"))
     prepared = prepared.withColumn("w__", F.when(F.col("v__").isNotNull(), F.col("w__")).otherwise(F.lit(0)))

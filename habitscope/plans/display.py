@@ -33,10 +33,16 @@ def kpi_cards(t: Tables) -> DataFrame:
     return figures.select(F.explode(F.array(*cards)).alias("c")).select("c.*")
 
 
+def round_for_display(df: DataFrame, digits: int = 1) -> DataFrame:
+    """Round every floating-point column to ``digits`` decimals (halves away from zero), keeping
+    the other columns and the row order."""
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return df.select(*[round_display(c, digits) if c in doubles else F.col(c) for c in df.columns])
+
+
 def platform_kpis_display(t: Tables) -> DataFrame:
     """The per-platform KPI table rounded to one decimal, in the unrounded order."""
-    return strategic.platform_kpis(t).select(
-        "platform", round_display("avg_usage"), round_display("avg_productivity"), round_display("avg_stress"))
+    return round_for_display(strategic.platform_kpis(t), 1)
 
 
 def burnout_stress_matrix_wide(t: Tables) -> DataFrame:

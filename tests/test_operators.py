@@ -39,3 +39,13 @@ def test_histogram_binned_mean_share_and_series(spark):
     shares = {r[0]: r[2] for r in share_of_total(counts, "k", "n").collect()}
     assert shares == {"a": 12.5, "b": 37.5, None: 50.0}
     assert chart_series(counts, "bar", "k", "n").columns == ["series", "label", "value"]
+
+
+def test_dense_matrix_wide_and_approx_median(spark):
+    from habitscope.operators.shaping import dense_matrix
+    df = spark.createDataFrame([("a", 1, 2.0), ("b", 2, None)], "r string, c int, v double")
+    wide = {r["r"]: r.asDict() for r in dense_matrix(df, "r", "c", "v", wide=True).collect()}
+    assert wide == {"a": {"r": "a", "1": 2.0, "2": 0.0}, "b": {"r": "b", "1": 0.0, "2": None}}
+    values = spark.createDataFrame([(float(i),) for i in range(101)], "v double")
+    (row,) = describe_stats(values, "v", approx=True).collect()
+    assert row["count"] == 101 and abs(row["median"] - 50.0) <= 1.0
