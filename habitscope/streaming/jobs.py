@@ -163,7 +163,8 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
     re-delivered usage_ids, within the batch and against rows already loaded on the same days
     (the anti-join reads only those day partitions), sends rows with an unknown platform or
     minutes outside 0..1440 to a quarantine table with a reason, and appends the rest. Because
-    rows already present are skipped, a batch replayed after a stop adds only what is missing."""
+    rows already present are skipped, a batch replayed after a stop adds only what is missing.
+    Appends add files and never replace any."""
     platforms, _ = load_table(spark, path, "platforms")
     known = _bounded_lookup(platforms.select("platform_id").distinct().withColumn("known__", F.lit(True)))
     clean_root, quarantine_root = f"{work}/clean", f"{work}/quarantine"
@@ -184,15 +185,19 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
             # The calendar days this batch touches: a short list, used to read only those
             # partitions of the loaded tables.
             days = [r[0] for r in tagged.select("day").distinct().collect()]
-            for root, part in ((clean_root, tagged.where(F.col("reason").isNull()).drop("reason")),
-                               (quarantine_root, tagged.where(F.col("reason").isNotNull()))):
-                loaded = existing(root)
-                if loaded is not None:
-                    seen = loaded.where(F.col("day").isin(days)).select("day", "usage_id")
-                    part = part.join(seen, ["day", "usage_id"], "left_anti")
-                # Cluster by day so each day gets few files; AQE still splits a heavy day.
-                part.select(*columns, *(["reason"] if root == quarantine_root else []), "day") \
-                    .hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(root)
+            clean = tagged.where(F.col("reason").isNull()).select(*columns, "day")
+            loaded = existing(clean_root)
+            if loaded is not None:
+                seen = loaded.where(F.col("day").isin(days)).select("day", "usage_id")
+                clean = clean.join(seen, ["day", "usage_id"], "left_anti")
+            # Cluster by day so each day gets few files; AQE still splits a heavy day.
+            clean.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(clean_root)
+            # Quarantined rows are few: one unpartitioned table, deduplicated on usage_id.
+            bad = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
+            held = existing(quarantine_root)
+            if held is not None:
+                bad = bad.join(held.select("usage_id"), "usage_id", "left_anti").select(*columns, "reason")
+            bad.write.mode("append").parquet(quarantine_root)
         finally:
             tagged.unpersist()
 
