@@ -370,3 +370,11 @@ def platform_usage_by_age_band(spark: SparkSession, path: str) -> DataFrame:
 
 def resubmission_drift(spark: SparkSession, path: str) -> DataFrame:
     return quality.resubmission_drift(_t(spark, path))
+
+
+def platform_usage_weekday_profile(spark: SparkSession, path: str) -> DataFrame:
+    return usage.platform_usage_weekday_profile(_t(spark, path))
+
+
+def burnout_by_work_hours_band(spark: SparkSession, path: str) -> DataFrame:
+    return insights.burnout_by_work_hours_band(_t(spark, path))

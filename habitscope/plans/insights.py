@@ -270,3 +270,33 @@ def platform_usage_by_age_band(t: Tables) -> DataFrame:
     return (joined.groupBy("age_group").agg(
         W.rows().cast("long").alias("sessions"), W.mean("estimated_time_spent").alias("avg_minutes"),
         F.count_distinct("user_id").alias("users")).orderBy("age_group"))
+
+
+WORK_HOURS_BANDS = ((6.0, "under 6h"), (8.0, "6-8h"), (10.0, "8-10h"))
+WORK_HOURS_TOP_BAND = "10h+"
+
+
+def work_hours_band() -> Column:
+    """Daily work hours: under 6h, 6-8h, 8-10h (upper bounds exclusive), 10h+, or unknown."""
+    h = F.col("work_hours_per_day")
+    expr = F.when(h.isNull() | F.isnan(h), F.lit("unknown"))
+    for upper, label in WORK_HOURS_BANDS:
+        expr = expr.when(h < upper, F.lit(label))
+    return expr.otherwise(F.lit(WORK_HOURS_TOP_BAND))
+
+
+def burnout_by_work_hours_band(t: Tables) -> DataFrame:
+    """Rows, mean monthly burnout days and mean stress (health_habits) per band of daily work
+    hours, over work_routine x health_habits (every pairing), in band order."""
+    joined = W.combine(
+        W.section(t.work_routine, by=[work_hours_band().alias("hours_band")],
+                  measures=["days_feeling_burnout_per_month"]),
+        W.section(t.health_habits, measures=["stress_level"]))
+    order = F.when(F.col("hours_band") == "unknown", F.lit(len(WORK_HOURS_BANDS) + 1))
+    for i, (_, label) in enumerate(WORK_HOURS_BANDS):
+        order = order.when(F.col("hours_band") == label, F.lit(i))
+    order = order.otherwise(F.lit(len(WORK_HOURS_BANDS)))
+    return (joined.groupBy("hours_band").agg(
+        W.rows().cast("long").alias("rows"), W.mean("days_feeling_burnout_per_month").alias("avg_burnout_days"),
+        W.mean("stress_level").alias("avg_stress"))
+        .orderBy(order).select("hours_band", "rows", "avg_burnout_days", "avg_stress"))

@@ -94,3 +94,16 @@ def late_usage_rows(t: Tables, hours: float = 24.0) -> DataFrame:
     late = t.social_platform_usage.select("usage_id", "platform_id", "recorded_at", "received_at",
                                           delay.alias("delay_hours")).where(F.col("delay_hours") > hours)
     return late.dropDuplicates(["usage_id"])
+
+
+def platform_usage_weekday_profile(t: Tables) -> DataFrame:
+    """Sessions and mean minutes per platform name and UTC weekday of recorded_at (1 = Monday),
+    every logged row counted. The log is reduced per (platform_id, weekday) before the names join."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("int"))
+    weekday = ((F.dayofweek(day) + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday")
+    per_id = t.social_platform_usage.groupBy("platform_id", weekday).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(MINUTES).alias("s"), F.count(MINUTES).alias("c"))
+    return (per_id.join(t.platforms, "platform_id").groupBy(F.col("name").alias("platform"), "weekday")
+            .agg(F.sum("n").cast("long").alias("sessions"),
+                 F.try_divide(F.sum("s"), F.sum("c").cast("double")).alias("avg_minutes"))
+            .orderBy("platform", "weekday"))
