@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitscope.functions.expressions import is_number
@@ -80,29 +80,45 @@ def box_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
 
 
+def nearest_rank_quantiles(df: DataFrame, group: str, value: str, weight: str,
+                           probabilities: Sequence[float]) -> DataFrame:
+    """Per group, for each p the data value at 0-based position round(p * (n - 1)) of the sorted
+    values, where ``weight`` says how many rows each input row stands for. The values are
+    collapsed to one row per distinct value first, and a running weight finds each position, so
+    the state is one row per distinct value and rows are never repeated. Returns ``group``,
+    ``n`` and ``q0``, ``q1``, ... in the order of ``probabilities``."""
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(weight).alias("w__"))
+    by_value = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("cum__", F.sum("w__").over(by_value)).withColumn(
+        "n__", F.sum("w__").over(Window.partitionBy(group)))
+    picks = [F.min(F.when(F.col("cum__") >= F.floor(F.lit(float(p)) * (F.col("n__") - 1) + F.lit(0.5)) + 1,
+                          F.col(value))).alias(f"q{i}") for i, p in enumerate(probabilities)]
+    return hist.groupBy(group).agg(F.max("n__").alias("n"), *picks)
+
+
 def box_summary(df: DataFrame, group: str, value: str, weight: str | None = None, approx: bool = False,
-                accuracy: int = 10_000, k: float = 1.5) -> DataFrame:
+                k: float = 1.5) -> DataFrame:
     """Box-plot summary per group: count, mean, q1, median, q3, Tukey whiskers (the extreme values
     within ``k`` IQRs of the quartiles) and the number of values outside the fences.
 
-    Exact quartiles interpolate linearly (quantile p at position p*(n-1)). ``approx=True`` uses
-    ``percentile_approx`` instead, for groups with too many distinct values to hold in memory.
+    Exact quartiles interpolate linearly (quantile p at position p*(n-1)). ``approx=True`` returns
+    instead the data value nearest that position (within half a rank), which is a value that
+    actually occurs; both work on weighted, collapsed input and keep one entry per distinct value.
     """
     w = F.col(weight) if weight else F.lit(1)
     rows = df.select(group, F.col(value).cast("double").alias("v__"), w.cast("long").alias("w__")).where(
         F.col("v__").isNotNull())
+    moments = rows.groupBy(group).agg(
+        F.sum("w__").alias("count"),
+        F.try_divide(F.sum(F.col("v__") * F.col("w__")), F.sum("w__").cast("double")).alias("mean"))
     if approx:
-        if weight:
-            raise ValueError("approximate quartiles take unweighted rows")
-        q = F.percentile_approx("v__", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        q = nearest_rank_quantiles(rows, group, "v__", "w__", (0.25, 0.5, 0.75)).select(
+            group, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     else:
-        q = F.percentile(F.col("v__"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w__"))
-    stats = rows.groupBy(group).agg(
-        F.sum("w__").alias("count"),
-        F.try_divide(F.sum(F.col("v__") * F.col("w__")), F.sum("w__").cast("double")).alias("mean"),
-        q.alias("q__"),
-    ).select(group, "count", "mean", F.col("q__")[0].alias("q1"), F.col("q__")[1].alias("median"),
-             F.col("q__")[2].alias("q3"))
+        q = rows.groupBy(group).agg(
+            F.percentile(F.col("v__"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w__")).alias("q__")
+        ).select(group, F.col("q__")[0].alias("q1"), F.col("q__")[1].alias("median"), F.col("q__")[2].alias("q3"))
+    stats = _join_on_groups(moments, q, [group])
     lo, hi = box_fences(F.col("q1"), F.col("q3"), k)
     stats = stats.withColumn("lo__", lo).withColumn("hi__", hi)
     inside = F.col("v__").between(F.col("lo__"), F.col("hi__"))

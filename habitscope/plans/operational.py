@@ -134,12 +134,11 @@ def notification_burnout_box_summary(t: Tables) -> DataFrame:
     return box_summary(_burnout_by_band(t), "band", "days_feeling_burnout_per_month", weight="w__")
 
 
-def notification_burnout_box_approx(t: Tables, accuracy: int = 10_000) -> DataFrame:
-    """The box-plot summary with approximate quartiles, for inputs too large for exact ones.
-
-    The quartiles come from a quantile sketch (rank error at most count / ``accuracy``)."""
-    rows = W.expand(_burnout_by_band(t), "w__")
-    return box_summary(rows, "band", "days_feeling_burnout_per_month", approx=True, accuracy=accuracy)
+def notification_burnout_box_approx(t: Tables) -> DataFrame:
+    """The box-plot summary with quartiles taken as the data values nearest the exact positions
+    (within half a rank), read from the collapsed (band, days, rows) histogram, so no joined row
+    is ever materialised."""
+    return box_summary(_burnout_by_band(t), "band", "days_feeling_burnout_per_month", weight="w__", approx=True)
 
 
 def notification_burnout_box_outliers(t: Tables) -> DataFrame:

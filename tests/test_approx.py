@@ -56,12 +56,22 @@ def test_usage_percentiles_within_rank_bound(t):
                 assert r[col] is None
 
 
-def test_box_approx_agrees_with_exact_counts(t):
+def test_box_approx_quartiles_lie_within_the_rank_bound(t):
+    from habitscope.plans.operational import notifications_vs_burnout
+    values = {}
+    for r in notifications_vs_burnout(t).collect():
+        n, d = r
+        if n is None or d is None:
+            continue
+        band = "Low (0-50)" if n <= 50 else "Medium (51-100)" if n <= 100 else "High (101+)"
+        values.setdefault(band, []).append(float(d))
     exact = {r["band"]: r for r in operational.notification_burnout_box_summary(t).collect()}
     approx = {r["band"]: r for r in operational.notification_burnout_box_approx(t).collect()}
-    assert set(exact) == set(approx)
+    assert set(exact) == set(approx) == set(values)
     for band, e in exact.items():
-        a = approx[band]
+        a, data = approx[band], sorted(values[band])
         assert (a["count"], a["mean"]) == (e["count"], e["mean"])
-        for q in ("q1", "median", "q3"):
-            assert abs(a[q] - e[q]) <= 1.0
+        for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            position = p * (len(data) - 1)
+            ranks = [i for i, v in enumerate(data) if v == a[q]]
+            assert ranks and min(abs(i - position) for i in ranks) <= max(0.01 * len(data), 0.5), (band, q)
