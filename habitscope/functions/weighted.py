@@ -26,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS = "rows__"
+# Joined-row counts are products of per-table counts: a respondent with many rows in several
+# tables stands for more pairings than a 64-bit integer holds, so weights are exact decimals.
+COUNT = "decimal(38,0)"
 
 
 def _measure_map(measures: Mapping[str, Column | str] | Iterable[str]) -> dict[str, Column]:
@@ -87,13 +90,14 @@ def _per_user_vector(parts: list[Section], key: str) -> DataFrame:
             aggs += [F.sum(F.when(part == i, F.col(f"{n}__v"))).alias(f"{n}__sum"),
                      F.count(F.when(part == i, F.col(f"{n}__v"))).alias(f"{n}__n")]
     vector = union.groupBy(key).agg(*aggs)
-    counts = [F.col(f"{ROWS}{i}") for i in range(len(parts))]
+    counts = [F.col(f"{ROWS}{i}").cast(COUNT) for i in range(len(parts))]
     vector = vector.where(reduce(lambda a, b: a & b, [c > 0 for c in counts]))
     out = [F.col(key)]
     for i, s in enumerate(parts):
         others = reduce(lambda a, b: a * b, counts[:i] + counts[i + 1:], F.lit(1))
         for n in s.measures:
-            out += [(F.col(f"{n}__sum") * others).alias(f"{n}__sum"), (F.col(f"{n}__n") * others).alias(f"{n}__n")]
+            out += [(F.col(f"{n}__sum") * others.cast("double")).alias(f"{n}__sum"),
+                    (F.col(f"{n}__n").cast(COUNT) * others).alias(f"{n}__n")]
     out.append(reduce(lambda a, b: a * b, counts).alias(ROWS))
     return vector.select(*out)
 
@@ -117,10 +121,10 @@ def combine(*sections: Section | DataFrame, key: str = "user_id") -> DataFrame:
         return collapsed[0]
     renamed = [s.withColumnRenamed(ROWS, f"{ROWS}{i}") for i, s in enumerate(collapsed)]
     joined = reduce(lambda a, b: a.join(b, key), renamed)
-    weights = [F.col(f"{ROWS}{i}") for i in range(len(collapsed))]
+    weights = [F.col(f"{ROWS}{i}").cast(COUNT) for i in range(len(collapsed))]
 
     def product(cols: list[Column]) -> Column:
-        return reduce(lambda a, b: a * b, cols) if cols else F.lit(1)
+        return reduce(lambda a, b: a * b, cols) if cols else F.lit(1).cast(COUNT)
 
     out = [F.col(key)]
     for i, s in enumerate(collapsed):
@@ -128,8 +132,10 @@ def combine(*sections: Section | DataFrame, key: str = "user_id") -> DataFrame:
         for c in s.columns:
             if c in (key, ROWS):
                 continue
-            if c.endswith("__sum") or c.endswith("__n"):
-                out.append((F.col(c) * others).alias(c))
+            if c.endswith("__sum"):
+                out.append((F.col(c) * others.cast("double")).alias(c))
+            elif c.endswith("__n"):
+                out.append((F.col(c).cast(COUNT) * others).alias(c))
             else:
                 out.append(F.col(c))
     out.append(product(weights).alias(ROWS))
@@ -159,6 +165,7 @@ def mean(measure: str) -> Column:
 def expand(df: DataFrame, weight: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``weight`` times. Rows heavier than ``chunk`` are cut into chunks that are
     spread over tasks first, so one heavy row never becomes one huge task."""
+    df = df.withColumn(weight, F.col(weight).cast("long"))
     light = df.where(F.col(weight) <= chunk)
     light = light.withColumn("copy__", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
     heavy = df.where(F.col(weight) > chunk)

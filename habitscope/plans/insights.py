@@ -178,15 +178,16 @@ def pair_moments(t: Tables) -> DataFrame:
                 cond.append(f"{v} IS NOT NULL AND NOT isnan({v})")
                 per_user += [f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} END) AS {name}_s",
                              f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} * {v} END) AS {name}_q"]
-            per_user.append(f"count_if({' AND '.join(cond)}) AS {name}_n")
+            per_user.append(f"CAST(count_if({' AND '.join(cond)}) AS DECIMAL(38,0)) AS {name}_n")
             counts.append(f"{name}_n")
-        extra = " * ".join(counts[2:]) or "1"
+        extra = " * ".join(counts[2:]) or "CAST(1 AS DECIMAL(38,0))"
         nx, ny = counts[0], counts[1]
         sx, sy = f"coalesce(p{i}s0_s, 0D)", f"coalesce(p{i}s1_s, 0D)"
         qx, qy = f"coalesce(p{i}s0_q, 0D)", f"coalesce(p{i}s1_q, 0D)"
-        totals += [f"sum({nx} * {ny} * {extra}) AS p{i}_n", f"sum({sx} * {ny} * {extra}) AS p{i}_sx",
-                   f"sum({sy} * {nx} * {extra}) AS p{i}_sy", f"sum({qx} * {ny} * {extra}) AS p{i}_sxx",
-                   f"sum({qy} * {nx} * {extra}) AS p{i}_syy", f"sum({sx} * {sy} * {extra}) AS p{i}_sxy"]
+        w_x, w_y, w_e = f"CAST({ny} * {extra} AS DOUBLE)", f"CAST({nx} * {extra} AS DOUBLE)", f"CAST({extra} AS DOUBLE)"
+        totals += [f"sum({nx} * {ny} * {extra}) AS p{i}_n", f"sum({sx} * {w_x}) AS p{i}_sx",
+                   f"sum({sy} * {w_y}) AS p{i}_sy", f"sum({qx} * {w_x}) AS p{i}_sxx",
+                   f"sum({qy} * {w_y}) AS p{i}_syy", f"sum({sx} * {sy} * {w_e}) AS p{i}_sxy"]
         rows.append(f"named_struct('pair', '{pair}', 'x_column', '{xname}', 'y_column', '{yname}', "
                     f"'n', CAST(coalesce(p{i}_n, 0) AS BIGINT), 'sx', p{i}_sx, 'sy', p{i}_sy, "
                     f"'sxx', p{i}_sxx, 'syy', p{i}_syy, 'sxy', p{i}_sxy)")

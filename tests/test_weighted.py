@@ -46,3 +46,14 @@ def test_combine_with_several_attribute_free_sections(spark):
     joined = W.combine(W.section(left, by=["g"]), W.section(right, measures=["x"]), W.section(third, measures=["y"]))
     fast = joined.groupBy("g").agg(W.rows().alias("n"), W.mean("x").alias("mx"), W.mean("y").alias("my"))
     assert_same_rows(fast.collect(), brute.collect(), ordered=False)
+
+
+def test_pairing_counts_beyond_64_bits_keep_exact_means(spark):
+    # One key with 100,000 rows in each of four tables stands for 10^20 joined rows.
+    big = spark.range(100_000).select(F.lit(1).cast("long").alias("user_id"), (F.col("id") % 3).cast("double").alias("x"))
+    sides = [W.section(big, by=[F.lit("g").alias("g")], measures={"a": F.col("x")}),
+             W.section(big, measures={"b": F.col("x")}), W.section(big), W.section(big)]
+    (row,) = W.combine(*sides).groupBy("g").agg(W.rows().alias("n"), W.mean("a").alias("ma"),
+                                                W.mean("b").alias("mb")).collect()
+    assert row["n"] == 10 ** 20
+    assert abs(row["ma"] - 1.0) < 1e-4 and abs(row["mb"] - 1.0) < 1e-4
