@@ -57,22 +57,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def respondent_coverage_report(t: Tables) -> DataFrame:
     """Per table: rows, distinct respondents, those without a respondents row (orphans), and
-    respondents with no row in the table. Works on distinct ids only: one left join of all the
-    tables' distinct ids against the distinct respondent ids."""
-    profiles = t.respondents.select("user_id").distinct()
-    ids = _union([t[name].where(F.col("user_id").isNotNull()).select(F.lit(name).alias("table_name"), "user_id")
-                  .distinct() for name in COVERAGE_TABLES])
-    matched = ids.join(profiles.withColumn("has_profile", F.lit(True)), "user_id", "left").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("distinct_users"), F.count("has_profile").alias("matched__"))
-    rows = _union([t[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-                   for name in COVERAGE_TABLES])
-    n_profiles = profiles.agg(F.count(F.lit(1)).alias("profiles__"))
-    return (rows.join(matched, "table_name", "left").crossJoin(n_profiles).select(
-        "table_name", "rows",
-        F.coalesce(F.col("distinct_users"), F.lit(0)).cast("long").alias("distinct_users"),
-        (F.coalesce(F.col("distinct_users"), F.lit(0)) - F.coalesce(F.col("matched__"), F.lit(0))).cast("long")
-        .alias("orphan_users"),
-        (F.col("profiles__") - F.coalesce(F.col("matched__"), F.lit(0))).cast("long").alias("missing_users")))
+    respondents with no row in the table.
+
+    All seven tables are unioned as (user_id, table) and reduced in one aggregation by user_id
+    (combined map-side) to each user's row count per table; a global aggregate then counts users
+    present, orphaned and missing per table. One shuffle for the whole report; NULL user_id rows
+    count in rows only."""
+    names = COVERAGE_TABLES + ("respondents",)
+    union = _union([t[name].select("user_id", F.lit(name).alias("table__")) for name in names])
+    per_user = union.groupBy("user_id").agg(*[F.count_if(F.col("table__") == n).alias(n) for n in names])
+    known = F.col("user_id").isNotNull()
+    has_profile = F.col("respondents") > 0
+    summary = per_user.agg(*[agg for n in COVERAGE_TABLES for agg in (
+        F.sum(n).alias(f"{n}__rows"),
+        F.count_if(known & (F.col(n) > 0)).alias(f"{n}__users"),
+        F.count_if(known & (F.col(n) > 0) & ~has_profile).alias(f"{n}__orphans"),
+        F.count_if(known & has_profile & (F.col(n) == 0)).alias(f"{n}__missing"))])
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(n).alias("table_name"),
+        F.coalesce(F.col(f"{n}__rows"), F.lit(0)).cast("long").alias("rows"),
+        F.col(f"{n}__users").cast("long").alias("distinct_users"),
+        F.col(f"{n}__orphans").cast("long").alias("orphan_users"),
+        F.col(f"{n}__missing").cast("long").alias("missing_users")) for n in COVERAGE_TABLES])).alias("r")
+    return summary.select(rows).select("r.*")
 
 
 def duplicate_submission_report(t: Tables) -> DataFrame:
