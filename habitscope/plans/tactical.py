@@ -13,14 +13,19 @@ HEAVY_HOURS = 3.0  # daily social time above which a respondent is a heavy user
 LIGHT_HOURS = 1.0  # daily social time below which a respondent is a light user
 
 
-def _best_group(t: Tables, key: str, name: str) -> DataFrame:
-    """The group value of respondents x productivity with the highest mean actual productivity.
+def _age_job_productivity(t: Tables) -> DataFrame:
+    """respondents x productivity collapsed to (age, job_type) with the actual-productivity sums.
+    Both "most productive" figures group this one frame, so Spark plans it, and shuffles it, once."""
+    return W.combine(W.section(t.respondents, by=["age", "job_type"]),
+                     W.section(t.productivity, measures=["actual_productivity_score"]))
+
+
+def _best_group(joined: DataFrame, key: str, name: str) -> DataFrame:
+    """The value of ``key`` whose group has the highest mean actual productivity.
 
     Groups with a NULL mean never win; ties go to the smallest key, NULL first. The top-1 is a
     bounded ``TakeOrderedAndProject``; the global ``first`` keeps one row even when nothing qualifies.
     """
-    joined = W.combine(W.section(t.respondents, by=[key]),
-                       W.section(t.productivity, measures=["actual_productivity_score"]))
     means = joined.groupBy(key).agg(W.mean("actual_productivity_score").alias("m__")).where(F.col("m__").isNotNull())
     top = means.orderBy(F.col("m__").desc(), F.col(key).asc_nulls_first()).limit(1)
     return top.agg(F.first(key).alias(name))
@@ -47,10 +52,11 @@ def productivity_impact(t: Tables, heavy: float = HEAVY_HOURS, light: float = LI
 def tactical_metrics(t: Tables) -> DataFrame:
     """Mean breaks, the most productive age and job type, and social media's impact on productivity,
     all computed from the data."""
+    age_job = _age_job_productivity(t)
     return one_row(
         t.work_routine.agg(F.avg("breaks_during_work").alias("avg_breaks")),
-        _best_group(t, "age", "most_productive_age"),
-        _best_group(t, "job_type", "most_productive_job"),
+        _best_group(age_job, "age", "most_productive_age"),
+        _best_group(age_job, "job_type", "most_productive_job"),
         productivity_impact(t),
     )
 
