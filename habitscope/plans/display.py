@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.functions.expressions import one_row, round_display, round_half_up
+from habitscope.functions.expressions import one_row, rate, round_display, round_half_up
 from habitscope.operators.shaping import chart_series, pivot_wide
-from habitscope.plans import operational, strategic, tactical
+from habitscope.plans import strategic, tactical
 from habitscope.sources.tables import Tables
 
 # Cards rounded to one decimal, in display order: (card, source column).
@@ -20,9 +20,14 @@ def kpi_cards(t: Tables) -> DataFrame:
 
     The focus-app rate is a whole number (halves up); the respondent count is the number of
     distinct user_id values in respondents."""
+    # One aggregate per table, so each table is scanned once.
     figures = one_row(
-        strategic.strategic_metrics(t).select("avg_social_media_time", "avg_satisfaction"),
-        operational.operational_metrics(t),
+        t.digital_behavior.agg(F.avg("daily_social_media_time").alias("avg_social_media_time"),
+                               F.avg("number_of_notifications").alias("avg_notifications"),
+                               F.avg("weekly_offline_hours").alias("avg_weekly_offline")),
+        t.productivity.agg(F.avg("job_satisfaction_score").alias("avg_satisfaction")),
+        t.digital_wellbeing.agg(rate(F.col("uses_focus_apps") == 1).alias("focus_app_usage_rate")),
+        t.work_routine.agg(F.avg("days_feeling_burnout_per_month").alias("avg_burnout_days")),
         t.respondents.agg(F.count_distinct("user_id").cast("double").alias("total_users")),
     )
     cards = [F.struct(F.lit(c).alias("card"), F.round(F.col(c), 1).cast("double").alias("value"))
