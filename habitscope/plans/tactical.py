@@ -49,16 +49,21 @@ def productivity_impact(t: Tables, heavy: float = HEAVY_HOURS, light: float = LI
          * F.lit(100.0)).alias("productivity_impact"))
 
 
-def tactical_metrics(t: Tables) -> DataFrame:
+def tactical_metrics(t: Tables, defaults: dict | None = None) -> DataFrame:
     """Mean breaks, the most productive age and job type, and social media's impact on productivity,
-    all computed from the data."""
+    all computed from the data; a figure that is undefined is NULL, or ``defaults[column]`` when
+    given (for display fallbacks)."""
     age_job = _age_job_productivity(t)
-    return one_row(
+    record = one_row(
         t.work_routine.agg(F.avg("breaks_during_work").alias("avg_breaks")),
         _best_group(age_job, "age", "most_productive_age"),
         _best_group(age_job, "job_type", "most_productive_job"),
         productivity_impact(t),
     )
+    if not defaults:
+        return record
+    return record.select(*[F.coalesce(F.col(c), F.lit(defaults[c]).cast(record.schema[c].dataType)).alias(c)
+                           if c in defaults else F.col(c) for c in record.columns])
 
 
 def breaks_vs_stress(t: Tables) -> DataFrame:
@@ -150,21 +155,25 @@ COHORT_METRICS = (("productivity", "productivity", "productivity_score"),
                   ("focus", "productivity", "focus_score"))
 
 
-def wellbeing_app_impact(t: Tables) -> DataFrame:
+def wellbeing_app_impact(t: Tables, productivity_column: str = "productivity_score",
+                         focus_column: str = "focus_score", stress_column: str = "stress_level") -> DataFrame:
     """Mean productivity, work stress and focus for wellbeing-app users and non-users; always two rows.
 
     ``app_users`` is the group with the largest non-zero flag present; ``non_users`` the flag-0 group,
     or the NULL-flag group when no row has flag 0. Groups are never pooled. A cohort without rows
-    gives 0.0; a cohort with rows but no values gives NULL.
+    gives 0.0; a cohort with rows but no values gives NULL. The productivity and focus measures are
+    productivity columns and the stress measure a work_routine column; other columns of those
+    tables may be named instead of the newer optional questions.
     """
-    t.require("productivity", "productivity_score", "focus_score")
-    t.require("work_routine", "stress_level")
+    t.require("productivity", productivity_column, focus_column)
+    t.require("work_routine", stress_column)
     t.require("digital_wellbeing", "uses_wellbeing_apps")
     joined = W.combine(
         W.section(t.respondents),
         W.section(t.digital_wellbeing, by=[F.col("uses_wellbeing_apps").alias("flag")]),
-        W.section(t.productivity, measures=["productivity_score", "focus_score"]),
-        W.section(t.work_routine, measures={"work_stress": F.col("stress_level")}),
+        W.section(t.productivity, measures={"productivity_score": F.col(productivity_column),
+                                            "focus_score": F.col(focus_column)}),
+        W.section(t.work_routine, measures={"work_stress": F.col(stress_column)}),
     )
     groups = joined.groupBy("flag").agg(
         W.mean("productivity_score").alias("productivity"),

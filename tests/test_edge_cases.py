@@ -153,3 +153,18 @@ def test_dense_matrix_refuses_an_oversized_axis(spark):
     assert dense_matrix(df, "r", "c", "v", max_columns=5).count() == 5
     with pytest.raises(Exception, match="more than 4 distinct values"):
         dense_matrix(df, "r", "c", "v", max_columns=4).collect()
+
+
+def test_tactical_defaults_fill_only_undefined_figures(spark, t):
+    from habitscope.sources.tables import Tables
+    empty = Tables.of(spark, {**t.frames, "productivity": t.productivity.where("user_id < 0")})
+    (row,) = tactical.tactical_metrics(empty, defaults={"most_productive_job": "Developer",
+                                                        "productivity_impact": -15.5}).collect()
+    assert row["most_productive_job"] == "Developer" and row["productivity_impact"] == -15.5
+    assert row["most_productive_age"] is None and row["avg_breaks"] == 3.0
+
+
+def test_wellbeing_app_impact_with_other_columns(t):
+    got = rows(tactical.wellbeing_app_impact(t, productivity_column="actual_productivity_score",
+                                             focus_column="perceived_productivity_score"))
+    assert got[0] == ("app_users", 8.0, 3.0, 8.0)
