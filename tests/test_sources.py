@@ -80,3 +80,29 @@ def test_publish_ignores_uncommitted_versions(spark, scratch):
     assert sinks.read_latest(spark, root).count() == 3
     second = sinks.publish(spark.range(5), root)
     assert second != first and sinks.read_latest(spark, root).count() == 5
+
+
+def test_text_formats_load_with_declared_types(spark, data_dir, scratch):
+    for name in ALL_TABLES:
+        df = spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
+        df.write.option("header", "true").csv(f"{scratch}/csv/{name}.csv")
+        df.write.json(f"{scratch}/json/{name}.json")
+    parquet = load_tables(spark, str(data_dir / "sf0.001"), register=False)
+    for fmt in ("csv", "json"):
+        options = {"header": "true"} if fmt == "csv" else {}
+        t = load_tables(spark, f"{scratch}/{fmt}", format=fmt, register=False, **options)
+        assert dict(t.productivity.dtypes) == dict(parquet.productivity.dtypes)
+        assert t.respondents.count() == parquet.respondents.count()
+        assert t.health_habits.agg(F.sum("sleep_hours")).first()[0] == \
+            parquet.health_habits.agg(F.sum("sleep_hours")).first()[0]
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
+    from habitscope.__main__ import main
+    main(["--list"])
+    assert "platform_kpis" in capsys.readouterr().out.split()
+    main(["strategic_metrics", str(data_dir / "sf0.001"), "--output", f"{scratch}/cli"])
+    target = capsys.readouterr().out.strip()
+    record = json.loads(spark.read.text(target).first()[0])
+    assert set(record) == {"avg_social_media_time", "avg_productivity", "avg_stress", "avg_satisfaction"}
+    assert sinks.latest_version(spark, f"{scratch}/cli") == target
