@@ -378,3 +378,11 @@ def platform_usage_weekday_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def burnout_by_work_hours_band(spark: SparkSession, path: str) -> DataFrame:
     return insights.burnout_by_work_hours_band(_t(spark, path))
+
+
+def focus_app_adoption_by_job(spark: SparkSession, path: str) -> DataFrame:
+    return insights.focus_app_adoption_by_job(_t(spark, path))
+
+
+def late_arrival_profile(spark: SparkSession, path: str) -> DataFrame:
+    return usage.late_arrival_profile(_t(spark, path))

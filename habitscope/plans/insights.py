@@ -301,3 +301,17 @@ def burnout_by_work_hours_band(t: Tables) -> DataFrame:
         W.rows().cast("long").alias("rows"), W.mean("days_feeling_burnout_per_month").alias("avg_burnout_days"),
         W.mean("stress_level").alias("avg_stress"))
         .orderBy(order).select("hours_band", "rows", "avg_burnout_days", "avg_stress"))
+
+
+def focus_app_adoption_by_job(t: Tables) -> DataFrame:
+    """Joined rows and the percentage of them using focus apps and wellbeing apps (flag equal to 1;
+    NULL and other flags count as not using), per job type as stored, over respondents x
+    digital_wellbeing (every pairing)."""
+    joined = W.combine(
+        W.section(t.respondents, by=["job_type"]),
+        W.section(t.digital_wellbeing, measures={
+            "focus": F.when(F.col("uses_focus_apps") == 1, F.lit(100.0)).otherwise(F.lit(0.0)),
+            "wellbeing": F.when(F.col("uses_wellbeing_apps") == 1, F.lit(100.0)).otherwise(F.lit(0.0))}))
+    return joined.groupBy("job_type").agg(
+        W.rows().cast("long").alias("rows"), W.mean("focus").alias("focus_app_rate"),
+        W.mean("wellbeing").alias("wellbeing_app_rate"))

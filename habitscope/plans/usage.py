@@ -107,3 +107,18 @@ def platform_usage_weekday_profile(t: Tables) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("sessions"),
                  F.try_divide(F.sum("s"), F.sum("c").cast("double")).alias("avg_minutes"))
             .orderBy("platform", "weekday"))
+
+
+def late_arrival_profile(t: Tables, hours: float = 24.0) -> DataFrame:
+    """Per platform name and UTC weekday of recorded_at (1 = Monday): logged rows, rows that arrived
+    more than ``hours`` after they happened, and their percentage; every logged row counted, to size
+    the lateness a streaming job must wait for. Reduced per (platform_id, weekday) first."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("int"))
+    weekday = ((F.dayofweek(day) + F.lit(5)) % F.lit(7) + F.lit(1)).alias("weekday")
+    late = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) > F.lit(int(hours * 3_600_000_000))
+    per_id = t.social_platform_usage.groupBy("platform_id", weekday).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
+    return (per_id.join(t.platforms, "platform_id").groupBy(F.col("name").alias("platform"), "weekday")
+            .agg(F.sum("n").cast("long").alias("sessions"), F.sum("late").cast("long").alias("late_sessions"))
+            .withColumn("late_share", F.col("late_sessions") * F.lit(100.0) / F.col("sessions"))
+            .orderBy("platform", "weekday"))
