@@ -55,6 +55,15 @@ def run_available(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, i
     query.awaitTermination()
 
 
+def current_result(spark: SparkSession, root: str, view: str, schema=None) -> DataFrame:
+    """The newest published result under ``root``, also registered as the temporary view ``view``
+    so it can be queried with SQL."""
+    df = sinks.read_latest(spark, root, schema=schema)
+    if df is not None:
+        df.createOrReplaceTempView(view)
+    return df
+
+
 def _publish_whole(root: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer for complete-mode results: each batch is the whole result."""
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -84,7 +93,7 @@ def platform_usage_daily_stream(spark: SparkSession, path: str, work: str) -> Da
     daily = deduped.groupBy("platform_id", utc_day("recorded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("estimated_time_spent").alias("total_minutes"))
     run_available(daily, f"{work}/checkpoint", _upsert(f"{work}/result", ["platform_id", "day"]), mode="update")
-    return sinks.read_latest(spark, f"{work}/result")
+    return current_result(spark, f"{work}/result", "platform_usage_daily")
 
 
 def _bounded_lookup(df: DataFrame, limit: int = LOOKUP_LIMIT) -> DataFrame:
@@ -111,7 +120,7 @@ def live_platform_usage_stream(spark: SparkSession, path: str, work: str) -> Dat
         sinks.publish(pooled, f"{work}/result")
 
     run_available(per_id, f"{work}/checkpoint", handle, mode="complete")
-    return sinks.read_latest(spark, f"{work}/result")
+    return current_result(spark, f"{work}/result", "live_platform_usage")
 
 
 def live_operational_metrics_stream(spark: SparkSession, path: str, work: str) -> DataFrame:
@@ -136,7 +145,7 @@ def live_operational_metrics_stream(spark: SparkSession, path: str, work: str) -
         F.avg("offline").alias("avg_weekly_offline"),
         F.avg("burnout").alias("avg_burnout_days"))
     run_available(metrics, f"{work}/checkpoint", _publish_whole(f"{work}/result"), mode="complete")
-    return sinks.read_latest(spark, f"{work}/result")
+    return current_result(spark, f"{work}/result", "live_operational_metrics")
 
 
 def streaming_respondent_upsert(spark: SparkSession, path: str, work: str) -> DataFrame:
@@ -149,7 +158,7 @@ def streaming_respondent_upsert(spark: SparkSession, path: str, work: str) -> Da
         sinks.publish(merge_latest(current, batch), root)
 
     run_available(table_stream(spark, path, "respondents"), f"{work}/checkpoint", handle, mode="append")
-    return sinks.read_latest(spark, root, schema=SCHEMAS["respondents"])
+    return current_result(spark, root, "current_respondents", schema=SCHEMAS["respondents"])
 
 
 # Valid minutes of a session, inclusive.

@@ -97,3 +97,11 @@ def test_respondent_upsert_and_live_metrics_after_restart(spark, landing, data_d
     t = load_tables(spark, source)
     assert_same_rows(current.collect(), latest_rows(t.respondents).collect(), ordered=False)
     assert_same_rows(metrics.collect(), operational.operational_metrics(t).collect(), ordered=True)
+
+
+def test_live_platform_usage_is_queryable(spark, data_dir, tmp_path):
+    from habitscope.plans import tactical
+    got = streams.live_platform_usage_stream(spark, str(data_dir / "sf0.001"), str(tmp_path / "live"))
+    expected = tactical.platform_usage_time(load_tables(spark, str(data_dir / "sf0.001")))
+    assert_same_rows(got.collect(), expected.collect(), ordered=False)
+    assert spark.sql("SELECT count(*) FROM live_platform_usage").first()[0] == expected.count()
