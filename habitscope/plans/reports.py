@@ -77,6 +77,10 @@ for _derived in ("burnout_stress_dense_matrix", "screen_stress_histogram2d", "pl
     ENDPOINTS.pop(_derived)
 KPI_ENDPOINTS = ("strategic_metrics", "operational_metrics", "wellbeing_metrics", "tactical_metrics")
 NESTED_ENDPOINTS = {"wellbeing_app_impact": "cohort"}
+# Endpoints returning the joined rows themselves, as large as the input: written as JSON-lines parts.
+ROW_ENDPOINTS = ("social_time_vs_productivity", "stress_vs_screen_time", "offline_vs_sleep",
+                 "notifications_vs_burnout", "offline_hours_vs_sleep", "weekly_offline_vs_productivity",
+                 "breaks_vs_stress", "age_productivity_scatter", "sleep_productivity")
 
 COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -145,8 +149,10 @@ SNAPSHOT_SCHEMA = T.StructType([T.StructField("endpoint", T.StringType()), T.Str
 def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
     """Write all 25 endpoint responses as a new snapshot version under ``root`` and publish it.
 
-    KPI endpoints are one JSON object and the wellbeing-app endpoint the nested cohort object, each
-    a single line of text; every other endpoint is its rows as JSON lines, in the endpoint's order.
+    KPI endpoints are one JSON object and the wellbeing-app endpoint the nested cohort object; the
+    grouped endpoints are one JSON array of row objects in the endpoint's order, each a single text
+    file. The row-level endpoints, as large as their joins, are written as JSON lines across part
+    files (the array is their concatenation), so no single task holds them.
     The version becomes visible to readers (``sinks.latest_version``) only once every endpoint is
     written, so readers see either the previous or the new complete set. A rerun after a stop
     writes a new version; the unpublished one is never read."""
@@ -162,7 +168,11 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
         if name in NESTED_ENDPOINTS:
             sinks.to_document(df, key=NESTED_ENDPOINTS[name]).write.text(path)
             return 2
-        return write_counted(df, path, name)
+        if name in ROW_ENDPOINTS:
+            return write_counted(df, path, name)
+        obs = Observation(name)
+        sinks.to_json_array(df.observe(obs, F.count(F.lit(1)).alias("rows"))).write.text(path)
+        return int(obs.get["rows"])
 
     counted = run_concurrently([lambda n=n, a=a: write(n, a) for n, a in ENDPOINTS.items()])
     counts = list(zip(ENDPOINTS, counted))

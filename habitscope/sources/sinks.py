@@ -31,6 +31,15 @@ def write_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).options(**JSON_OPTIONS).json(path)
 
 
+def to_json_array(df: DataFrame) -> DataFrame:
+    """The whole result as one JSON array text (a single ``document`` row), rows in the frame's
+    order. All rows meet in one task, so use it only on results bounded by their group count."""
+    ordered = df.select(F.monotonically_increasing_id().alias("pos__"), record(df).alias("rec__"))
+    items = F.array_sort(F.collect_list(F.struct("pos__", "rec__")))
+    return ordered.agg(F.concat(F.lit("["), F.array_join(F.transform(items, lambda x: x["rec__"]), ","),
+                                F.lit("]")).alias("document"))
+
+
 def to_document(df: DataFrame, key: str | None = None) -> DataFrame:
     """One JSON object text in a ``document`` column.
 

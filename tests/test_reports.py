@@ -50,3 +50,18 @@ def test_snapshot_publishes_complete_versions(spark, data_dir, scratch):
     assert v2 > v1
     kpi = json.loads(spark.read.text(f"{v2}/strategic_metrics").first()[0])
     assert set(kpi) == {"avg_social_media_time", "avg_productivity", "avg_stress", "avg_satisfaction"}
+
+
+def test_snapshot_grouped_endpoints_are_one_ordered_array(spark, data_dir, scratch):
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    root = f"{scratch}/snapshots"
+    counts = {r["endpoint"]: r["rows"] for r in reports.dashboard_snapshot(t, root).collect()}
+    latest = sinks.latest_version(spark, root)
+    lines = [r[0] for r in spark.read.text(f"{latest}/platform_kpis").collect()]
+    assert len(lines) == 1
+    served = json.loads(lines[0])
+    expected = strategic.platform_kpis(t).collect()
+    assert len(served) == counts["platform_kpis"] == len(expected)
+    assert_same_rows([tuple(r.values()) for r in served], [tuple(r) for r in expected], ordered=True)
+    pairs = spark.read.text(f"{latest}/stress_vs_screen_time").count()
+    assert pairs == counts["stress_vs_screen_time"]
