@@ -49,3 +49,22 @@ def test_dense_matrix_wide_and_approx_median(spark):
     values = spark.createDataFrame([(float(i),) for i in range(101)], "v double")
     (row,) = describe_stats(values, "v", approx=True).collect()
     assert row["count"] == 101 and abs(row["median"] - 50.0) <= 1.0
+
+
+def test_moments_give_pearson_and_least_squares(spark):
+    from habitscope.operators.stats import correlation_from_moments, moments, trend_from_moments
+    rng = random.Random(5)
+    pts = [(rng.uniform(0, 10), None) for _ in range(3)] + [(x, 2.0 * x + rng.gauss(0, 1)) for x in
+                                                           (rng.uniform(0, 10) for _ in range(200))]
+    df = spark.createDataFrame(pts + [(float("nan"), 1.0)], "x double, y double")
+    slope, intercept = trend_from_moments()
+    (row,) = moments(df, "x", "y").select("n", correlation_from_moments().alias("r"), slope.alias("b"),
+                                          intercept.alias("a")).collect()
+    xs, ys = [p[0] for p in pts[3:]], [p[1] for p in pts[3:]]
+    fit = statistics.linear_regression(xs, ys)
+    assert row["n"] == 200
+    assert math.isclose(row["r"], statistics.correlation(xs, ys), rel_tol=1e-9)
+    assert math.isclose(row["b"], fit.slope, rel_tol=1e-9) and math.isclose(row["a"], fit.intercept, rel_tol=1e-9)
+    flat = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
+    (row,) = moments(flat, "x", "y").select(correlation_from_moments().alias("r"), slope.alias("b")).collect()
+    assert row["r"] is None and row["b"] is None
