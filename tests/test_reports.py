@@ -65,3 +65,23 @@ def test_snapshot_grouped_endpoints_are_one_ordered_array(spark, data_dir, scrat
     assert_same_rows([tuple(r.values()) for r in served], [tuple(r) for r in expected], ordered=True)
     pairs = spark.read.text(f"{latest}/stress_vs_screen_time").count()
     assert pairs == counts["stress_vs_screen_time"]
+
+
+def test_report_by_name_and_failures_surface(spark, data_dir, scratch):
+    import pytest
+
+    t = load_tables(spark, str(data_dir / "sf0.001"))
+    counts = dict(reports.report(t, "operational", f"{scratch}/ops").collect())
+    assert set(counts) == set(reports.OPERATIONAL)
+    latest = sinks.latest_version(spark, f"{scratch}/ops")
+    outliers = spark.read.text(f"{latest}/notification_burnout_box_outliers").count()
+    assert outliers == sum(r["outlier_count"] for r in
+                           spark.read.json(f"{latest}/notification_burnout_box_summary").collect())
+    with pytest.raises(ValueError, match="unknown report"):
+        reports.report(t, "weekly", f"{scratch}/x")
+
+    def boom():
+        raise RuntimeError("write failed")
+
+    with pytest.raises(RuntimeError, match="write failed"):
+        reports.run_concurrently([lambda: 1, boom, lambda: 3])
