@@ -108,14 +108,24 @@ def actual_productivity_stats_by_job(t: Tables) -> DataFrame:
 
 def measure_descriptive_stats(t: Tables) -> DataFrame:
     """Statistics of every numeric measure of every respondent table, over values that are neither
-    NULL nor NaN. Each table is unpivoted to (column, value) and aggregated in one pass."""
+    NULL nor NaN: one row per measure even when the table is empty (NULL statistics, count 0).
+
+    Each table is one global aggregate over all its measures (partial aggregates per task, merged
+    once), unpivoted to a row per measure; no shuffle by column is needed."""
     parts = []
     for name in RESPONDENT_TABLES:
-        measures = MEASURES[name]
-        pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in measures)
-        long = t[name].selectExpr(f"stack({len(measures)}, {pairs}) AS (column_name, value)")
-        stats = describe_stats(long, "value", by=["column_name"], keep_empty=True)
-        parts.append(stats.select(F.lit(name).alias("table_name"), "*"))
+        aggs, stats = [], []
+        for i, m in enumerate(MEASURES[name]):
+            v = F.when(is_number(m), F.col(m).cast("double"))
+            aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
+                     F.avg(v).alias(f"mean{i}"), F.median(v).alias(f"med{i}"), F.stddev_pop(v).alias(f"sd{i}")]
+            stats.append(F.struct(F.lit(m).alias("column_name"), F.col(f"n{i}").alias("count"),
+                                  F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
+                                  F.col(f"mean{i}").alias("mean"), F.col(f"med{i}").alias("median"),
+                                  F.col(f"sd{i}").alias("std_dev")))
+        row = t[name].agg(*aggs)
+        parts.append(row.select(F.lit(name).alias("table_name"), F.explode(F.array(*stats)).alias("s"))
+                     .select("table_name", "s.*"))
     return reduce(DataFrame.unionByName, parts)
 
 

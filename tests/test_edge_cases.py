@@ -168,3 +168,12 @@ def test_wellbeing_app_impact_with_other_columns(t):
     got = rows(tactical.wellbeing_app_impact(t, productivity_column="actual_productivity_score",
                                              focus_column="perceived_productivity_score"))
     assert got[0] == ("app_users", 8.0, 3.0, 8.0)
+
+
+def test_statistics_list_every_measure_even_for_empty_tables(spark):
+    from habitscope.sources.schema import ALL_TABLES, SCHEMAS
+    from habitscope.sources.tables import Tables
+    empty = Tables.of(spark, {n: spark.createDataFrame([], SCHEMAS[n]) for n in ALL_TABLES})
+    got = insights.measure_descriptive_stats(empty).collect()
+    assert len(got) == 18
+    assert all(r["count"] == 0 and r["mean"] is None and r["median"] is None for r in got)
