@@ -47,3 +47,23 @@ def test_repartitioning_the_input_changes_nothing(spark, t):
     shuffled = Tables.of(spark, {name: t[name].repartition(7, F.rand(11)) for name in
                                  ("respondents", "digital_behavior", "productivity", "health_habits")})
     assert_same_rows(strategic.platform_kpis(shuffled).collect(), strategic.platform_kpis(t).collect(), ordered=True)
+
+
+def test_every_analysis_runs_on_empty_tables(spark):
+    import inspect
+
+    from habitscope.plans import display, profiles, quality, tactical, usage
+    from habitscope.sources.schema import ALL_TABLES, SCHEMAS
+
+    empty = Tables.of(spark, {n: spark.createDataFrame([], SCHEMAS[n]) for n in ALL_TABLES})
+    one_row = {"strategic_metrics", "operational_metrics", "wellbeing_metrics", "tactical_metrics",
+               "productivity_impact"}
+    for module in (strategic, operational, tactical, insights, display, quality, usage, profiles):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != module.__name__ or name.startswith("_") or params[:1] != ["t"] or len(
+                    [p for p in inspect.signature(fn).parameters.values() if p.default is p.empty]) != 1:
+                continue
+            rows = fn(empty).collect()
+            if name in one_row:
+                assert len(rows) == 1 and all(v is None for v in rows[0]), name
