@@ -87,8 +87,9 @@ def test_text_formats_load_with_declared_types(spark, data_dir, scratch):
         df = spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
         df.write.option("header", "true").csv(f"{scratch}/csv/{name}.csv")
         df.write.json(f"{scratch}/json/{name}.json")
+        df.write.orc(f"{scratch}/orc/{name}.orc")
     parquet = load_tables(spark, str(data_dir / "sf0.001"), register=False)
-    for fmt in ("csv", "json"):
+    for fmt in ("csv", "json", "orc"):
         options = {"header": "true"} if fmt == "csv" else {}
         t = load_tables(spark, f"{scratch}/{fmt}", format=fmt, register=False, **options)
         assert dict(t.productivity.dtypes) == dict(parquet.productivity.dtypes)
