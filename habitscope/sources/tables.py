@@ -133,6 +133,11 @@ def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet
         raise SchemaError(f"table {name} lacks required column {', '.join(missing)}")
     absent_optional = sorted(c for c in OPTIONAL_COLUMNS.get(name, ()) if c not in physical)
 
+    if format in SELF_DESCRIBING and all(physical[f.name] == f.dataType for f in declared.fields if f.name in physical):
+        # Read with the declared schema, so each file supplies the columns it has: in a folder
+        # whose older files predate an optional column, the newer files still provide it.
+        frame = spark.read.format(format).options(**options).schema(declared).load(location)
+        return frame.select(*[f.name for f in declared.fields]), absent_optional
     columns = []
     for f in declared.fields:
         if f.name in physical:

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitscope.sources import sinks
-from habitscope.sources.schema import ALL_TABLES
-from habitscope.sources.tables import SchemaError, load_report, load_tables
+from habitscope.sources.schema import ALL_TABLES, SCHEMAS
+from habitscope.sources.tables import SchemaError, load_report, load_table, load_tables
 
 
 def _copy_tables(spark, data_dir, target, changes=None):
@@ -107,3 +107,15 @@ def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
     record = json.loads(spark.read.text(target).first()[0])
     assert set(record) == {"avg_social_media_time", "avg_productivity", "avg_stress", "avg_satisfaction"}
     assert sinks.latest_version(spark, f"{scratch}/cli") == target
+
+
+def test_optional_column_present_only_in_newer_files(spark, data_dir, scratch):
+    prod = spark.read.parquet(str(data_dir / "sf0.001" / "productivity.parquet"))
+    folder = f"{scratch}/evolving/productivity.parquet"
+    prod.where("user_id % 2 = 0").drop("focus_score").write.parquet(f"{folder}/part=old")
+    prod.where("user_id % 2 = 1").write.parquet(f"{folder}/part=new")
+    df, _ = load_table(spark, f"{scratch}/evolving", "productivity")
+    assert df.columns == [f.name for f in SCHEMAS["productivity"].fields]
+    counts = df.agg(F.count("focus_score"), F.count(F.lit(1))).first()
+    expected = prod.where("user_id % 2 = 1").agg(F.count("focus_score")).first()[0]
+    assert counts[0] == expected and counts[1] == prod.count()
