@@ -3,7 +3,10 @@
 ``load_tables`` never infers a schema. For self-describing formats (Parquet, ORC) it compares the
 file's own schema with the declared one, so a missing required column or a column whose values
 cannot take the declared type stops the job with an error naming table and column, before any
-analysis runs. Rows are never filtered, deduplicated or altered.
+analysis runs; the data is then read with the declared schema, so in a folder whose files were
+written before and after an optional column appeared, each file supplies the columns it has.
+Text formats (CSV, JSON) are read with the declared schema directly. Rows are never filtered,
+deduplicated or altered.
 """
 
 from __future__ import annotations
