@@ -163,6 +163,7 @@ def streaming_respondent_upsert(spark: SparkSession, path: str, work: str) -> Da
 
 # Valid minutes of a session, inclusive.
 MINUTES_RANGE = (0.0, 1440.0)
+MAX_PRUNED_DAYS = 10_000  # most day partitions a batch's dedupe names explicitly
 
 
 def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -191,13 +192,15 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
         tagged = rows.join(known, "platform_id", "left").withColumn("reason", reason).drop("known__")
         tagged = tagged.persist()
         try:
-            # The calendar days this batch touches: a short list, used to read only those
-            # partitions of the loaded tables.
-            days = [r[0] for r in tagged.select("day").distinct().collect()]
+            # The calendar days this batch touches, used to read only those partitions of the
+            # loaded table; past MAX_PRUNED_DAYS the anti-join reads every partition instead.
+            days = [r[0] for r in tagged.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
             clean = tagged.where(F.col("reason").isNull()).select(*columns, "day")
             loaded = existing(clean_root)
             if loaded is not None:
-                seen = loaded.where(F.col("day").isin(days)).select("day", "usage_id")
+                if len(days) <= MAX_PRUNED_DAYS:
+                    loaded = loaded.where(F.col("day").isin(days))
+                seen = loaded.select("day", "usage_id")
                 clean = clean.join(seen, ["day", "usage_id"], "left_anti")
             # Cluster by day so each day gets few files; AQE still splits a heavy day.
             clean.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(clean_root)
