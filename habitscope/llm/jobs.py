@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.llm import packing, pii, quality, sharding, token_counts, training_order
+from habitscope.llm import decontamination, packing, pii, quality, sharding, token_counts, training_order, warc
+from habitscope.llm.store import new_folder
 from habitscope.llm.tokenizer import id_type
 
 
@@ -42,6 +43,13 @@ def corpus_pii(spark: SparkSession, folder: str) -> DataFrame:
     return pii.find_pii(table(spark, folder, "documents"))
 
 
+def corpus_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document consists of benchmark passages of ten words or more."""
+    found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     return quality.score_quality(table(spark, folder, "documents"))
@@ -57,3 +65,12 @@ def corpus_packing(spark: SparkSession, folder: str) -> DataFrame:
     its ids."""
     pieces = packing.pack(table(spark, folder, "documents"), ranks_file(), length=1024, separator=0)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives with repeated payloads stored once, and read them back."""
+    path = new_folder(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    found = warc.resolve_revisits(warc.read_archives(spark, path))
+    page = lambda urn: F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).cast("long")
+    return found.select(page("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
