@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.llm import decontamination, packing, pii, quality, sharding, token_counts, training_order, warc
+from habitscope.llm import decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, warc
 from habitscope.llm.store import new_folder
 from habitscope.llm.tokenizer import id_type
 
@@ -23,6 +23,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occur earlier are cut out."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, counted in flat token files written from the corpus."""
     end = 50256
@@ -38,6 +44,11 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.near_duplicates(table(spark, folder, "documents"), size=3, percent=90)
+
+
 def corpus_pii(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and spans."""
     return pii.find_pii(table(spark, folder, "documents"))
