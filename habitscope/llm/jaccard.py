@@ -214,3 +214,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     found = named.join(grouped, "name", "left").select("doc", "n_shingles", group.alias("group"))
     least = found.where("group is not null").groupBy("group").agg(F.min("doc").alias("least"))
     return found.join(least, "group", "left").select(F.col("doc").alias(id_column), "n_shingles", F.coalesce("least", "doc").alias("component_id"))
+
+
+def keep_first(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, without those that have a near duplicate with a smaller id in
+    their group (see ``near_duplicates``). Rows that share an id stay or go together; rows with a null id stay."""
+    found = near_duplicates(docs, size, percent, id_column, text_column)
+    gone = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    return docs.join(gone, id_column, "left_anti").select(*docs.columns)

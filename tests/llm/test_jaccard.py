@@ -79,3 +79,9 @@ def test_null_ids_repeats_and_empty_table(spark):
     found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 0), (0, 2), (2, 2), (4, 2), (4, 2)]
     assert jaccard.near_duplicates(corpus(spark).limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    docs = corpus(spark, [None, "same words here again", "Same words here again", "other text", None])
+    kept = jaccard.keep_first(docs, 3, 90)
+    assert kept.schema == docs.schema and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
