@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.llm import words as W
-from habitscope.llm.store import map_batches, stored
+from habitscope.llm.store import map_batches, slices, stored
 
 #: Bytes of an anchor.
 ANCHOR = 32
@@ -137,9 +137,9 @@ def suffix_order(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
     return found[wanted[found]]
 
 
-def repeated_strings(contexts: list[bytes], doc: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc, start, count) of the runs of strings in the contexts that occur earlier in another."""
-    text = np.frombuffer(b"".join(contexts), np.uint8)
+def repeated_strings(contexts: bytes, doc: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(doc, start, count) of the runs of strings in the contexts, one after another, that occur earlier."""
+    text = np.frombuffer(contexts, np.uint8)
     begin = np.cumsum(count + length - 1) - (count + length - 1)
     context = np.repeat(np.arange(len(count)), count)
     within = np.arange(len(context)) - np.repeat(np.cumsum(count) - count, count)
@@ -174,7 +174,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2000):
             doc, found = batch.column(0).to_numpy(), []
             for lo, _, data, offsets in W.text_groups(batch.column(1)):
                 key, own, first, count = stretches(data, offsets, length)
@@ -202,21 +202,29 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(np.abs(count).astype(np.int32)), key], ["doc", "start", "count", "key"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1000):
             rows = []
             for doc, text, open_ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 text = text.encode()
                 rows += [(s["key"], doc, s["start"], s["count"], text[s["start"]:s["start"] + s["count"] + length - 1]) for s in open_]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            for lo in range(0, len(rows), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows[lo:lo + 50_000], strict=True), kinds, strict=True)], ["key", "doc", "start", "count", "bytes"])
+            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["key", "doc", "start", "count", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is not None and table.num_rows:
-            numbers = [table.column(k).to_numpy().astype(np.int64) for k in (1, 2, 3)]
-            doc, start, count = repeated_strings(table.column(4).to_pylist(), *numbers, length)
+        batches = list(batches)
+        if not sum(b.num_rows for b in batches):
+            return
+        rows = pa.Table.from_batches(batches).sort_by("key")
+        key, size = rows.column(0).to_numpy(), np.cumsum(rows.column(3).to_numpy().astype(np.int64) + length - 1)
+        turns, lo = np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)), 0
+        while lo < len(key):  # whole anchors, about a megabyte at a time
+            full = np.searchsorted(size, (size[lo - 1] if lo else 0) + W.GROUP_BYTES)
+            hi = int(turns[min(np.searchsorted(turns, max(full, lo + 1)), len(turns) - 1)])
+            part = rows.slice(lo, hi - lo)
+            doc, start, count = repeated_strings(b"".join(part.column(4).to_pylist()), *(part.column(k).to_numpy().astype(np.int64) for k in (1, 2, 3)), length)
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(count.astype(np.int32))], ["doc", "start", "count"])
+            lo = hi
 
     cells = map_batches(texts, cut, PACKED).repartition("bucket")
     matched = stored(map_batches(cells, match, "doc long, start long, count int, key long"), "stretches")
@@ -236,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     Ids are expected to be unique: rows that share one are taken for the same document, and what repeats in
     one of them is cut out of all. Other columns are not read and not returned."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1000):
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 text, at, kept, removed, spans = text.encode(), 0, [], 0, 0

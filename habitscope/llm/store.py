@@ -29,6 +29,13 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, for steps that need much memory per row."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, rows):
+            yield batch.slice(lo, rows)
+
+
 def new_folder(spark, name: str) -> str:
     """A folder that no other run uses, under the session's checkpoint folder. It is left in place,
     since results that are computed later still read it; it can go when they are written."""
