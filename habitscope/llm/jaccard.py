@@ -9,7 +9,8 @@ similarity, and bounds that follow from the sizes of the sets find that part:
 2. Documents that share such a column form blocks. The product is computed block by block over all
    columns, and overlaps below the bound of the two sizes are discarded.
 
-Equal sets are collapsed before, and a block emits one label per document, so no list of pairs arises.
+Equal sets are collapsed before, and each part of a block emits one label per document, so no list of
+pairs arises.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from habitscope.llm import words as W
 from habitscope.llm.components import components
-from habitscope.llm.store import map_batches, stored
+from habitscope.llm.store import map_batches, slices, stored
 
 #: A cell of the sampled matrix: column, row, how many of the row's cells are too many for its rarest
 #: ones, and how many rows have the column.
 CELL = np.dtype([("column", "<u8"), ("row", "<u8"), ("spare", "<i4"), ("count", "<u4")])
 PACKED = "bucket int, cells binary"
+#: A block of more rows is computed in tiles: every two parts of about this many rows meet in one task.
+TILE_ROWS = 1024
 
 
 def sets_of(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -177,11 +180,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(name.view(np.int64)), pa.array(n)], ["doc", "name", "n_shingles"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
-                found = [(signatures(h, b), [h[x:y].tobytes() for x, y in zip(b[:-1], b[1:], strict=True)]) for h, b in sets_of(part.column(1), size)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate([n for n, _ in found]).view(np.int64)), pa.array([s for _, own in found for s in own], pa.binary())], ["block", "name", "hashes"])
+        for part in slices(batches, 500):
+            found = [(signatures(h, b), [h[x:y].tobytes() for x, y in zip(b[:-1], b[1:], strict=True)]) for h, b in sets_of(part.column(1), size)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate([n for n, _ in found]).view(np.int64)), pa.array([s for _, own in found for s in own], pa.binary())], ["tiles", "name", "hashes"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
@@ -189,13 +190,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
             name = np.array(list(own), np.int64)
             return pa.RecordBatch.from_arrays([pa.array(name), pa.array(name[label])], ["name", "group"])
 
-        block, own = None, {}
-        for batch in batches:
+        tile, own = None, {}
+        for batch in slices(batches, 500):
             for number, name, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if number != block and own:
+                if number != tile and own:
                     yield close()
                     own = {}
-                block = number
+                tile = number
                 own[name] = hashes
         if own:
             yield close()
@@ -205,10 +206,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     named = stored(map_batches(rows, names, f"doc {kind}, name long, n_shingles long"), "names")
     blocks = components(linked_blocks(docs, size, percent, text_column))
     one = named.where("doc is not null").groupBy("name").agg(F.min("doc").alias("doc"))
-    members = one.join(blocks, one["name"] == blocks["node"]).select("doc", F.col("component").alias("block"))
-    texts = rows.withColumnsRenamed({id_column: "doc", text_column: "text"}).join(members, "doc").select("block", "text")
-    sets = map_batches(texts, full, "block long, name long, hashes binary").repartition("block").sortWithinPartitions("block")
-    grouped = stored(map_batches(sets, multiply, "name long, group long"), "groups")
+    parts = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), "parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: (k != own) | (F.col("parts") == 1))
+    tiles = F.transform(others, lambda k: F.xxhash64("component", F.least(k, own), F.greatest(k, own)))
+    blocks = blocks.join(parts, "component").select("node", tiles.alias("tiles"))
+    members = one.join(blocks, one["name"] == blocks["node"]).select("doc", "tiles")
+    texts = rows.withColumnsRenamed({id_column: "doc", text_column: "text"}).join(members, "doc").select("tiles", "text")
+    sets = map_batches(texts, full, "tiles array<long>, name long, hashes binary").select(F.explode("tiles").alias("tile"), "name", "hashes")
+    sets = sets.repartition("tile").sortWithinPartitions("tile")
+    links = components(map_batches(sets, multiply, "name long, group long"))
+    grouped = links.select(F.col("node").alias("name"), F.col("component").alias("group"))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("group", "name"))
     found = named.join(grouped, "name", "left").select("doc", "n_shingles", group.alias("group"))

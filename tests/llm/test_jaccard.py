@@ -61,6 +61,13 @@ def test_components_equal_a_plain_join(spark, data_dir, size, percent, source):
     assert source == "odd" or len({c for _, c in want.values()}) < len(want)
 
 
+def test_large_blocks_are_computed_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 5)
+    docs = corpus(spark, edited(6))
+    found = by_id(jaccard.near_duplicates(docs, 3, 80))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == plain(texts_of(docs), 3, 80)
+
+
 def test_components_of_paths_cycles_and_stars(spark):
     pick = random.Random(1)
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, 7), (7, 9), (9, 5), (3, 3), (None, 4)] + [(1000, i) for i in range(2000, 2100)]
