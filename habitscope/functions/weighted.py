@@ -160,19 +160,3 @@ def count(measure: str) -> Column:
 def mean(measure: str) -> Column:
     """Mean of a measure over the joined rows, NULLs skipped; NULL when none remain."""
     return F.try_divide(F.sum(f"{measure}__sum"), F.sum(f"{measure}__n").cast("double"))
-
-
-def expand(df: DataFrame, weight: str, chunk: int = 4096) -> DataFrame:
-    """Repeat each row ``weight`` times. Rows heavier than ``chunk`` are cut into chunks that are
-    spread over tasks first, so one heavy row never becomes one huge task."""
-    df = df.withColumn(weight, F.col(weight).cast("long"))
-    light = df.where(F.col(weight) <= chunk)
-    light = light.withColumn("copy__", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
-    heavy = df.where(F.col(weight) > chunk)
-    heavy = heavy.withColumn("chunk__", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                             F.floor((F.col(weight) - 1) / chunk))))
-    heavy = heavy.repartition(F.col("chunk__")).withColumn(
-        "copy__", F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk).cast("long"),
-                                                        F.col(weight) - F.col("chunk__") * chunk).cast("int")))
-    ).drop("chunk__")
-    return light.unionByName(heavy).drop("copy__", weight)

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from habitscope.functions.expressions import is_number
 
 
-class AxisTooLarge(ValueError):
-    """A dense grid or wide pivot was asked for on an axis with too many distinct values."""
-
-
 def bin_floor(column: str | Column, width: float, origin: float = 0.0) -> Column:
     """Lower edge of the half-open bin ``[origin + k*width, origin + (k+1)*width)`` holding the value."""
     c = F.col(column) if isinstance(column, str) else column
@@ -43,24 +39,15 @@ def share_of_total(df: DataFrame, label: str, value: str, name: str = "percent")
     return df.select(label, value, F.try_divide(F.col(value) * F.lit(100.0), total.cast("double")).alias(name))
 
 
-def dense_matrix(df: DataFrame, row: str, col: str, value: str, fill: float = 0.0,
-                 max_columns: int = 10_000, wide: bool = False) -> DataFrame:
+def dense_matrix(df: DataFrame, row: str, col: str, value: str, fill: float = 0.0, wide: bool = False) -> DataFrame:
     """Complete ``row x col`` grid: every observed row value with every observed column value.
 
     A present cell keeps its value, even a NULL one; an absent cell gets ``fill``. NULL is a value
-    on both axes and matches only NULL. The column axis is gathered into one array that is
-    broadcast to the rows, so at most ``max_columns + 1`` values are ever gathered and the query
-    fails if there are more. ``wide=True`` pivots the grid to one column per ``col`` value.
+    on both axes and matches only NULL. ``wide=True`` pivots the grid to one column per ``col`` value.
     """
     if wide:
-        return pivot_wide(dense_matrix(df, row, col, value, fill, max_columns), row, col, value,
-                          max_columns=max_columns, label="{}")
-    cols = df.select(col).distinct().limit(max_columns + 1)
-    axis = cols.agg(F.collect_list(F.struct(F.col(col).alias("v"))).alias("axis__"))
-    axis = axis.select(F.when(F.size("axis__") > max_columns, F.raise_error(
-        F.lit(f"{col} has more than {max_columns} distinct values"))).otherwise(F.col("axis__")).alias("axis__"))
-    grid = (df.select(row).distinct().crossJoin(F.broadcast(axis))
-            .select(row, F.explode("axis__").alias("cell__")).select(row, F.col("cell__.v").alias(col)))
+        return pivot_wide(dense_matrix(df, row, col, value, fill), row, col, value, label="{}")
+    grid = df.select(row).distinct().crossJoin(df.select(col).distinct())
     present = df.select(F.col(row).alias("r__"), F.col(col).alias("c__"), F.col(value).alias("v__"),
                         F.lit(True).alias("present__"))
     joined = grid.join(present, F.col(row).eqNullSafe(F.col("r__")) & F.col(col).eqNullSafe(F.col("c__")), "left")
@@ -69,16 +56,14 @@ def dense_matrix(df: DataFrame, row: str, col: str, value: str, fill: float = 0.
     )
 
 
-def pivot_wide(df: DataFrame, row: str, col: str, value: str, max_columns: int = 1_000,
-               label: str = "{} days") -> DataFrame:
+def pivot_wide(df: DataFrame, row: str, col: str, value: str, label: str = "{} days") -> DataFrame:
     """Pivot a long ``(row, col, value)`` frame wide: one column per distinct ``col`` value, in
-    ascending order (NULL first), named by ``label``. The column list is checked against ``max_columns``."""
+    ascending order (NULL first), named by ``label``. The column names are part of the result's
+    schema, so they are gathered first."""
     labelled = df.withColumn("label__", F.concat(F.coalesce(F.col(col).cast("string"), F.lit("null")),
                                                  F.lit(label.replace("{}", ""))))
     order = labelled.select(col, "label__").distinct().orderBy(F.col(col).asc_nulls_first())
-    labels = [r["label__"] for r in order.limit(max_columns + 1).collect()]
-    if len(labels) > max_columns:
-        raise AxisTooLarge(f"{col} has more than {max_columns} distinct values")
+    labels = [r["label__"] for r in order.collect()]
     return labelled.groupBy(row).pivot("label__", labels).agg(F.first(value, ignorenulls=False)).orderBy(
         F.col(row).asc_nulls_first())
 

@@ -142,17 +142,18 @@ def box_outliers(df: DataFrame, summary: DataFrame, group: str, value: str, k: f
 
 
 # Per-group sums from which correlation and least-squares lines follow.
-MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high")
 
 
 def moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """n, sum x, sum y, sum x^2, sum y^2 and sum xy over rows where both values are numbers."""
+    """n, sum x, sum y, sum x^2, sum y^2, sum xy and the extremes over rows where both values are numbers."""
     kept = df.where(is_number(x) & is_number(y)).select(*by, F.col(x).cast("double").alias("x"),
                                                         F.col(y).cast("double").alias("y"))
     return kept.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.min("x").alias("x_low"), F.max("x").alias("x_high"),
+        F.min("y").alias("y_low"), F.max("y").alias("y_high"))
 
 
 def _spreads() -> tuple[Column, Column, Column]:
@@ -163,16 +164,15 @@ def _spreads() -> tuple[Column, Column, Column]:
     return sxx, syy, sxy
 
 
-def _positive(spread: Column, scale: Column) -> Column:
-    # Zero variance up to rounding in the sums.
-    return spread > F.abs(scale) * F.lit(1e-12)
+def _varies(name: str, spread: Column) -> Column:
+    # The extremes tell a constant column exactly; in the sums of many rows rounding would hide it.
+    return (F.col(f"{name}_low") < F.col(f"{name}_high")) & (spread > 0)
 
 
 def correlation_from_moments() -> Column:
     """Pearson coefficient from ``MOMENTS`` columns; NULL when n < 2 or a variance is zero."""
     sxx, syy, sxy = _spreads()
-    n = F.col("n").cast("double")
-    ok = (F.col("n") >= 2) & _positive(sxx, n * F.col("sxx")) & _positive(syy, n * F.col("syy"))
+    ok = (F.col("n") >= 2) & _varies("x", sxx) & _varies("y", syy)
     r = sxy / F.sqrt(sxx * syy)
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
@@ -181,7 +181,7 @@ def trend_from_moments() -> tuple[Column, Column]:
     """Least-squares ``slope`` and ``intercept`` from ``MOMENTS`` columns; NULL when n < 2 or x is constant."""
     sxx, _, sxy = _spreads()
     n = F.col("n").cast("double")
-    ok = (F.col("n") >= 2) & _positive(sxx, n * F.col("sxx"))
+    ok = (F.col("n") >= 2) & _varies("x", sxx)
     slope = F.when(ok, sxy / sxx)
     intercept = F.when(ok, (F.col("sy") - slope * F.col("sx")) / n)
     return slope, intercept

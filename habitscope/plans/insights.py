@@ -166,7 +166,7 @@ PAIRS: tuple[tuple[str, str, str, Side, Side, tuple[Side, ...]], ...] = (
 
 
 def pair_moments(t: Tables) -> DataFrame:
-    """n and the sums of x, y, x^2, y^2 and xy for every scatter pair, over its joined rows with
+    """n, the sums of x, y, x^2, y^2 and xy, and the extremes of x and y for every scatter pair, over its joined rows with
     both values numeric.
 
     For one user the joined rows are all combinations of that user's rows on each side, so
@@ -187,7 +187,9 @@ def pair_moments(t: Tables) -> DataFrame:
                 v = f"CAST({side.value} AS DOUBLE)"
                 cond.append(f"{v} IS NOT NULL AND NOT isnan({v})")
                 per_user += [f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} END) AS {name}_s",
-                             f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} * {v} END) AS {name}_q"]
+                             f"sum(CASE WHEN {' AND '.join(cond)} THEN {v} * {v} END) AS {name}_q",
+                             f"min(CASE WHEN {' AND '.join(cond)} THEN {v} END) AS {name}_lo",
+                             f"max(CASE WHEN {' AND '.join(cond)} THEN {v} END) AS {name}_hi"]
             per_user.append(f"CAST(count_if({' AND '.join(cond)}) AS DECIMAL(38,0)) AS {name}_n")
             counts.append(f"{name}_n")
         extra = " * ".join(counts[2:]) or "CAST(1 AS DECIMAL(38,0))"
@@ -198,9 +200,13 @@ def pair_moments(t: Tables) -> DataFrame:
         totals += [f"sum({nx} * {ny} * {extra}) AS p{i}_n", f"sum({sx} * {w_x}) AS p{i}_sx",
                    f"sum({sy} * {w_y}) AS p{i}_sy", f"sum({qx} * {w_x}) AS p{i}_sxx",
                    f"sum({qy} * {w_y}) AS p{i}_syy", f"sum({sx} * {sy} * {w_e}) AS p{i}_sxy"]
+        joined = f"{nx} * {ny} * {extra} > 0"
+        totals += [f"{pick}(CASE WHEN {joined} THEN p{i}s{j}_{end} END) AS p{i}_{c}_{end}"
+                   for j, c in enumerate("xy") for pick, end in (("min", "lo"), ("max", "hi"))]
         rows.append(f"named_struct('pair', '{pair}', 'x_column', '{xname}', 'y_column', '{yname}', "
                     f"'n', CAST(coalesce(p{i}_n, 0) AS BIGINT), 'sx', p{i}_sx, 'sy', p{i}_sy, "
-                    f"'sxx', p{i}_sxx, 'syy', p{i}_syy, 'sxy', p{i}_sxy)")
+                    f"'sxx', p{i}_sxx, 'syy', p{i}_syy, 'sxy', p{i}_sxy, 'x_low', p{i}_x_lo, 'x_high', p{i}_x_hi, "
+                    f"'y_low', p{i}_y_lo, 'y_high', p{i}_y_hi)")
     columns = sorted({c for table in tables for c in t[table].columns if c not in ("user_id", "submitted_at")})
     parts = []
     for table in tables:

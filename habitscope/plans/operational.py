@@ -117,16 +117,14 @@ def _box_band():
     return expr.otherwise(F.lit(BOX_TOP_BAND))
 
 
-def _burnout_by_band(t: Tables, keep_notifications: bool = False) -> DataFrame:
-    """Collapsed (band, [notifications,] burnout days, rows) over the complete joined pairs."""
-    by = [_box_band().alias("band")] + (["number_of_notifications"] if keep_notifications else [])
+def _burnout_by_band(t: Tables) -> DataFrame:
+    """Collapsed (band, burnout days, rows) over the complete joined pairs."""
     joined = W.combine(
-        W.section(t.digital_behavior, by=by, where=F.col("number_of_notifications").isNotNull()),
+        W.section(t.digital_behavior, by=[_box_band().alias("band")], where=F.col("number_of_notifications").isNotNull()),
         W.section(t.work_routine, by=["days_feeling_burnout_per_month"],
                   where=F.col("days_feeling_burnout_per_month").isNotNull()),
     )
-    keys = ["band"] + (["number_of_notifications"] if keep_notifications else []) + ["days_feeling_burnout_per_month"]
-    return joined.groupBy(*keys).agg(W.rows().alias("w__"))
+    return joined.groupBy("band", "days_feeling_burnout_per_month").agg(W.rows().alias("w__"))
 
 
 def notification_burnout_box_summary(t: Tables) -> DataFrame:
@@ -143,10 +141,11 @@ def notification_burnout_box_approx(t: Tables) -> DataFrame:
 
 def notification_burnout_box_outliers(t: Tables) -> DataFrame:
     """The joined rows whose burnout days lie strictly outside their range's fences, with repeats."""
-    summary = notification_burnout_box_summary(t)
-    collapsed = _burnout_by_band(t, keep_notifications=True)
-    outside = box_outliers(collapsed, summary, "band", "days_feeling_burnout_per_month")
-    return W.expand(outside, "w__").select("band", "number_of_notifications", "days_feeling_burnout_per_month")
+    pairs = (t.digital_behavior.where(F.col("number_of_notifications").isNotNull())
+             .select("user_id", _box_band().alias("band"), "number_of_notifications")
+             .join(t.work_routine.select("user_id", "days_feeling_burnout_per_month"), "user_id"))
+    outside = box_outliers(pairs, notification_burnout_box_summary(t), "band", "days_feeling_burnout_per_month")
+    return outside.select("band", "number_of_notifications", "days_feeling_burnout_per_month")
 
 
 def wellbeing_score_profile(t: Tables) -> DataFrame:

@@ -89,14 +89,15 @@ def duplicate_submission_report(t: Tables) -> DataFrame:
     for name in RESPONDENT_TABLES:
         df = t[name]
         distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies__"))
-        per_user = distinct.groupBy("user_id").agg(F.count_distinct("submitted_at").alias("times__"))
-        counts = distinct.agg(F.sum("copies__").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        resub = per_user.agg(F.count_if(F.col("times__") >= 2).alias("resubmitting_users"))
-        parts.append(counts.crossJoin(resub).select(
-            F.lit(name).alias("table_name"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.col("distinct_rows").cast("long"),
-            (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-            F.col("resubmitting_users").cast("long")))
+        per_user = distinct.groupBy("user_id").agg(
+            F.sum("copies__").alias("rows__"), F.count(F.lit(1)).alias("distinct__"),
+            F.count_distinct("submitted_at").alias("times__"))
+        total = per_user.agg(
+            F.coalesce(F.sum("rows__"), F.lit(0)).alias("rows"), F.coalesce(F.sum("distinct__"), F.lit(0)).alias("distinct_rows"),
+            F.count_if(F.col("times__") >= 2).alias("resubmitting_users"))
+        parts.append(total.select(
+            F.lit(name).alias("table_name"), "rows", "distinct_rows",
+            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "resubmitting_users"))
     return _union(parts)
 
 

@@ -77,8 +77,10 @@ for _derived in ("burnout_stress_dense_matrix", "screen_stress_histogram2d", "pl
     ENDPOINTS.pop(_derived)
 KPI_ENDPOINTS = ("strategic_metrics", "operational_metrics", "wellbeing_metrics", "tactical_metrics")
 NESTED_ENDPOINTS = {"wellbeing_app_impact": "cohort"}
-# Endpoints returning the joined rows themselves, as large as the input: written as JSON-lines parts.
-ROW_ENDPOINTS = ("social_time_vs_productivity", "stress_vs_screen_time", "offline_vs_sleep",
+# Endpoints returning the joined rows themselves or a row per free-text job title grow with the input:
+# written as JSON-lines parts, in order.
+ROW_ENDPOINTS = ("job_burnout_stress_matrix", "social_media_by_job_type", "gender_job_productivity",
+                 "social_time_vs_productivity", "stress_vs_screen_time", "offline_vs_sleep",
                  "notifications_vs_burnout", "offline_hours_vs_sleep", "weekly_offline_vs_productivity",
                  "breaks_vs_stress", "age_productivity_scatter", "sleep_productivity")
 
@@ -112,8 +114,9 @@ def run_report(t: Tables, datasets: dict[str, Analysis], output: str,
     complete new one."""
     target = sinks.new_version(output)
     everything = {**datasets, **(side or {})}
-    t.load_all()  # open the inputs once, before the threads share them
-    tasks = [lambda n=n, a=a: write_counted(a(t), f"{target}/{n}", n) for n, a in everything.items()]
+    # Building the frames opens the tables that they read, before the threads share them.
+    frames = {name: analysis(t) for name, analysis in everything.items()}
+    tasks = [lambda n=n, df=df: write_counted(df, f"{target}/{n}", n) for n, df in frames.items()]
     tasks += [lambda w=w: w(target) for w in (extra or {}).values()]
     counted = run_concurrently(tasks)
     counts = [(name, c) for name, c in zip(everything, counted) if name in datasets]
@@ -151,17 +154,18 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
 
     KPI endpoints are one JSON object and the wellbeing-app endpoint the nested cohort object; the
     grouped endpoints are one JSON array of row objects in the endpoint's order, each a single text
-    file. The row-level endpoints, as large as their joins, are written as JSON lines across part
-    files (the array is their concatenation), so no single task holds them.
+    file. The row-level endpoints, as large as their joins, and those with a row per job title, which is
+    free text, are written as JSON lines across part files (the array is their concatenation), so no
+    single task holds them.
     The version becomes visible to readers (``sinks.latest_version``) only once every endpoint is
     written, so readers see either the previous or the new complete set. A rerun after a stop
     writes a new version; the unpublished one is never read."""
     spark = t.spark
     target = sinks.new_version(root)
-    t.load_all()
+    frames = {name: analysis(t) for name, analysis in ENDPOINTS.items()}
 
-    def write(name: str, analysis: Analysis) -> int:
-        df, path = analysis(t), f"{target}/{name}"
+    def write(name: str, df: DataFrame) -> int:
+        path = f"{target}/{name}"
         if name in KPI_ENDPOINTS:
             sinks.to_document(df).write.text(path)
             return 1
@@ -174,7 +178,7 @@ def dashboard_snapshot(t: Tables, root: str) -> DataFrame:
         sinks.to_json_array(df.observe(obs, F.count(F.lit(1)).alias("rows"))).write.text(path)
         return int(obs.get["rows"])
 
-    counted = run_concurrently([lambda n=n, a=a: write(n, a) for n, a in ENDPOINTS.items()])
+    counted = run_concurrently([lambda n=n, df=df: write(n, df) for n, df in frames.items()])
     counts = list(zip(ENDPOINTS, counted))
     written_at = dt.datetime.now(dt.timezone.utc)
     sinks.mark(spark, target)
