@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.llm import words as W
-from habitscope.llm.store import map_batches
+from habitscope.llm.store import map_batches, stored
 
 SHINGLE = 3
-#: Items are joined in blocks of about this many words, each of which every task holds in memory. A
-#: larger benchmark takes more blocks, all in the same pass over the corpus.
+#: Items are joined in blocks of about this many words, one of which every task holds in memory. A
+#: larger benchmark takes more blocks, each with a pass over the corpus of its own.
 BLOCK_WORDS = 1 << 20
 
 
@@ -70,36 +70,40 @@ class Windows:
         self.keys, self.offset = keys[self.window], self.offset[self.window]
 
 
-def blocks_of(benchmark: DataFrame, window: int, item_column: str, text_column: str) -> list[Windows]:
-    blocks, items, size = [], [], 0
-
-    def close() -> None:
-        names, texts = zip(*items, strict=True)
-        found = []
-        for lo, _, data, offsets in W.text_groups(pa.array(texts, pa.string())):
-            words, row = group_words(data, offsets)
-            for r, at, count in zip(*np.unique(row, return_index=True, return_counts=True), strict=True):
-                width = min(window, count)
-                runs = np.lib.stride_tricks.sliding_window_view(words[at:at + count], width)
-                found.append((np.pad(runs, ((0, 0), (0, window - width))), np.full(len(runs), width), np.full(len(runs), lo + r)))
-        if found:
-            blocks.append(Windows(*map(np.concatenate, zip(*found, strict=True)), list(names)))
-
+def windows_of(items: list[tuple[str, str]], window: int) -> Windows:
+    found = [(np.zeros((0, window), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for lo, _, data, offsets in W.text_groups(pa.array([text for _, text in items], pa.string())) if items else ():
+        words, row = group_words(data, offsets)
+        for r, at, count in zip(*np.unique(row, return_index=True, return_counts=True), strict=True):
+            width = min(window, count)
+            runs = np.lib.stride_tricks.sliding_window_view(words[at:at + count], width)
+            found.append((np.pad(runs, ((0, 0), (0, window - width))), np.full(len(runs), width), np.full(len(runs), lo + r)))
+    return Windows(*map(np.concatenate, zip(*found, strict=True)), [name for name, _ in items])
+
+
+def blocks_of(docs: DataFrame, benchmark: DataFrame, window: int, text_column: str, item_column: str) -> Iterator[Windows]:
+    """The windows of all items, block by block, ready to be looked up in ``docs``. At least one block,
+    even of an empty benchmark."""
+    def ready() -> Windows:
+        block = windows_of(items, window)
+        if len(block.size):
+            block.look_up_by(*shingle_counts(docs, text_column, block))
+        return block
+
+    items, size = [], 0
     for row in benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")), text_column).toLocalIterator():
         items.append((row[0], row[1] or ""))
         size += len(items[-1][1]) // 5
         if size > BLOCK_WORDS:
-            close()
+            yield ready()
             items, size = [], 0
-    if items:
-        close()
-    return blocks
+    yield ready()
 
 
-def shingle_counts(docs: DataFrame, text_column: str, blocks: list[Windows]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of the items, sorted, and how often the corpus has each."""
-    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(hashes for b in blocks for _, hashes in b.shingles())]))
-    widths = sorted({int(w) for b in blocks for w in np.unique(np.minimum(b.size, SHINGLE))})
+def shingle_counts(docs: DataFrame, text_column: str, block: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a block's items, sorted, and how often the corpus has each."""
+    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(hashes for _, hashes in block.shingles())]))
+    widths = np.unique(np.minimum(block.size, SHINGLE)).tolist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known), np.int64)
@@ -144,28 +148,21 @@ def occurrences(block: Windows, words: np.ndarray, row: np.ndarray) -> tuple[np.
     return np.concatenate(places), np.concatenate(windows)
 
 
-def search(column: pa.Array, blocks: list[Windows]) -> Iterator[tuple[int, int, list[str]]]:
-    """For each text: its words, how many of them lie in a window, and the items whose windows occur."""
+def search(column: pa.Array, block: Windows) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+    """For each text: how many words it has, which of them lie in a window of the block, and the items
+    whose windows occur."""
     for lo, hi, data, offsets in W.text_groups(column):
         words, row = group_words(data, offsets)
+        first = np.searchsorted(row, np.arange(hi - lo + 1)).tolist()
         edges, items = np.zeros(len(words) + 1, np.int64), [set() for _ in range(lo, hi)]
-        for block in blocks if len(words) else ():
+        if len(words) and len(block.size):
             begin, window = occurrences(block, words, row)
             np.add.at(edges, begin, 1)
             np.add.at(edges, begin + block.size[window], -1)
             for r, item in np.unique(np.stack([row[begin], block.item[window]]), axis=1).T.tolist():
                 items[r].add(block.names[item])
-        hit = row[np.cumsum(edges[:-1]) > 0]
-        count = lambda rows, n=hi - lo: np.bincount(rows, minlength=n).tolist()
-        yield from zip(count(row), count(hit), map(sorted, items), strict=True)
-
-
-def prepared(docs: DataFrame, benchmark: DataFrame, window: int, text_column: str, item_column: str) -> list[Windows]:
-    blocks = blocks_of(benchmark, window, item_column, text_column)
-    known, counts = shingle_counts(docs, text_column, blocks) if blocks else (None, None)
-    for block in blocks:
-        block.look_up_by(known, counts)
-    return blocks
+        inside = np.cumsum(edges[:-1]) > 0
+        yield from ((b - a, np.flatnonzero(inside[a:b]), found) for a, b, found in zip(first[:-1], first[1:], items, strict=True))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
@@ -175,24 +172,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     An item of fewer words is one window; an item without words has none. A null text has no words.
     Repeated documents each get a row; items that share an id count as one. Other columns are not read
     and not returned."""
-    blocks = prepared(docs, benchmark, window, text_column, item_column)
+    def add(block: Windows, found: DataFrame) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                new = [pa.array([], field.type) for field in list(batch.schema)[2:]]
+                if batch.num_rows:
+                    n_words, hit, items = zip(*search(batch.column(1), block), strict=True)
+                    hit = [np.union1d(old, own) if old else own for old, own in zip(batch.column(3).to_pylist(), hit, strict=True)]
+                    items = [sorted(own.union(old)) for old, own in zip(batch.column(4).to_pylist(), items, strict=True)]
+                    new = [pa.array(n_words, pa.int64()), pa.array(hit, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *new], batch.schema.names)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, n_hit, items = zip(*search(batch.column(1), blocks), strict=True) if batch.num_rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array([n > 0 for n in n_hit], pa.bool_())], [id_column, "n_words", "n_hit", "items", "contaminated"])
+        return map_batches(found, find, found.schema)
 
-    rows = docs.select(id_column, text_column)
-    return map_batches(rows, find, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, n_words long, n_hit long, items array<string>, contaminated boolean")
+    found = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"), F.array().cast("array<long>").alias("hit"), F.array().cast("array<string>").alias("items"))
+    for k, block in enumerate(blocks_of(docs, benchmark, window, text_column, item_column)):
+        found = add(block, stored(found, "contamination") if k else found)
+    return found.select(F.col("doc").alias(id_column), "n_words", F.size("hit").cast("long").alias("n_hit"), "items", (F.size("hit") > 0).alias("contaminated"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """The documents in which no window of an item occurs, with all their columns."""
-    blocks = prepared(docs, benchmark, window, text_column, item_column)
     at = docs.columns.index(text_column)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([not hit for _, hit, _ in search(batch.column(at), blocks)], pa.bool_()))
+    def without(block: Windows, kept: DataFrame) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not len(hit) for _, hit, _ in search(batch.column(at), block)], pa.bool_()))
+
+        return map_batches(kept, keep, docs.schema)
 
-    return map_batches(docs, keep, docs.schema)
+    kept = docs
+    for k, block in enumerate(blocks_of(docs, benchmark, window, text_column, item_column)):
+        kept = without(block, stored(kept, "clean") if k else kept)
+    return kept

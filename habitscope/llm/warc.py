@@ -8,8 +8,10 @@ archives are written by Spark's text writer, so they can lie in any store that S
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from habitscope.llm.store import map_batches
 
 #: Payloads below this many bytes are always stored: a revisit record would not be smaller.
 LEAST_BYTES = 100
+#: Archives are read in batches of about this many bytes of payload.
+BATCH_BYTES = 8 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, type string, uri string, digest string, refers_to string, bytes long, payload binary"
 END = "\r\n"
@@ -28,7 +32,7 @@ def record_id(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", records_per_file: int = 5000) -> None:
+def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", records_per_file: int = 1000) -> None:
     """Write one record per page to gzipped archives under ``path``, a new folder.
 
     Of the pages with the same payload of at least 100 bytes, the one with the smallest id is written
@@ -57,18 +61,16 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     rows.select(record.alias("value")).write.option("maxRecordsPerFile", records_per_file).text(path, compression="gzip", lineSep="\n")
 
 
-def records(archive: bytes) -> Iterator[tuple]:
-    """The records of an archive, by the lengths in their headers."""
-    at = 0
-    while at < len(archive):
-        split = archive.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in archive[at:split].decode().split(END)[1:])
-        begin, end = split + 4, split + 4 + int(head["Content-Length"])
-        body = archive.index(b"\r\n\r\n", begin, end) + 4
-        size = next(int(line[15:]) for line in archive[begin:body].split(b"\r\n") if line.startswith(b"Content-Length:"))
-        revisit = head["WARC-Type"] == "revisit"
-        yield head["WARC-Record-ID"], head["WARC-Type"], head["WARC-Target-URI"], head["WARC-Payload-Digest"].removeprefix("sha256:"), head.get("WARC-Refers-To"), size, None if revisit else archive[body:end]
-        at = end + 4
+def records(archive: BinaryIO) -> Iterator[tuple]:
+    """The records of an archive, one at a time, by the lengths in their headers."""
+    while archive.readline():
+        head = dict(line.decode().removesuffix(END).split(": ", 1) for line in iter(archive.readline, END.encode()))
+        content = archive.read(int(head["Content-Length"]))
+        archive.read(4)
+        body = content.index(b"\r\n\r\n") + 4
+        size = next(int(line[15:]) for line in content[:body].split(b"\r\n") if line.startswith(b"Content-Length:"))
+        payload = None if head["WARC-Type"] == "revisit" else content[body:]
+        yield head["WARC-Record-ID"], head["WARC-Type"], head["WARC-Target-URI"], head["WARC-Payload-Digest"].removeprefix("sha256:"), head.get("WARC-Refers-To"), size, payload
 
 
 def read_archives(spark, path: str) -> DataFrame:
@@ -77,11 +79,18 @@ def read_archives(spark, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in RECORD.split(", ")]
         kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
+        table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
         for batch in batches:
             for archive in batch.column(0):
-                rows = list(records(gzip.decompress(archive.as_py())))
-                for lo in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows[lo:lo + 1000], strict=True), kinds, strict=True)], names)
+                rows, size = [], 0
+                for row in records(gzip.open(io.BytesIO(archive.as_py()))):
+                    rows.append(row)
+                    size += 1000 + len(row[-1] or b"")
+                    if size > BATCH_BYTES:
+                        yield table(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield table(rows)
 
     return map_batches(spark.read.format("binaryFile").load(path).select("content"), read, RECORD)
 
