@@ -337,25 +337,29 @@ def respondent_wide_profile(spark: SparkSession, path: str, output: str | None =
 
 # Streaming and incremental jobs (each resumes from its checkpoint under ``work``)
 
-def platform_usage_daily_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    return streams.platform_usage_daily_stream(spark, path, work or work_dir(spark, "platform_usage_daily_stream", path))
+def platform_usage_daily_stream(spark: SparkSession, path: str, work: str | None = None,
+                                max_files: int = streams.FILES_PER_BATCH) -> DataFrame:
+    return streams.platform_usage_daily_stream(spark, path, work or work_dir(spark, "platform_usage_daily_stream", path), max_files)
 
 
-def live_platform_usage_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    return streams.live_platform_usage_stream(spark, path, work or work_dir(spark, "live_platform_usage_stream", path))
+def live_platform_usage_stream(spark: SparkSession, path: str, work: str | None = None,
+                               max_files: int = streams.FILES_PER_BATCH) -> DataFrame:
+    return streams.live_platform_usage_stream(spark, path, work or work_dir(spark, "live_platform_usage_stream", path), max_files)
 
 
-def live_operational_metrics_stream(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    return streams.live_operational_metrics_stream(
-        spark, path, work or work_dir(spark, "live_operational_metrics_stream", path))
+def live_operational_metrics_stream(spark: SparkSession, path: str, work: str | None = None,
+                                    max_files: int = streams.FILES_PER_BATCH) -> DataFrame:
+    return streams.live_operational_metrics_stream(spark, path, work or work_dir(spark, "live_operational_metrics_stream", path), max_files)
 
 
-def streaming_respondent_upsert(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    return streams.streaming_respondent_upsert(spark, path, work or work_dir(spark, "streaming_respondent_upsert", path))
+def streaming_respondent_upsert(spark: SparkSession, path: str, work: str | None = None,
+                                max_files: int = streams.FILES_PER_BATCH) -> DataFrame:
+    return streams.streaming_respondent_upsert(spark, path, work or work_dir(spark, "streaming_respondent_upsert", path), max_files)
 
 
-def usage_log_incremental_load(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
-    return streams.usage_log_incremental_load(spark, path, work or work_dir(spark, "usage_log_incremental_load", path))
+def usage_log_incremental_load(spark: SparkSession, path: str, work: str | None = None,
+                               max_files: int = streams.FILES_PER_BATCH) -> DataFrame:
+    return streams.usage_log_incremental_load(spark, path, work or work_dir(spark, "usage_log_incremental_load", path), max_files)
 
 
 # Further survey analyses

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from habitscope.functions import weighted as W
 from habitscope.functions.expressions import is_number, one_row
 from habitscope.operators.shaping import bin_floor, dense_matrix, share_of_total
+from habitscope.session import split_hot_keys
 from habitscope.sources.tables import Tables
 
 
@@ -64,6 +65,7 @@ def job_burnout_stress_matrix(t: Tables) -> DataFrame:
 
 def social_time_vs_productivity(t: Tables) -> DataFrame:
     """Row-level pairs of social time and perceived productivity for every joined combination."""
+    split_hot_keys(t.spark)
     return (t.respondents.select("user_id")
             .join(t.digital_behavior.select("user_id", "daily_social_media_time"), "user_id")
             .join(t.productivity.select("user_id", "perceived_productivity_score"), "user_id"))

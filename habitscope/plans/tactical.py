@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import weighted as W
 from habitscope.functions.expressions import age_band, one_row
+from habitscope.session import split_hot_keys
 from habitscope.sources.tables import Tables
 
 HEAVY_HOURS = 3.0  # daily social time above which a respondent is a heavy user
@@ -68,6 +69,7 @@ def tactical_metrics(t: Tables, defaults: dict | None = None) -> DataFrame:
 
 def breaks_vs_stress(t: Tables) -> DataFrame:
     """Row-level triples of breaks, stress and actual productivity where all three are present."""
+    split_hot_keys(t.spark)
     return (t.work_routine.where(F.col("breaks_during_work").isNotNull())
             .select("user_id", F.col("breaks_during_work").alias("breaks_per_day"))
             .join(t.health_habits.where(F.col("stress_level").isNotNull()).select("user_id", "stress_level"), "user_id")
@@ -114,6 +116,7 @@ def sleep_productivity(t: Tables, hours: str = "work") -> DataFrame:
     The published dataset carries daily work hours under the name ``sleep_hours``; that is the
     default. ``hours='sleep'`` pairs health_habits.sleep_hours instead.
     """
+    split_hot_keys(t.spark)
     prod = (t.productivity.where(F.col("actual_productivity_score").isNotNull())
             .select("user_id", F.col("actual_productivity_score").alias("productivity_score")))
     if hours == "sleep":

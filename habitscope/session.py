@@ -26,6 +26,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
             .getOrCreate())
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let Spark divide a join partition that one key dominates even where that takes another shuffle,
+    as it does when a further table is joined on the same key."""
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; in local mode a temporary one is registered if unset."""
     sc = spark.sparkContext

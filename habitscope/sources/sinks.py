@@ -74,6 +74,12 @@ def mark(spark: SparkSession, path: str, name: str = COMMIT_MARKER, text: str =
         out.close()
 
 
+def marks(spark: SparkSession, path: str) -> list[str]:
+    """Names of the marker files under ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the committed versions under ``root`` (folders ``v<time>-<id>`` holding the commit
     marker), oldest first."""

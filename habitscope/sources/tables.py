@@ -1,12 +1,11 @@
 """Opening the survey tables with declared schemas.
 
-``load_tables`` never infers a schema. For self-describing formats (Parquet, ORC) it compares the
-file's own schema with the declared one, so a missing required column or a column whose values
-cannot take the declared type stops the job with an error naming table and column, before any
-analysis runs; the data is then read with the declared schema, so in a folder whose files were
-written before and after an optional column appeared, each file supplies the columns it has.
-Text formats (CSV, JSON) are read with the declared schema directly. Rows are never filtered,
-deduplicated or altered.
+``load_tables`` compares a table's own columns with the declared ones, so a missing required column or
+a column whose values do not take the declared type unchanged stops the job with an error naming
+table and column, before any analysis runs. Parquet and ORC data is then read with the declared
+schema, so in a folder whose files were written before and after an optional column appeared, each
+file supplies the columns it has. Values of text formats (CSV with a header, JSON) are read as text and
+checked in one pass. Rows are never filtered, deduplicated or altered.
 """
 
 from __future__ import annotations
@@ -100,17 +99,27 @@ def table_location(path: str, name: str, format: str = "parquet", suffix: str |
     return f"{path.rstrip('/')}/{name}{f'.{format}' if suffix is None else suffix}"
 
 
-def _check_type(df: DataFrame, table: str, column: str, actual: T.DataType, declared: T.DataType) -> None:
-    if actual == declared or actual in _WIDENS.get(declared, ()):
-        return
-    try:
-        bad = df.where(F.col(column).isNotNull() & F.col(column).try_cast(declared).isNull()).limit(1).count()
-    except AnalysisException as exc:
-        raise SchemaError(f"table {table} column {column}: type {actual.simpleString()} cannot be read as "
-                          f"{declared.simpleString()}") from exc
-    if bad:
-        raise SchemaError(f"table {table} column {column}: values of type {actual.simpleString()} "
-                          f"cannot be read as {declared.simpleString()}")
+def _check_types(df: DataFrame, table: str, declared: T.StructType) -> None:
+    """Raise an error if a column holds values that do not take the declared type unchanged. All columns
+    that need it are checked in one pass."""
+    lost = {}
+    for f in declared.fields:
+        actual = df.schema[f.name].dataType if f.name in df.columns else f.dataType
+        if actual == f.dataType or actual in _WIDENS.get(f.dataType, ()):
+            continue
+        value, error = F.col(f.name), f"table {table} column {f.name}: values of type {actual.simpleString()} cannot be read as {f.dataType.simpleString()}"
+        try:
+            read = value.try_cast(f.dataType)
+            changed = F.lit(False) if isinstance(actual, T.StringType) else read.try_cast(actual) != value
+            bad = value.isNotNull() & (read.isNull() | changed)
+            df.select(bad)
+        except AnalysisException as exc:
+            raise SchemaError(error) from exc
+        lost[error] = F.coalesce(F.bool_or(bad), F.lit(False))
+    found = df.agg(*lost.values()).first() if lost else ()
+    for error, bad in zip(lost, found):
+        if bad:
+            raise SchemaError(error)
 
 
 def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet",
@@ -118,18 +127,13 @@ def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet
     """Read one table with its declared schema; return it and its absent optional columns."""
     declared = SCHEMAS[name]
     location = table_location(path, name, format, suffix)
-    reader = spark.read.format(format).options(**options)
-    if format in SELF_DESCRIBING:
-        raw = reader.load(location)
-        physical = {f.name: f.dataType for f in raw.schema.fields}
-    elif format == "csv":
-        header = spark.read.options(**{"header": "true", **options}).csv(location)
-        physical = {c: T.StringType() for c in header.columns}
-        raw = reader.schema(T.StructType([f for f in declared.fields if f.name in physical])).load(location)
-        physical = {f.name: f.dataType for f in raw.schema.fields}
-    else:
-        raw = reader.schema(declared).load(location)
-        physical = {f.name: f.dataType for f in raw.schema.fields}
+    if format == "csv":
+        # Columns are found by the names in the header, which all files of a folder must share.
+        options = {"header": "true", "enforceSchema": "false", **options}
+    elif format == "json":
+        options = {"primitivesAsString": "true", **options}
+    raw = spark.read.format(format).options(**options).load(location)
+    physical = {f.name: f.dataType for f in raw.schema.fields}
 
     missing = [c for c in required_columns(name) if c not in physical]
     if missing:
@@ -141,13 +145,8 @@ def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet
         # whose older files predate an optional column, the newer files still provide it.
         frame = spark.read.format(format).options(**options).schema(declared).load(location)
         return frame.select(*[f.name for f in declared.fields]), absent_optional
-    columns = []
-    for f in declared.fields:
-        if f.name in physical:
-            _check_type(raw, name, f.name, physical[f.name], f.dataType)
-            columns.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            columns.append(F.lit(None).cast(f.dataType).alias(f.name))
+    _check_types(raw, name, declared)
+    columns = [(F.col(f.name) if f.name in physical else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared.fields]
     return raw.select(*columns), absent_optional
 
 

@@ -13,11 +13,13 @@ continuously.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitscope.functions.expressions import utc_day
 from habitscope.plans.profiles import merge_latest
@@ -28,7 +30,7 @@ from habitscope.sources.tables import load_table
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 MAX_LATENESS = "22 days"  # usage rows arrive at most 21 days after they happen
-LOOKUP_LIMIT = 100_000  # largest dimension broadcast into a stream
+FILES_PER_BATCH = 1000  # most new files that one micro-batch takes; a longer backlog takes more batches
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:
@@ -38,12 +40,10 @@ def prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB)
 
 
-def table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A table's files under ``path`` (``<name>*``: one file, or the files of a landing folder) as
     a stream with the declared schema. New files are picked up once each."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{path.rstrip('/')}/{name}*")
 
 
@@ -77,18 +77,22 @@ def _upsert(root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         current = sinks.read_latest(spark, root)
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        sinks.publish(merged, root)
+        batch = batch.persist()  # read twice below, and the aggregation behind it is stateful
+        try:
+            merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            sinks.publish(merged, root)
+        finally:
+            batch.unpersist()
     return handle
 
 
-def platform_usage_daily_stream(spark: SparkSession, path: str, work: str) -> DataFrame:
+def platform_usage_daily_stream(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Daily sessions and minutes per platform id from the usage log.
 
     Re-delivered rows are dropped by a watermarked deduplication on usage_id; rows up to 21 days
     late still reach their own day, whose totals are updated in place."""
     prefer_rocksdb(spark)
-    log = table_stream(spark, path, "social_platform_usage")
+    log = table_stream(spark, path, "social_platform_usage", max_files)
     deduped = log.withWatermark("recorded_at", MAX_LATENESS).dropDuplicatesWithinWatermark(["usage_id"])
     daily = deduped.groupBy("platform_id", utc_day("recorded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("estimated_time_spent").alias("total_minutes"))
@@ -96,22 +100,14 @@ def platform_usage_daily_stream(spark: SparkSession, path: str, work: str) -> Da
     return current_result(spark, f"{work}/result", "platform_usage_daily")
 
 
-def _bounded_lookup(df: DataFrame, limit: int = LOOKUP_LIMIT) -> DataFrame:
-    """A dimension to broadcast into a stream, after checking that it is small."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"lookup table has {n} rows, more than the {limit} allowed for broadcasting")
-    return F.broadcast(df)
-
-
-def live_platform_usage_stream(spark: SparkSession, path: str, work: str) -> DataFrame:
+def live_platform_usage_stream(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Running mean minutes per platform name. The stream keeps one sum and count per platform id
     (state bounded by the number of ids); each batch pools them by name through the static lookup
     and republishes the whole, small result."""
     prefer_rocksdb(spark)
     platforms, _ = load_table(spark, path, "platforms")
-    names = _bounded_lookup(platforms.select("platform_id", "name"))
-    per_id = table_stream(spark, path, "social_platform_usage").groupBy("platform_id").agg(
+    names = platforms.select("platform_id", "name")
+    per_id = table_stream(spark, path, "social_platform_usage", max_files).groupBy("platform_id").agg(
         F.sum("estimated_time_spent").alias("s"), F.count("estimated_time_spent").alias("n"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -123,18 +119,18 @@ def live_platform_usage_stream(spark: SparkSession, path: str, work: str) -> Dat
     return current_result(spark, f"{work}/result", "live_platform_usage")
 
 
-def live_operational_metrics_stream(spark: SparkSession, path: str, work: str) -> DataFrame:
+def live_operational_metrics_stream(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Running operational KPIs over three section streams, merged into one stream and one global
     aggregate, so a single checkpoint covers them all."""
     prefer_rocksdb(spark)
     null_int, null_double = F.lit(None).cast("int"), F.lit(None).cast("double")
-    dw = table_stream(spark, path, "digital_wellbeing").select(
+    dw = table_stream(spark, path, "digital_wellbeing", max_files).select(
         F.lit(True).alias("wellbeing"), F.col("uses_focus_apps").alias("focus"), null_int.alias("notifications"),
         null_double.alias("offline"), null_int.alias("burnout"))
-    db = table_stream(spark, path, "digital_behavior").select(
+    db = table_stream(spark, path, "digital_behavior", max_files).select(
         F.lit(False).alias("wellbeing"), null_int.alias("focus"), "number_of_notifications",
         "weekly_offline_hours", null_int.alias("burnout"))
-    wr = table_stream(spark, path, "work_routine").select(
+    wr = table_stream(spark, path, "work_routine", max_files).select(
         F.lit(False).alias("wellbeing"), null_int.alias("focus"), null_int.alias("notifications"),
         null_double.alias("offline"), F.col("days_feeling_burnout_per_month").alias("burnout"))
     merged = reduce(DataFrame.union, [dw, db, wr])
@@ -148,7 +144,7 @@ def live_operational_metrics_stream(spark: SparkSession, path: str, work: str) -
     return current_result(spark, f"{work}/result", "live_operational_metrics")
 
 
-def streaming_respondent_upsert(spark: SparkSession, path: str, work: str) -> DataFrame:
+def streaming_respondent_upsert(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Merge streamed respondent submissions into the current respondents table, keeping each
     user's latest submission. The merge is a max, so a replayed batch changes nothing."""
     root = f"{work}/current"
@@ -157,31 +153,33 @@ def streaming_respondent_upsert(spark: SparkSession, path: str, work: str) -> Da
         current = sinks.read_latest(spark, root, schema=SCHEMAS["respondents"])
         sinks.publish(merge_latest(current, batch), root)
 
-    run_available(table_stream(spark, path, "respondents"), f"{work}/checkpoint", handle, mode="append")
+    run_available(table_stream(spark, path, "respondents", max_files), f"{work}/checkpoint", handle, mode="append")
     return current_result(spark, root, "current_respondents", schema=SCHEMAS["respondents"])
 
 
 # Valid minutes of a session, inclusive.
 MINUTES_RANGE = (0.0, 1440.0)
-MAX_PRUNED_DAYS = 10_000  # most day partitions a batch's dedupe names explicitly
 
 
-def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_files: int | None = None) -> DataFrame:
+def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Load new usage-log files into a clean session table partitioned by day of recorded_at.
 
     Only files not yet loaded are read (the stream checkpoint tracks them). Each batch drops
-    re-delivered usage_ids, within the batch and against rows already loaded on the same days
-    (the anti-join reads only those day partitions), sends rows with an unknown platform or
-    minutes outside 0..1440 to a quarantine table with a reason, and appends the rest. Because
-    rows already present are skipped, a batch replayed after a stop adds only what is missing.
-    Appends add files and never replace any."""
+    re-delivered usage_ids, within the batch and against rows already loaded between its first and
+    last day, sends rows with an unknown platform or minutes outside 0..1440 to a quarantine table
+    with a reason, and adds the rest. A batch is written to folders of its own and counts as loaded
+    once both are complete; a stopped batch is written anew, and what it left behind is never read."""
     platforms, _ = load_table(spark, path, "platforms")
-    known = _bounded_lookup(platforms.select("platform_id").distinct().withColumn("known__", F.lit(True)))
-    clean_root, quarantine_root = f"{work}/clean", f"{work}/quarantine"
+    known = platforms.select("platform_id").distinct().withColumn("known__", F.lit(True))
     columns = [f.name for f in SCHEMAS["social_platform_usage"].fields]
+    clean_schema = T.StructType([*SCHEMAS["social_platform_usage"].fields, T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
+    held_schema = T.StructType([*SCHEMAS["social_platform_usage"].fields, T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType())])
 
-    def existing(root: str) -> DataFrame | None:
-        return spark.read.parquet(root) if sinks.exists(spark, f"{root}/_SUCCESS") else None
+    def loaded(table: str, schema: T.StructType) -> DataFrame:
+        batches = sinks.marks(spark, f"{work}/loaded")
+        if not batches:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{work}/{table}").where(F.col("batch").isin(batches))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.dropDuplicates(["usage_id"]).withColumn("day", utc_day("recorded_at"))
@@ -192,27 +190,19 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
         tagged = rows.join(known, "platform_id", "left").withColumn("reason", reason).drop("known__")
         tagged = tagged.persist()
         try:
-            # The calendar days this batch touches, used to read only those partitions of the
-            # loaded table; past MAX_PRUNED_DAYS the anti-join reads every partition instead.
-            days = [r[0] for r in tagged.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-            clean = tagged.where(F.col("reason").isNull()).select(*columns, "day")
-            loaded = existing(clean_root)
-            if loaded is not None:
-                if len(days) <= MAX_PRUNED_DAYS:
-                    loaded = loaded.where(F.col("day").isin(days))
-                seen = loaded.select("day", "usage_id")
-                clean = clean.join(seen, ["day", "usage_id"], "left_anti")
+            first, last = tagged.agg(F.min("day"), F.max("day")).first()
+            name = f"{epoch}-{uuid.uuid4().hex}"
+            seen = loaded("clean", clean_schema).where(F.col("day").between(F.lit(first), F.lit(last))).select("day", "usage_id")
+            clean = tagged.where(F.col("reason").isNull()).select(*columns, "day").join(seen, ["day", "usage_id"], "left_anti")
             # Cluster by day so each day gets few files; AQE still splits a heavy day.
-            clean.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(clean_root)
-            # Quarantined rows are few: one unpartitioned table, deduplicated on usage_id.
-            bad = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
-            held = existing(quarantine_root)
-            if held is not None:
-                bad = bad.join(held.select("usage_id"), "usage_id", "left_anti").select(*columns, "reason")
-            bad.write.mode("append").parquet(quarantine_root)
+            clean.select(*columns, "day").hint("rebalance", "day").write.partitionBy("day").parquet(f"{work}/clean/batch={name}")
+            held = loaded("quarantine", held_schema).select("usage_id")
+            bad = tagged.where(F.col("reason").isNotNull()).join(held, "usage_id", "left_anti")
+            bad.select(*columns, "reason").write.parquet(f"{work}/quarantine/batch={name}")
+            sinks.mark(spark, f"{work}/loaded", name)
         finally:
             tagged.unpersist()
 
-    log = table_stream(spark, path, "social_platform_usage", max_files=max_files)
+    log = table_stream(spark, path, "social_platform_usage", max_files)
     run_available(log, f"{work}/checkpoint", handle, mode="append")
-    return spark.read.parquet(clean_root).select(*columns)
+    return loaded("clean", clean_schema).select(*columns)

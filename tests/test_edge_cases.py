@@ -147,12 +147,12 @@ def test_histogram_drops_nan_and_null(t):
     assert counts == 3
 
 
-def test_dense_matrix_refuses_an_oversized_axis(spark):
+def test_dense_matrix_takes_axes_of_any_size(spark):
     from habitscope.operators.shaping import dense_matrix
-    df = spark.createDataFrame([("a", i, 1.0) for i in range(5)], "r string, c int, v double")
-    assert dense_matrix(df, "r", "c", "v", max_columns=5).count() == 5
-    with pytest.raises(Exception, match="more than 4 distinct values"):
-        dense_matrix(df, "r", "c", "v", max_columns=4).collect()
+    df = spark.range(12_000).selectExpr("'a' AS r", "id AS c", "1.0D AS v")
+    assert dense_matrix(df, "r", "c", "v").count() == 12_000
+    wide = dense_matrix(df.where("c < 1500"), "r", "c", "v", wide=True)
+    assert len(wide.columns) == 1501
 
 
 def test_tactical_defaults_fill_only_undefined_figures(spark, t):

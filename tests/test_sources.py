@@ -112,10 +112,28 @@ def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
 def test_optional_column_present_only_in_newer_files(spark, data_dir, scratch):
     prod = spark.read.parquet(str(data_dir / "sf0.001" / "productivity.parquet"))
     folder = f"{scratch}/evolving/productivity.parquet"
-    prod.where("user_id % 2 = 0").drop("focus_score").write.parquet(f"{folder}/part=old")
-    prod.where("user_id % 2 = 1").write.parquet(f"{folder}/part=new")
+    prod.where("user_id % 4 = 1").drop("focus_score").write.parquet(f"{folder}/part=old")
+    prod.where("user_id % 4 <> 1").write.parquet(f"{folder}/part=new")
     df, _ = load_table(spark, f"{scratch}/evolving", "productivity")
     assert df.columns == [f.name for f in SCHEMAS["productivity"].fields]
+    assert 0 < prod.where("user_id % 4 = 1").count() < prod.count()
     counts = df.agg(F.count("focus_score"), F.count(F.lit(1))).first()
-    expected = prod.where("user_id % 2 = 1").agg(F.count("focus_score")).first()[0]
+    expected = prod.where("user_id % 4 <> 1").agg(F.count("focus_score")).first()[0]
     assert counts[0] == expected and counts[1] == prod.count()
+
+
+def test_csv_columns_are_found_by_name(spark, data_dir, scratch):
+    df = spark.read.parquet(str(data_dir / "sf0.001" / "respondents.parquet"))
+    df.select("job_type", "submitted_at", "age", "user_id", "gender").write.option("header", "true").csv(f"{scratch}/respondents.csv")
+    got, _ = load_table(spark, scratch, "respondents", "csv")
+    sums = [F.count(F.lit(1)), F.sum("user_id"), F.sum("age"), F.count("job_type")]
+    assert got.agg(*sums).first() == df.agg(*sums).first()
+
+
+@pytest.mark.parametrize("format, age", [("csv", "'unknown'"), ("json", None), ("parquet", "24.7D"), ("json", "'24.7'")])
+def test_values_that_would_be_lost_stop_the_load(spark, data_dir, scratch, format, age):
+    df = spark.read.parquet(str(data_dir / "sf0.001" / "respondents.parquet"))
+    df = df.withColumn("age", F.expr(age)) if age else df.drop("age")
+    df.write.format(format).options(**({"header": "true"} if format == "csv" else {})).save(f"{scratch}/respondents.{format}")
+    with pytest.raises(SchemaError, match="respondents.*age"):
+        load_table(spark, scratch, "respondents", format)

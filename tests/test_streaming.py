@@ -105,3 +105,30 @@ def test_live_platform_usage_is_queryable(spark, data_dir, tmp_path):
     expected = tactical.platform_usage_time(load_tables(spark, str(data_dir / "sf0.001")))
     assert_same_rows(got.collect(), expected.collect(), ordered=False)
     assert spark.sql("SELECT count(*) FROM live_platform_usage").first()[0] == expected.count()
+
+
+def test_incremental_load_starts_with_bad_rows_and_survives_a_stop(spark, landing, tmp_path, monkeypatch):
+    source, staged, live = landing
+    log = spark.read.parquet(f"{source}/social_platform_usage.parquet")
+    work = str(tmp_path / "work")
+    log.limit(0).write.parquet(f"{live}/social_platform_usage_0")
+    assert streams.usage_log_incremental_load(spark, live, work).count() == 0
+    log.where("platform_id = 9001").write.parquet(f"{live}/social_platform_usage_1")
+    assert streams.usage_log_incremental_load(spark, live, work).count() == 0
+    log.where("platform_id <> 9001").write.parquet(f"{live}/social_platform_usage_2")
+    with monkeypatch.context() as stopped:  # both tables are written, the batch is not marked as loaded
+        stopped.setattr(streams.sinks, "mark", lambda *a: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivision"):
+            streams.usage_log_incremental_load(spark, live, work)
+    got = streams.usage_log_incremental_load(spark, live, work)
+    whole = streams.usage_log_incremental_load(spark, source, str(tmp_path / "once"))
+    assert_same_rows(got.collect(), whole.collect(), ordered=False)
+
+
+def test_live_platform_usage_counts_once_over_restarts(spark, landing, tmp_path):
+    from habitscope.plans import tactical
+    source, staged, live = landing
+    for folder in _land(spark, source, staged, "social_platform_usage", 3, "received_at"):
+        _move(folder, live)
+        got = streams.live_platform_usage_stream(spark, live, str(tmp_path / "live"), max_files=1)
+    assert_same_rows(got.collect(), tactical.platform_usage_time(load_tables(spark, source)).collect(), ordered=False)
