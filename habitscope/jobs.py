@@ -8,234 +8,99 @@ folder of the session's checkpoint directory (see ``habitscope.session.work_dir`
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscope.plans import display, insights, operational, profiles, quality, reports, strategic, tactical, usage
 from habitscope.session import work_dir
 from habitscope.sources import sinks
+from habitscope.sources.tables import Tables, load_report, load_tables
 from habitscope.streaming import jobs as streams
-from habitscope.sources.tables import load_report, load_tables
 
 
-def _t(spark: SparkSession, path: str):
-    return load_tables(spark, path)
+def _over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs an analysis over the tables stored at a path."""
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_tables(spark, path))
+
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
 
 
 # Loading
 
 def load_survey_tables(spark: SparkSession, path: str) -> DataFrame:
-    return load_report(_t(spark, path))
+    return load_report(load_tables(spark, path))
 
 
 # Strategic dashboard
-
-def strategic_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.strategic_metrics(_t(spark, path))
-
-
-def productivity_by_age(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.productivity_by_age(_t(spark, path))
-
-
-def platform_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.platform_kpis(_t(spark, path))
-
-
-def job_burnout_stress_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.job_burnout_stress_matrix(_t(spark, path))
-
-
-def social_time_vs_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.social_time_vs_productivity(_t(spark, path))
-
-
-def stress_vs_screen_time(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.stress_vs_screen_time(_t(spark, path))
-
-
-def platform_preference(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.platform_preference(_t(spark, path))
-
-
-def job_satisfaction_by_platform(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.job_satisfaction_by_platform(_t(spark, path))
-
-
-def burnout_stress_dense_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.burnout_stress_dense_matrix(_t(spark, path))
-
-
-def screen_stress_histogram2d(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.screen_stress_histogram2d(_t(spark, path))
-
-
-def platform_preference_share(spark: SparkSession, path: str) -> DataFrame:
-    return strategic.platform_preference_share(_t(spark, path))
+strategic_metrics = _over_tables(strategic.strategic_metrics)
+productivity_by_age = _over_tables(strategic.productivity_by_age)
+platform_kpis = _over_tables(strategic.platform_kpis)
+job_burnout_stress_matrix = _over_tables(strategic.job_burnout_stress_matrix)
+social_time_vs_productivity = _over_tables(strategic.social_time_vs_productivity)
+stress_vs_screen_time = _over_tables(strategic.stress_vs_screen_time)
+platform_preference = _over_tables(strategic.platform_preference)
+job_satisfaction_by_platform = _over_tables(strategic.job_satisfaction_by_platform)
+burnout_stress_dense_matrix = _over_tables(strategic.burnout_stress_dense_matrix)
+screen_stress_histogram2d = _over_tables(strategic.screen_stress_histogram2d)
+platform_preference_share = _over_tables(strategic.platform_preference_share)
 
 
 # Operational dashboard
-
-def operational_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return operational.operational_metrics(_t(spark, path))
-
-
-def notification_types(spark: SparkSession, path: str) -> DataFrame:
-    return operational.notification_types(_t(spark, path))
-
-
-def wellbeing_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return operational.wellbeing_metrics(_t(spark, path))
-
-
-def offline_vs_sleep(spark: SparkSession, path: str) -> DataFrame:
-    return operational.offline_vs_sleep(_t(spark, path))
-
-
-def focus_app_vs_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return operational.focus_app_vs_productivity(_t(spark, path))
-
-
-def notifications_vs_burnout(spark: SparkSession, path: str) -> DataFrame:
-    return operational.notifications_vs_burnout(_t(spark, path))
-
-
-def offline_hours_vs_sleep(spark: SparkSession, path: str) -> DataFrame:
-    return operational.offline_hours_vs_sleep(_t(spark, path))
-
-
-def weekly_offline_vs_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return operational.weekly_offline_vs_productivity(_t(spark, path))
-
-
-def offline_hours_binned_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return operational.offline_hours_binned_productivity(_t(spark, path))
-
-
-def focus_app_cohort_pair(spark: SparkSession, path: str) -> DataFrame:
-    return operational.focus_app_cohort_pair(_t(spark, path))
-
-
-def notification_burnout_box_summary(spark: SparkSession, path: str) -> DataFrame:
-    return operational.notification_burnout_box_summary(_t(spark, path))
-
-
-def notification_burnout_box_outliers(spark: SparkSession, path: str) -> DataFrame:
-    return operational.notification_burnout_box_outliers(_t(spark, path))
-
-
-def notification_burnout_box_approx(spark: SparkSession, path: str) -> DataFrame:
-    return operational.notification_burnout_box_approx(_t(spark, path))
-
-
-def wellbeing_score_profile(spark: SparkSession, path: str) -> DataFrame:
-    return operational.wellbeing_score_profile(_t(spark, path))
+operational_metrics = _over_tables(operational.operational_metrics)
+notification_types = _over_tables(operational.notification_types)
+wellbeing_metrics = _over_tables(operational.wellbeing_metrics)
+offline_vs_sleep = _over_tables(operational.offline_vs_sleep)
+focus_app_vs_productivity = _over_tables(operational.focus_app_vs_productivity)
+notifications_vs_burnout = _over_tables(operational.notifications_vs_burnout)
+offline_hours_vs_sleep = _over_tables(operational.offline_hours_vs_sleep)
+weekly_offline_vs_productivity = _over_tables(operational.weekly_offline_vs_productivity)
+offline_hours_binned_productivity = _over_tables(operational.offline_hours_binned_productivity)
+focus_app_cohort_pair = _over_tables(operational.focus_app_cohort_pair)
+notification_burnout_box_summary = _over_tables(operational.notification_burnout_box_summary)
+notification_burnout_box_outliers = _over_tables(operational.notification_burnout_box_outliers)
+notification_burnout_box_approx = _over_tables(operational.notification_burnout_box_approx)
+wellbeing_score_profile = _over_tables(operational.wellbeing_score_profile)
 
 
 # Tactical dashboard
-
-def tactical_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.tactical_metrics(_t(spark, path))
-
-
-def breaks_vs_stress(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.breaks_vs_stress(_t(spark, path))
-
-
-def age_vs_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.age_vs_productivity(_t(spark, path))
-
-
-def age_productivity_scatter(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.age_productivity_scatter(_t(spark, path))
-
-
-def social_media_by_job_type(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.social_media_by_job_type(_t(spark, path))
-
-
-def gender_job_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.gender_job_productivity(_t(spark, path))
-
-
-def sleep_productivity(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.sleep_productivity(_t(spark, path))
-
-
-def platform_usage_time(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.platform_usage_time(_t(spark, path))
-
-
-def wellbeing_app_impact(spark: SparkSession, path: str) -> DataFrame:
-    return tactical.wellbeing_app_impact(_t(spark, path))
+tactical_metrics = _over_tables(tactical.tactical_metrics)
+breaks_vs_stress = _over_tables(tactical.breaks_vs_stress)
+age_vs_productivity = _over_tables(tactical.age_vs_productivity)
+age_productivity_scatter = _over_tables(tactical.age_productivity_scatter)
+social_media_by_job_type = _over_tables(tactical.social_media_by_job_type)
+gender_job_productivity = _over_tables(tactical.gender_job_productivity)
+sleep_productivity = _over_tables(tactical.sleep_productivity)
+platform_usage_time = _over_tables(tactical.platform_usage_time)
+wellbeing_app_impact = _over_tables(tactical.wellbeing_app_impact)
 
 
 # Cohort profiles, statistics and scatter summaries
-
-def focus_app_cohort_profile(spark: SparkSession, path: str) -> DataFrame:
-    return insights.focus_app_cohort_profile(_t(spark, path))
-
-
-def age_band_job_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return insights.age_band_job_matrix(_t(spark, path))
-
-
-def notification_band_stress(spark: SparkSession, path: str) -> DataFrame:
-    return insights.notification_band_stress(_t(spark, path))
-
-
-def social_time_cohort_profile(spark: SparkSession, path: str) -> DataFrame:
-    return insights.social_time_cohort_profile(_t(spark, path))
-
-
-def offline_sleep_histogram2d(spark: SparkSession, path: str) -> DataFrame:
-    return insights.offline_sleep_histogram2d(_t(spark, path))
-
-
-def actual_productivity_stats(spark: SparkSession, path: str) -> DataFrame:
-    return insights.actual_productivity_stats(_t(spark, path))
-
-
-def actual_productivity_stats_by_job(spark: SparkSession, path: str) -> DataFrame:
-    return insights.actual_productivity_stats_by_job(_t(spark, path))
-
-
-def measure_descriptive_stats(spark: SparkSession, path: str) -> DataFrame:
-    return insights.measure_descriptive_stats(_t(spark, path))
-
-
-def pair_correlations(spark: SparkSession, path: str) -> DataFrame:
-    return insights.pair_correlations(_t(spark, path))
-
-
-def scatter_trend_lines(spark: SparkSession, path: str) -> DataFrame:
-    return insights.scatter_trend_lines(_t(spark, path))
-
-
-def platform_preference_normalized(spark: SparkSession, path: str) -> DataFrame:
-    return insights.platform_preference_normalized(_t(spark, path))
+focus_app_cohort_profile = _over_tables(insights.focus_app_cohort_profile)
+age_band_job_matrix = _over_tables(insights.age_band_job_matrix)
+notification_band_stress = _over_tables(insights.notification_band_stress)
+social_time_cohort_profile = _over_tables(insights.social_time_cohort_profile)
+offline_sleep_histogram2d = _over_tables(insights.offline_sleep_histogram2d)
+actual_productivity_stats = _over_tables(insights.actual_productivity_stats)
+actual_productivity_stats_by_job = _over_tables(insights.actual_productivity_stats_by_job)
+measure_descriptive_stats = _over_tables(insights.measure_descriptive_stats)
+pair_correlations = _over_tables(insights.pair_correlations)
+scatter_trend_lines = _over_tables(insights.scatter_trend_lines)
+platform_preference_normalized = _over_tables(insights.platform_preference_normalized)
 
 
 # Display shapes
-
-def kpi_cards(spark: SparkSession, path: str) -> DataFrame:
-    return display.kpi_cards(_t(spark, path))
-
-
-def platform_kpis_display(spark: SparkSession, path: str) -> DataFrame:
-    return display.platform_kpis_display(_t(spark, path))
-
-
-def burnout_stress_matrix_wide(spark: SparkSession, path: str) -> DataFrame:
-    return display.burnout_stress_matrix_wide(_t(spark, path))
-
-
-def platform_usage_chart_series(spark: SparkSession, path: str) -> DataFrame:
-    return display.platform_usage_chart_series(_t(spark, path))
+kpi_cards = _over_tables(display.kpi_cards)
+platform_kpis_display = _over_tables(display.platform_kpis_display)
+burnout_stress_matrix_wide = _over_tables(display.burnout_stress_matrix_wide)
+platform_usage_chart_series = _over_tables(display.platform_usage_chart_series)
 
 
 def write_json_records(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The per-platform KPIs as JSON records, also written as JSON lines to ``output``."""
-    result = strategic.platform_kpis(_t(spark, path))
+    result = strategic.platform_kpis(load_tables(spark, path))
     target = sinks.new_version(output or work_dir(spark, "write_json_records", path))
     sinks.write_records(result, target)
     sinks.mark(spark, target)
@@ -243,24 +108,19 @@ def write_json_records(spark: SparkSession, path: str, output: str | None = None
 
 
 def nested_cohort_document(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.to_document(tactical.wellbeing_app_impact(_t(spark, path)), key="cohort")
+    return sinks.to_document(tactical.wellbeing_app_impact(load_tables(spark, path)), key="cohort")
 
 
 # Data quality
-
-def respondent_coverage_report(spark: SparkSession, path: str) -> DataFrame:
-    return quality.respondent_coverage_report(_t(spark, path))
-
-
-def duplicate_submission_report(spark: SparkSession, path: str) -> DataFrame:
-    return quality.duplicate_submission_report(_t(spark, path))
+respondent_coverage_report = _over_tables(quality.respondent_coverage_report)
+duplicate_submission_report = _over_tables(quality.duplicate_submission_report)
 
 
 def survey_quality_audit(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Write the audit counts and, per table, the rows holding invalid values, as one committed
     version under ``output``; return the counts."""
     out = sinks.new_version(output or work_dir(spark, "survey_quality_audit", path))
-    t = _t(spark, path).load_all()
+    t = load_tables(spark, path).load_all()
     writes = [lambda n=n: quality.quarantine_rows(t, n).write.parquet(f"{out}/quarantine/{n}")
               for n in quality.VALID_RANGES]
     writes.append(lambda: quality.audit_counts(t).write.parquet(f"{out}/audit"))
@@ -269,70 +129,49 @@ def survey_quality_audit(spark: SparkSession, path: str, output: str | None = No
     return spark.read.parquet(f"{out}/audit")
 
 
-def respondent_count_approx(spark: SparkSession, path: str) -> DataFrame:
-    return quality.respondent_count_approx(_t(spark, path))
+respondent_count_approx = _over_tables(quality.respondent_count_approx)
 
 
 # Platform usage log
-
-def platform_usage_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return usage.platform_usage_distribution(_t(spark, path))
-
-
-def platform_usage_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:
-    return usage.platform_usage_percentiles_approx(_t(spark, path))
-
-
-def platform_reach_approx(spark: SparkSession, path: str) -> DataFrame:
-    return usage.platform_reach_approx(_t(spark, path))
-
-
-def top_platforms_by_minutes(spark: SparkSession, path: str) -> DataFrame:
-    return usage.top_platforms_by_minutes(_t(spark, path))
-
-
-def user_usage_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return usage.user_usage_rollup(_t(spark, path))
-
-
-def platform_usage_by_job_type(spark: SparkSession, path: str) -> DataFrame:
-    return usage.platform_usage_by_job_type(_t(spark, path))
-
-
-def late_usage_rows(spark: SparkSession, path: str) -> DataFrame:
-    return usage.late_usage_rows(_t(spark, path))
+platform_usage_distribution = _over_tables(usage.platform_usage_distribution)
+platform_usage_percentiles_approx = _over_tables(usage.platform_usage_percentiles_approx)
+platform_reach_approx = _over_tables(usage.platform_reach_approx)
+top_platforms_by_minutes = _over_tables(usage.top_platforms_by_minutes)
+user_usage_rollup = _over_tables(usage.user_usage_rollup)
+platform_usage_by_job_type = _over_tables(usage.platform_usage_by_job_type)
+late_usage_rows = _over_tables(usage.late_usage_rows)
 
 
 # Batch reports and snapshots
 
 def strategic_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    return reports.strategic_report(_t(spark, path), output or work_dir(spark, "strategic_report", path))
+    return reports.strategic_report(load_tables(spark, path), output or work_dir(spark, "strategic_report", path))
 
 
 def operational_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    return reports.operational_report(_t(spark, path), output or work_dir(spark, "operational_report", path))
+    return reports.operational_report(load_tables(spark, path), output or work_dir(spark, "operational_report", path))
 
 
 def tactical_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    return reports.tactical_report(_t(spark, path), output or work_dir(spark, "tactical_report", path))
+    return reports.tactical_report(load_tables(spark, path), output or work_dir(spark, "tactical_report", path))
 
 
 def dashboard_snapshot(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    return reports.dashboard_snapshot(_t(spark, path), output or work_dir(spark, "dashboard_snapshot", path))
+    return reports.dashboard_snapshot(load_tables(spark, path), output or work_dir(spark, "dashboard_snapshot", path))
 
 
 # Current respondent state
 
 def respondent_latest_merge(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Merge all six respondent tables into their current tables; return current respondents."""
-    published = profiles.merge_tables(_t(spark, path), output or work_dir(spark, "respondent_latest_merge", path))
-    return spark.read.parquet(published["respondents"])
+    merged = profiles.merge_tables(load_tables(spark, path), output or work_dir(spark, "respondent_latest_merge", path))
+    return profiles.current_rows(spark, merged["respondents"], "respondents")
 
 
 def respondent_wide_profile(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Write the wide profile table keyed by user_id and return it."""
     root = output or work_dir(spark, "respondent_wide_profile", path)
-    return spark.read.parquet(sinks.publish(profiles.respondent_wide_profile(_t(spark, path)), root))
+    return spark.read.parquet(sinks.publish(profiles.respondent_wide_profile(load_tables(spark, path)), root))
 
 
 # Streaming and incremental jobs (each resumes from its checkpoint under ``work``)
@@ -363,30 +202,10 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str | None
 
 
 # Further survey analyses
-
-def screen_time_sleep_profile(spark: SparkSession, path: str) -> DataFrame:
-    return insights.screen_time_sleep_profile(_t(spark, path))
-
-
-def platform_usage_by_age_band(spark: SparkSession, path: str) -> DataFrame:
-    return insights.platform_usage_by_age_band(_t(spark, path))
-
-
-def resubmission_drift(spark: SparkSession, path: str) -> DataFrame:
-    return quality.resubmission_drift(_t(spark, path))
-
-
-def platform_usage_weekday_profile(spark: SparkSession, path: str) -> DataFrame:
-    return usage.platform_usage_weekday_profile(_t(spark, path))
-
-
-def burnout_by_work_hours_band(spark: SparkSession, path: str) -> DataFrame:
-    return insights.burnout_by_work_hours_band(_t(spark, path))
-
-
-def focus_app_adoption_by_job(spark: SparkSession, path: str) -> DataFrame:
-    return insights.focus_app_adoption_by_job(_t(spark, path))
-
-
-def late_arrival_profile(spark: SparkSession, path: str) -> DataFrame:
-    return usage.late_arrival_profile(_t(spark, path))
+screen_time_sleep_profile = _over_tables(insights.screen_time_sleep_profile)
+platform_usage_by_age_band = _over_tables(insights.platform_usage_by_age_band)
+resubmission_drift = _over_tables(quality.resubmission_drift)
+platform_usage_weekday_profile = _over_tables(usage.platform_usage_weekday_profile)
+burnout_by_work_hours_band = _over_tables(insights.burnout_by_work_hours_band)
+focus_app_adoption_by_job = _over_tables(insights.focus_app_adoption_by_job)
+late_arrival_profile = _over_tables(usage.late_arrival_profile)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.sources import sinks
@@ -27,23 +27,43 @@ def latest_rows(df: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
     return latest.select(key, *[F.col(f"r__.{c}").alias(c) for c in [order, *others]]).select(*df.columns)
 
 
-def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` into ``current`` keeping each user's latest row. Idempotent, and
-    independent of batch order and split, because "latest" is a max."""
-    rows = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
-    return latest_rows(rows)
+def _merged_rows(spark: SparkSession, root: str, name: str, versions: list[str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(*[f"{root.rstrip('/')}/{v}" for v in versions])
+
+
+def merge_rows(incoming: DataFrame, root: str, name: str) -> None:
+    """Merge rows of the table ``name`` into its current table at ``root``. Only each user's latest
+    incoming row is written, and only if it is new, so a merge costs what it brings, not a rewrite of
+    the table. Idempotent, and independent of batch order and split, because "latest" is a max."""
+    spark = incoming.sparkSession
+    known = _merged_rows(spark, root, name, sinks.open_versions(spark, root)).select(KEY, ORDER)
+    sinks.publish(latest_rows(incoming).join(known, [KEY, ORDER], "left_anti").select(*SCHEMAS[name].names), root)
+
+
+def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current table at ``root``: each user's latest row of all merges."""
+    return latest_rows(_merged_rows(spark, root, name, sinks.open_versions(spark, root)))
+
+
+def compact(spark: SparkSession, root: str, name: str) -> None:
+    """Put the merges of a current table together in one version, so that later reads open fewer files.
+    Merges that run meanwhile are kept. A stop halfway leaves the table as it was."""
+    merges = sinks.open_versions(spark, root)
+    sinks.publish(latest_rows(_merged_rows(spark, root, name, merges)), root)
+    sinks.replace(spark, root, merges)
 
 
 def merge_tables(t: Tables, root: str, names=RESPONDENT_TABLES) -> dict[str, str]:
-    """Merge each table's rows into its current table under ``root/<name>``, publishing a new
-    committed version per table. A rerun after a stop redoes only uncommitted work, and merging
-    rows already merged changes nothing."""
+    """Merge each table's rows into its current table; returns the folder of each, ``root/<name>``. A
+    rerun after a stop redoes only uncommitted work, and merging rows already merged changes nothing."""
     from concurrent.futures import ThreadPoolExecutor
 
     def merge(name: str) -> str:
         target = f"{root.rstrip('/')}/{name}"
-        current = sinks.read_latest(t.spark, target, schema=SCHEMAS[name])
-        return sinks.publish(merge_latest(current, t[name]), target)
+        merge_rows(t[name], target, name)
+        return target
 
     for name in names:
         t[name]  # open the inputs before the threads share them

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 COMMIT_MARKER = "_COMMITTED"
+REPLACED = "_replaced"  # folder of markers named for the versions that are no longer read
 
 
 def record(df: DataFrame) -> Column:
@@ -95,6 +96,20 @@ def versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(found)
 
 
+def open_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the committed versions that no other one replaces (see ``replace``), oldest first."""
+    # Read before the versions, so that whatever replaces these is among them.
+    replaced = set(marks(spark, f"{root.rstrip('/')}/{REPLACED}"))
+    return [name for name in versions(spark, root) if name not in replaced]
+
+
+def replace(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Note that a newer committed version holds all that the named ones do. They stay in place for
+    readers that have begun, and can be deleted once none is left."""
+    for name in names:
+        mark(spark, f"{root.rstrip('/')}/{REPLACED}", name)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version under ``root``, or None."""
     found = versions(spark, root)

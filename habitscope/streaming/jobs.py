@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from habitscope.functions.expressions import utc_day
-from habitscope.plans.profiles import merge_latest
+from habitscope.plans.profiles import current_rows, merge_rows
 from habitscope.sources import sinks
 from habitscope.sources.schema import SCHEMAS
 from habitscope.sources.tables import load_table
@@ -55,10 +55,10 @@ def run_available(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, i
     query.awaitTermination()
 
 
-def current_result(spark: SparkSession, root: str, view: str, schema=None) -> DataFrame:
+def current_result(spark: SparkSession, root: str, view: str) -> DataFrame:
     """The newest published result under ``root``, also registered as the temporary view ``view``
     so it can be queried with SQL."""
-    df = sinks.read_latest(spark, root, schema=schema)
+    df = sinks.read_latest(spark, root)
     if df is not None:
         df.createOrReplaceTempView(view)
     return df
@@ -146,15 +146,17 @@ def live_operational_metrics_stream(spark: SparkSession, path: str, work: str, m
 
 def streaming_respondent_upsert(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Merge streamed respondent submissions into the current respondents table, keeping each
-    user's latest submission. The merge is a max, so a replayed batch changes nothing."""
+    user's latest submission. The merge is a max, so a replayed batch changes nothing. Each batch adds
+    its own rows only; ``profiles.compact`` puts the batches of ``work/current`` together."""
     root = f"{work}/current"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        current = sinks.read_latest(spark, root, schema=SCHEMAS["respondents"])
-        sinks.publish(merge_latest(current, batch), root)
+        merge_rows(batch, root, "respondents")
 
     run_available(table_stream(spark, path, "respondents", max_files), f"{work}/checkpoint", handle, mode="append")
-    return current_result(spark, root, "current_respondents", schema=SCHEMAS["respondents"])
+    current = current_rows(spark, root, "respondents")
+    current.createOrReplaceTempView("current_respondents")
+    return current
 
 
 # Valid minutes of a session, inclusive.

@@ -2,37 +2,58 @@
 
 from pyspark.sql import functions as F
 
-from habitscope.plans.profiles import latest_rows, merge_latest, merge_tables, respondent_wide_profile
+from habitscope.plans.profiles import compact, current_rows, latest_rows, merge_rows, merge_tables, respondent_wide_profile
 from habitscope.sources import sinks
 from habitscope.sources.tables import load_tables
 
 from .compare import assert_same_rows
 
 
-def test_merge_is_order_and_split_independent(spark, data_dir):
+def test_merge_is_order_and_split_independent(spark, data_dir, scratch):
     t = load_tables(spark, str(data_dir / "odd"))
     rows = t.respondents
     early, late = rows.where(F.col("submitted_at") < "2025-07-01"), rows.where(F.col("submitted_at") >= "2025-07-01")
     whole = latest_rows(rows).collect()
-    forward = merge_latest(merge_latest(None, early), late)
-    backward = merge_latest(merge_latest(None, late), early)
-    replayed = merge_latest(forward, rows)
-    for merged in (forward, backward, replayed):
-        assert_same_rows(merged.collect(), whole, ordered=False)
+    orders = {"forward": (early, late), "backward": (late, early), "replayed": (early, late, rows, early)}
+    for order, batches in orders.items():
+        for batch in batches:
+            merge_rows(batch, f"{scratch}/{order}", "respondents")
+        assert_same_rows(current_rows(spark, f"{scratch}/{order}", "respondents").collect(), whole, ordered=False)
     assert len(whole) == rows.select("user_id").distinct().count()
 
 
-def test_merge_tables_publishes_every_section_idempotently(spark, data_dir, scratch):
+def test_merge_tables_merges_every_section_idempotently(spark, data_dir, scratch):
     t = load_tables(spark, str(data_dir / "sf0.001"))
     first = merge_tables(t, scratch)
     again = merge_tables(t, scratch)
     assert set(first) == {"respondents", "digital_behavior", "productivity", "health_habits", "work_routine",
                           "digital_wellbeing"}
-    for name in first:
-        assert again[name] != first[name]
-        assert sinks.latest_version(spark, f"{scratch}/{name}") == again[name]
-        assert_same_rows(spark.read.parquet(again[name]).collect(), spark.read.parquet(first[name]).collect(),
-                         ordered=False)
+    assert again == first
+    for name, root in first.items():
+        assert len(sinks.open_versions(spark, root)) == 2
+        assert sinks.read_latest(spark, root).count() == 0  # the second merge brought nothing new
+        assert_same_rows(current_rows(spark, root, name).collect(), latest_rows(t[name]).collect(), ordered=False)
+
+
+def test_compacting_keeps_the_rows_and_merges_that_run_meanwhile(spark, data_dir, scratch, monkeypatch):
+    rows = load_tables(spark, str(data_dir / "sf0.001")).respondents
+    early, late = rows.where(F.col("submitted_at") < "2025-07-01"), rows.where(F.col("submitted_at") >= "2025-07-01")
+    merge_rows(early, scratch, "respondents")
+    merge_rows(early, scratch, "respondents")
+    replace = sinks.replace
+
+    def merged_meanwhile(*args):
+        merge_rows(late, scratch, "respondents")
+        replace(*args)
+
+    with monkeypatch.context() as busy:
+        busy.setattr(sinks, "replace", merged_meanwhile)
+        compact(spark, scratch, "respondents")
+    assert len(sinks.open_versions(spark, scratch)) == 2
+    assert_same_rows(current_rows(spark, scratch, "respondents").collect(), latest_rows(rows).collect(), ordered=False)
+    compact(spark, scratch, "respondents")
+    assert len(sinks.open_versions(spark, scratch)) == 1
+    assert_same_rows(current_rows(spark, scratch, "respondents").collect(), latest_rows(rows).collect(), ordered=False)
 
 
 def test_wide_profile_includes_orphans(spark):
