@@ -17,23 +17,32 @@ from pyspark.sql import DataFrame
 from habitscope.llm import words as W
 from habitscope.llm.store import map_batches
 
-#: (smallest length in bytes, lowest ratio, highest ratio) of compressed to plain size. Headers and
-#: an empty dictionary weigh on short texts, so their band is wider and lies higher.
-BANDS = ((0, 0.0, float("inf")), (200, 0.30, 0.98), (500, 0.28, 0.86), (1000, 0.25, 0.74), (5000, 0.20, 0.72), (50_000, 0.15, 0.70))
+#: (length in bytes, lowest ratio, highest ratio) of compressed to plain size; between two lengths the
+#: limits run straight over the logarithm of the length. Shorter texts are not judged. The lowest ratios
+#: lie just under those of good prose in English, German, French and Spanish: text made of few distinct
+#: pieces and filler symbols falls below them. The highest only stop random characters, since natural
+#: prose varies far more upwards, by language and subject.
+BANDS = (
+    (200, 0.507, 0.98), (300, 0.562, 0.93), (500, 0.510, 0.86), (700, 0.515, 0.80), (1000, 0.489, 0.74), (1500, 0.472, 0.74), (2000, 0.457, 0.73),
+    (3000, 0.453, 0.73), (5000, 0.434, 0.72), (8000, 0.422, 0.72), (12_000, 0.412, 0.71), (20_000, 0.405, 0.71), (50_000, 0.387, 0.70),
+)
 #: Texts longer than this many bytes are also judged chunk by chunk.
 CHUNK_BYTES = 4096
 #: A long text fails when more than this share of its chunks lies outside the band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 
+_LENGTHS, _LOWEST, _HIGHEST = np.log([size for size, *_ in BANDS]), [low for _, low, _ in BANDS], [high for *_, high in BANDS]
 SYMBOLS = W.byte_class(b"#*$%&|<>")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, bad_chunks double, base_failed boolean, kept boolean"
 
 
 def in_band(size: int, ratio: float) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(BANDS) if size >= least)
-    return low <= ratio <= high
+    if size < BANDS[0][0]:
+        return True
+    at = np.log(size)
+    return bool(np.interp(at, _LENGTHS, _LOWEST) <= ratio <= np.interp(at, _LENGTHS, _HIGHEST))
 
 
 def compression(text: memoryview, codec: zstandard.ZstdCompressor) -> tuple[float, float, bool]:

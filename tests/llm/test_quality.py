@@ -42,6 +42,14 @@ def test_bands_reject_repetition_and_noise_and_keep_prose(spark):
     assert kept == [False, True, False]
 
 
+def test_compression_separates_labelled_junk_from_good_texts(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    found = quality.score_quality(jobs.table(spark, folder, "documents")).where("not base_failed").join(jobs.table(spark, folder, "labels"), "doc_id")
+    kept = {label: [r["kept"] for r in found.where(f"quality = {label}").collect()] for label in (0, 1)}
+    assert all(kept[1]) and len(kept[1]) > 300
+    assert sum(kept[0]) < 0.4 * len(kept[0])
+
+
 def test_filter_keeps_all_columns_and_only_kept_rows(spark):
     docs = corpus(spark, [None, prose(1, 20), " ".join("".join(random.Random(i).choices("etaoinshr", k=6)) for i in range(300))])
     kept = quality.keep_good(docs)
