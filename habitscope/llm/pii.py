@@ -31,6 +31,12 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: How many characters an IBAN has without spaces, by country. For other countries every length is tried.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){7,16}(?![0-9])")
 AFTER_CUE = re.compile(r"(?:[ \t]+(?:number|no\.?|nr\.?|is))?[ \t]*[:#=]?[ \t]*", re.IGNORECASE)
 CREDENTIALS = re.compile(r"[^\s/?#@]+@[^\s/?#@]+[^\s<>\"']*")
@@ -61,6 +67,16 @@ def valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the valid IBAN that starts at ``start`` ends; capitals and digits may follow it."""
+    if not (m := IBAN.match(text, start)):
+        return None
+    ends = [k + 1 for k in range(*m.span()) if text[k] != " "]
+    length = IBAN_LENGTHS.get(m[0][:2])
+    tried = ends[length - 1:length] if length else reversed(ends[14:])
+    return next((end for end in tried if valid_iban(text[start:end])), None)
+
+
 def spans_of(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each piece of personal data, in code points and by kind, then start.
     Spans of one kind never overlap; spans of different kinds may."""
@@ -97,11 +113,12 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
             start = AFTER_CUE.match(text, last + 1).end()
             alone = not text[max(at - 1, 0):at].isalnum() and not text[last + 1:last + 2].isalnum()
             if alone and start >= free["account"]:
-                m = IBAN.match(text, start)
-                m = m if m and valid_iban(m[0]) else ACCOUNT.match(text, start)
-                if m:
-                    free["account"] = m.end()
-                    found["account"].append(m.span())
+                end = iban_end(text, start)
+                if not end and (m := ACCOUNT.match(text, start)):
+                    end = m.end()
+                if end:
+                    free["account"] = end
+                    found["account"].append((start, end))
         else:  # a scheme: only addresses that carry a user's name or password are personal
             start = at
             while start > free["url"] and text[start - 1].isascii() and text[start - 1].isalpha():

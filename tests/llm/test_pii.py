@@ -52,6 +52,12 @@ def test_cues_and_schemes_add_validated_spans():
     assert named("see https://example.org/license and ftp://me:secret@example.org/x") == [("url", "ftp://me:secret@example.org/x")]
 
 
+@pytest.mark.parametrize("number", ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "GB29 NWBK 6016 1331 9268 19", "DZ58 0002 1000 0111 3000 0005 70"])
+def test_iban_ends_before_the_next_word(number):
+    for after in ("", " BIC: X", " Please pay", " 5 days", ", A", " IBAN"):
+        assert pii.masked(f"IBAN: {number}{after}") == f"IBAN: <account>{after}"
+
+
 def test_masking_keeps_the_rest(spark):
     docs = corpus(spark, ["write to a.b@example.org or +1 555 010 9999!", None, "", "plain"])
     out = pii.mask_pii(docs)
