@@ -21,7 +21,7 @@ from habitscope.llm.store import map_batches
 #: The kinds of spans, in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone", "account", "url")
 BASE_KINDS = KINDS[:4]
-#: Words that announce an account number or another personal identifier.
+#: Words that announce an account number or another personal identifier, in any case.
 CUES = ("iban", "account", "acct", "passport", "ssn", "social security", "tax id")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,7 +38,9 @@ IBAN_LENGTHS = {country: length for length, countries in {
     26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){7,16}(?![0-9])")
-AFTER_CUE = re.compile(r"(?:[ \t]+(?:number|no\.?|nr\.?|is))?[ \t]*[:#=]?[ \t]*", re.IGNORECASE)
+#: Letters and digits in any order, with a digit among them; or a series of letters before the digits.
+PASSPORT = re.compile(r"(?:(?=[A-Z]*[0-9])[A-Z0-9]{6,12}|[A-Z]{1,3}[ -][0-9]{5,9}|[a-z]{1,2}[0-9]{6,9})(?![A-Za-z0-9])")
+AFTER_CUE = re.compile(r"(?:[ \t]+(?:no\.|nr\.|(?:number|no|nr|is)(?![a-z])))?[ \t]*[:#=]?[ \t]*", re.IGNORECASE)
 CREDENTIALS = re.compile(r"[^\s/?#@]+@[^\s/?#@]+[^\s<>\"']*")
 
 
@@ -48,8 +50,7 @@ def automaton() -> ahocorasick.Automaton:
     for anchor in ("@", "+", "://", *"0123456789"):
         found.add_word(anchor, ("digit" if anchor.isdigit() else anchor, len(anchor)))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("passport" if cue == "passport" else "cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -82,7 +83,8 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
     Spans of one kind never overlap; spans of different kinds may."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)  # where the next span of a kind may start
-    for last, (anchor, size) in automaton().iter(text):
+    lowered = text.encode().lower().decode()  # A to Z alone, so that every place stays the same
+    for last, (anchor, size) in automaton().iter(lowered):
         at = last - size + 1
         if anchor == "digit":
             if at >= free["card"]:
@@ -109,13 +111,14 @@ def spans_of(text: str) -> list[tuple[str, int, int]]:
                 free["phone"] = m.end()
                 if 8 <= sum(map(str.isdigit, m[0])) <= 15:
                     found["phone"].append(m.span())
-        elif anchor == "cue":
+        elif anchor in ("cue", "passport"):
             start = AFTER_CUE.match(text, last + 1).end()
             alone = not text[max(at - 1, 0):at].isalnum() and not text[last + 1:last + 2].isalnum()
             if alone and start >= free["account"]:
                 end = iban_end(text, start)
-                if not end and (m := ACCOUNT.match(text, start)):
-                    end = m.end()
+                if not end:
+                    patterns = (ACCOUNT, PASSPORT) if anchor == "passport" else (ACCOUNT,)
+                    end = max(m.end() if (m := p.match(text, start)) else 0 for p in patterns)
                 if end:
                     free["account"] = end
                     found["account"].append((start, end))

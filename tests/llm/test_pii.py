@@ -58,6 +58,15 @@ def test_iban_ends_before_the_next_word(number):
         assert pii.masked(f"IBAN: {number}{after}") == f"IBAN: <account>{after}"
 
 
+@pytest.mark.parametrize("text", [
+    "Social Security number: <123-45-6789>", "SOCIAL security <123-45-6789>.", "Tax ID: <12-3456789>", "İ Tax Id no. <12-3456789>", "Iban <12345678>",
+    "Passport No. <C01X00T47>, valid", "passport: <X1234567>", "PassPort number <AB 1234567> of", "passport <a1234567>", "passport <123 456 789>", "Passport <123456789>",
+    "passport OFFICE 12", "passport notes of 2024", "Passport is needed", "tax idea 12-3456789"])
+def test_cues_in_any_case_and_passports_with_letters(text):
+    plain, number = text.replace("<", "").replace(">", ""), text.partition("<")[2].partition(">")[0]
+    assert pii.masked(plain) == (text.replace(f"<{number}>", "<account>") if number else plain)
+
+
 def test_masking_keeps_the_rest(spark):
     docs = corpus(spark, ["write to a.b@example.org or +1 555 010 9999!", None, "", "plain"])
     out = pii.mask_pii(docs)
