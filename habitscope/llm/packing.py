@@ -26,7 +26,7 @@ def tokenized(docs: DataFrame, ranks: str, separator: int, id_column: str = "doc
     """The ids of every document with the separator behind them, stored: ``part`` (its partition),
     ``place`` (ids before it there), the id column and ``ids``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place, tokens = TaskContext.get().partitionId(), 0, encoder(ranks)
+        part, place, tokens = TaskContext.get().partitionId(), 0, encoder(ranks, control=True)
         end = np.array([separator], tokens.dtype).tobytes()
         for batch in batches:
             ids, bounds = tokens.encode(batch.column(1))
@@ -59,7 +59,8 @@ def pack(docs: DataFrame, ranks: str, length: int = 1024, separator: int = 0, id
 
     Each id lies in exactly one piece, and the pieces of a sequence leave no gap. A null or empty text
     has the separator alone. Repeated rows are packed each. An empty table gives no rows. Other
-    columns of the input are not read and not returned. ``ranks`` is a tokenizer's file of ranks."""
+    columns of the input are not read and not returned. ``ranks`` is a tokenizer's file of ranks; an
+    end-of-text token written out in a text becomes its one id, as the tokenizer does by default."""
     tokens = tokenized(docs, ranks, separator, id_column, text_column)
     dtype = id_type(ranks)
     base, _ = bases(tokens.groupBy("part").agg(F.sum(F.octet_length("ids")).alias("total")))

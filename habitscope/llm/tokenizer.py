@@ -8,7 +8,7 @@ size, which is looked up for all pieces of many documents at once.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from habitscope.llm import words as W
 
 #: How the tokenizers of the GPT-2 family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The control token of that family, whose id follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 #: Entries of the table (about 30 bytes each), and the most ids that an entry holds.
 ENTRIES, WIDTH = 1 << 21, 10
 
@@ -44,13 +46,15 @@ def id_type(path: str) -> np.dtype:
 
 
 class Encoder:
-    """Token ids by a file of ranks (one base64 token and its id per line). Control tokens written
-    out in a text are ordinary text."""
+    """Token ids by a file of ranks (one base64 token and its id per line). An end-of-text token written
+    out in a text is ordinary text, or with ``control`` its one id."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, control: bool = False):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
+        # The token has no white space, so it always lies within one piece.
+        self.encode_piece = partial(self.encoding.encode, allowed_special="all") if control else self.encoding.encode_ordinary
         self.dtype = id_type(path)
         self.keys = np.zeros(ENTRIES, np.uint64)
         self.sizes = np.zeros(ENTRIES, np.uint8)
@@ -65,7 +69,7 @@ class Encoder:
         missing = np.flatnonzero((self.keys[slots] != keys) | (sizes == 0))
         new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
         first, text = missing[first], data.tobytes()
-        got = [self.encoding.encode_ordinary(text[a:b].decode()) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        got = [self.encode_piece(text[a:b].decode()) for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         new_sizes = np.fromiter(map(len, got), np.int64, len(got))
         short = new_sizes <= WIDTH
         table = np.zeros((len(got), WIDTH), self.dtype)
@@ -101,6 +105,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, control: bool = False) -> Encoder:
     """The encoder of this Python worker."""
-    return Encoder(path)
+    return Encoder(path, control)

@@ -15,13 +15,24 @@ from tests.llm.samples import corpus, texts_of
 RANKS = jobs.ranks_file()
 
 
-@pytest.fixture(scope="module")
-def reference():
+def ids_by_tokenizer(plain: bool):
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
+    if plain:
+        found.encode_special_tokens = True
     return lambda text: found.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def reference():
+    """Ids where control tokens written out in a text are ordinary text."""
+    return ids_by_tokenizer(plain=True)
+
+
+@pytest.fixture(scope="module")
+def default_reference():
+    return ids_by_tokenizer(plain=False)
+
+
 def documents(spark, data_dir, source):
     return corpus(spark) if source == "odd" else jobs.table(spark, str(data_dir / "sf0.001"), "documents")
 
@@ -34,8 +45,17 @@ def test_piecewise_ids_equal_whole_text_ids(reference):
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [*map(reference, texts), []]
 
 
+def test_written_out_end_of_text_is_one_id_with_control(reference, default_reference):
+    end = "<|endoftext|>"
+    texts = [end, f"a {end} b", f"a  {end}  b\n{end}\n", f"x{end}{end}y", f"<{end}>", end[:-1], f"é{end}'s"]
+    assert default_reference(end) == [50256]
+    for control, wanted in ((True, default_reference), (False, reference)):
+        ids, at = tokenizer.Encoder(RANKS, control).encode(pa.array([*texts, "<|endo", "ftext|>"]))
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [*map(wanted, texts), reference("<|endo"), reference("ftext|>")]
+
+
 @pytest.mark.parametrize("source", ["odd", "table"])
-def test_packed_pieces_rebuild_every_document(spark, data_dir, reference, source):
+def test_packed_pieces_rebuild_every_document(spark, data_dir, default_reference, source):
     docs = documents(spark, data_dir, source)
     pieces = packing.pack(docs, RANKS, length=64).orderBy("doc_id", "start").collect()
     texts, rebuilt, places = texts_of(docs), {}, {}
@@ -44,7 +64,7 @@ def test_packed_pieces_rebuild_every_document(spark, data_dir, reference, source
         assert len(ids) == p["length"] and p["start"] == len(rebuilt.setdefault(p["doc_id"], []))
         rebuilt[p["doc_id"]] += ids
         places.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
-    assert rebuilt == {i: [*reference(t), 0] for i, t in texts.items()}
+    assert rebuilt == {i: [*default_reference(t), 0] for i, t in texts.items()}
     assert all(p["doc_tokens"] == len(rebuilt[p["doc_id"]]) for p in pieces)
     for number, own in places.items():
         own.sort()
