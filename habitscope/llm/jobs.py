@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.llm import decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, warc
+from habitscope.llm import decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, vector_search, warc
 from habitscope.llm.store import new_folder
 from habitscope.llm.tokenizer import id_type
 
@@ -85,3 +85,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     found = warc.resolve_revisits(warc.read_archives(spark, path))
     page = lambda urn: F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).cast("long")
     return found.select(page("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all. Vectors are rounded down to 64ths, so that
+    scores are whole numbers and ties are real ones."""
+    vectors = table(spark, folder, "embeddings")
+    whole = F.transform("embedding", lambda x: F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(F.floor(64 * x.cast("double")).cast("double")))
+    vectors = vectors.select("vec_id", whole.alias("embedding"))
+    return vector_search.largest_products(vectors, vectors.where(F.pmod("vec_id", F.lit(20)) == 0), k=20)
