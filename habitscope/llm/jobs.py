@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.llm import decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, vector_search, warc
+from habitscope.llm import alignment, decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, vector_search, warc
 from habitscope.llm.store import new_folder
 from habitscope.llm.tokenizer import id_type
 
@@ -19,6 +19,11 @@ def ranks_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pieces_file(folder: str | None = None) -> str:
+    """The model of the 32k sentencepiece tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -94,3 +99,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(F.floor(64 * x.cast("double")).cast("double")))
     vectors = vectors.select("vec_id", whole.alias("embedding"))
     return vector_search.largest_products(vectors, vectors.where(F.pmod("vec_id", F.lit(20)) == 0), k=20)
+
+
+def corpus_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its token pairs are."""
+    return alignment.link_statistics(table(spark, folder, "documents"), ranks_file(), pieces_file())
