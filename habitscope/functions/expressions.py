@@ -69,3 +69,8 @@ def is_number(column: str) -> Column:
 def utc_day(column: str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def clean_label(column: str) -> Column:
+    """A text without surrounding white space (any that Unicode knows) and in lower case; NULL stays NULL."""
+    return F.lower(F.regexp_replace(F.col(column), r"(?U)^\s+|\s+\z", ""))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscope.plans import display, insights, operational, profiles, quality, reports, strategic, tactical, usage
+from habitscope.plans import display, insights, operational, profiles, quality, reports, sessions, strategic, tactical, trends, usage
 from habitscope.session import work_dir
 from habitscope.sources import sinks
 from habitscope.sources.tables import Tables, load_report, load_tables
@@ -209,3 +209,29 @@ platform_usage_weekday_profile = _over_tables(usage.platform_usage_weekday_profi
 burnout_by_work_hours_band = _over_tables(insights.burnout_by_work_hours_band)
 focus_app_adoption_by_job = _over_tables(insights.focus_app_adoption_by_job)
 late_arrival_profile = _over_tables(usage.late_arrival_profile)
+
+
+# Announced figures
+kpi_monthly_trend = _over_tables(trends.kpi_monthly_trend)
+key_findings_report = _over_tables(trends.key_findings_report)
+stress_by_break_frequency = _over_tables(trends.stress_by_break_frequency)
+gender_platform_preference = _over_tables(trends.gender_platform_preference)
+
+
+# Logged sessions against the survey. Each job first loads what is new in the usage log.
+
+def stated_vs_logged_usage(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    t = load_tables(spark, path)
+    return sessions.stated_vs_logged_usage(t.digital_behavior, usage_log_incremental_load(spark, path, work), t.platforms)
+
+
+def usage_week_before_survey(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return sessions.usage_week_before_survey(load_tables(spark, path).health_habits, usage_log_incremental_load(spark, path, work))
+
+
+def usage_sittings(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return sessions.usage_sittings(usage_log_incremental_load(spark, path, work))
+
+
+def active_respondents_daily(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    return sessions.active_respondents_daily(usage_log_incremental_load(spark, path, work), load_tables(spark, path).platforms)

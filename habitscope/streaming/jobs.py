@@ -162,6 +162,20 @@ def streaming_respondent_upsert(spark: SparkSession, path: str, work: str, max_f
 # Valid minutes of a session, inclusive.
 MINUTES_RANGE = (0.0, 1440.0)
 
+# The tables that an incremental load fills, and the columns that they have besides the log's.
+LOADED = {"clean": T.StructField("day", T.DateType()), "quarantine": T.StructField("reason", T.StringType())}
+
+
+def loaded_rows(spark: SparkSession, work: str, table: str = "clean") -> DataFrame:
+    """What ``usage_log_incremental_load`` has loaded into ``work`` so far: its ``clean`` sessions or the
+    rows in ``quarantine``. Read them only this way: the folders may also hold what a stopped batch left,
+    which is no part of the tables."""
+    schema = T.StructType([*SCHEMAS["social_platform_usage"].fields, LOADED[table], T.StructField("batch", T.StringType())])
+    batches = sinks.marks(spark, f"{work}/loaded")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/{table}").where(F.col("batch").isin(batches))
+
 
 def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Load new usage-log files into a clean session table partitioned by day of recorded_at.
@@ -174,14 +188,6 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
     platforms, _ = load_table(spark, path, "platforms")
     known = platforms.select("platform_id").distinct().withColumn("known__", F.lit(True))
     columns = [f.name for f in SCHEMAS["social_platform_usage"].fields]
-    clean_schema = T.StructType([*SCHEMAS["social_platform_usage"].fields, T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
-    held_schema = T.StructType([*SCHEMAS["social_platform_usage"].fields, T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType())])
-
-    def loaded(table: str, schema: T.StructType) -> DataFrame:
-        batches = sinks.marks(spark, f"{work}/loaded")
-        if not batches:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{work}/{table}").where(F.col("batch").isin(batches))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.dropDuplicates(["usage_id"]).withColumn("day", utc_day("recorded_at"))
@@ -194,11 +200,11 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
         try:
             first, last = tagged.agg(F.min("day"), F.max("day")).first()
             name = f"{epoch}-{uuid.uuid4().hex}"
-            seen = loaded("clean", clean_schema).where(F.col("day").between(F.lit(first), F.lit(last))).select("day", "usage_id")
+            seen = loaded_rows(spark, work).where(F.col("day").between(F.lit(first), F.lit(last))).select("day", "usage_id")
             clean = tagged.where(F.col("reason").isNull()).select(*columns, "day").join(seen, ["day", "usage_id"], "left_anti")
             # Cluster by day so each day gets few files; AQE still splits a heavy day.
             clean.select(*columns, "day").hint("rebalance", "day").write.partitionBy("day").parquet(f"{work}/clean/batch={name}")
-            held = loaded("quarantine", held_schema).select("usage_id")
+            held = loaded_rows(spark, work, "quarantine").select("usage_id")
             bad = tagged.where(F.col("reason").isNotNull()).join(held, "usage_id", "left_anti")
             bad.select(*columns, "reason").write.parquet(f"{work}/quarantine/batch={name}")
             sinks.mark(spark, f"{work}/loaded", name)
@@ -207,4 +213,4 @@ def usage_log_incremental_load(spark: SparkSession, path: str, work: str, max_fi
 
     log = table_stream(spark, path, "social_platform_usage", max_files)
     run_available(log, f"{work}/checkpoint", handle, mode="append")
-    return loaded("clean", clean_schema).select(*columns)
+    return loaded_rows(spark, work).select(*columns)

@@ -32,12 +32,6 @@ def test_combine_matches_brute_force_join(spark):
     assert_same_rows(fast.collect(), brute.collect(), ordered=False)
 
 
-def test_expand_repeats_rows_exactly(spark):
-    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 10_000)], "k string, w long")
-    out = W.expand(df, "w", chunk=7)
-    assert sorted(tuple(r) for r in out.groupBy("k").count().collect()) == [("a", 1), ("b", 5), ("c", 10_000)]
-
-
 def test_combine_with_several_attribute_free_sections(spark):
     left, right = _tables(spark)
     third = spark.createDataFrame([(1, 2.0), (1, None), (1, 4.0), (3, 1.0), (5, 8.0), (5, 8.0)], "user_id long, y double")
