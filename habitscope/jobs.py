@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscope.plans import display, insights, operational, profiles, quality, reports, sessions, strategic, tactical, trends, usage
+from habitscope.plans import display, habits, insights, operational, profiles, quality, releases, reports, sessions, strategic, tactical, trends, usage
 from habitscope.session import work_dir
 from habitscope.sources import sinks
 from habitscope.sources.tables import Tables, load_report, load_tables
@@ -235,3 +235,37 @@ def usage_sittings(spark: SparkSession, path: str, work: str | None = None) -> D
 
 def active_respondents_daily(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     return sessions.active_respondents_daily(usage_log_incremental_load(spark, path, work), load_tables(spark, path).platforms)
+
+
+# Whole respondents: each one's latest answers side by side
+
+def _over_profile(analysis: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs an analysis over the wide profile of the tables stored at a path."""
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(profiles.respondent_wide_profile(load_tables(spark, path)))
+
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
+
+
+productivity_drivers = _over_profile(habits.productivity_drivers)
+demographic_insights = _over_profile(habits.demographic_insights)
+app_effect_matched = _over_profile(habits.app_effect_matched)
+burnout_days_estimate = _over_profile(habits.burnout_days_estimate)
+
+
+def respondent_segments(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Respondents in four groups with similar habits. The profile is written first, since it is read in
+    each round of the search for the groups."""
+    return habits.respondent_segments(respondent_wide_profile(spark, path, output))
+
+
+# Tables for others to build on
+
+def clean_survey_build(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    return releases.clean_survey_build(load_tables(spark, path), output or work_dir(spark, "clean_survey_build", path))
+
+
+def anonymous_survey_release(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    profile = profiles.respondent_wide_profile(load_tables(spark, path))
+    return releases.anonymous_survey_release(profile, output or work_dir(spark, "anonymous_survey_release", path))
