@@ -6,8 +6,10 @@ similarity, and bounds that follow from the sizes of the sets find that part:
 
 1. A document can miss only a known share of its partner's n-grams. So of a sample of columns, chosen by
    hash and the same for all, the two share one even among the few rarest of each document.
-2. Documents that share such a column form blocks. The product is computed block by block over all
-   columns, and overlaps below the bound of the two sizes are discarded.
+2. Documents that share such a column are multiplied over the sample. It also has a least overlap that
+   both need, so those that have only a few n-grams in common part here.
+3. The documents that remain linked form blocks. The product is computed block by block over all columns,
+   and overlaps below the bound of the two sizes are discarded.
 
 Equal sets are collapsed before, and each part of a block emits one label per document, so no list of
 pairs arises.
@@ -15,7 +17,7 @@ pairs arises.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,9 @@ from habitscope.llm.store import map_batches, slices, stored
 #: ones, and how many rows have the column.
 CELL = np.dtype([("column", "<u8"), ("row", "<u8"), ("spare", "<i4"), ("count", "<u4")])
 PACKED = "bucket int, cells binary"
-#: A block of more rows is computed in tiles: every two parts of about this many rows meet in one task.
+#: A column or block of more rows is computed in tiles: every two parts of about this many rows meet in one task.
 TILE_ROWS = 1024
+SHARED = "tile long, name long, need int, hashes binary"
 
 
 def sets_of(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,24 +132,67 @@ def linked_blocks(docs: DataFrame, size: int, percent: int, text_column: str) ->
         _, first, counts = np.unique(cells["row"], return_index=True, return_counts=True)
         rank = np.arange(len(cells)) - np.repeat(first, counts)
         # Cells that no other row has come first and are gone already.
-        cells = cells[rank < np.repeat(counts, counts) - cells["spare"]]
-        yield pa.RecordBatch.from_arrays([pa.array(cells["column"].view(np.int64)), pa.array((cells["row"] & ~np.uint64(1)).view(np.int64))], ["column", "name"])
+        kept = np.flatnonzero(rank < np.repeat(counts, counts) - cells["spare"])
+        row = np.repeat(np.arange(len(first)), counts)[kept]
+        # Half of a hash will do: at worst, two rows seem to share more than they do.
+        half = cells["column"].astype("<u4")
+        for lo in range(0, len(kept), 50_000):
+            own, at = cells[kept[lo:lo + 50_000]], row[lo:lo + 50_000]
+            part, tile = tiles_of(own["column"], own["row"], own["count"])
+            sets = [half[a:a + n].tobytes() for a, n in zip(first[at].tolist(), counts[at].tolist(), strict=True)]
+            columns = [pa.array(tile.view(np.int64)), pa.array((own["row"] & ~np.uint64(1)).view(np.int64)[part]), pa.array((own["spare"] + 1)[part]), pa.array(sets, pa.binary()).take(pa.array(part))]
+            yield pa.RecordBatch.from_arrays(columns, ["tile", "name", "need", "hashes"])
 
     cells = map_batches(docs.select(text_column), sample, PACKED).repartition("bucket")
-    cells = map_batches(map_batches(cells, count, PACKED).repartition("bucket"), rarest, "column long, name long")
-    first = cells.groupBy("column").agg(F.min("name").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return cells.join(first, "column").select("name", "first").distinct()
+    cells = map_batches(map_batches(cells, count, PACKED).repartition("bucket"), rarest, SHARED)
+    return linked(cells, "<u4", lambda sets, need: follow(sets, lambda overlap, at: overlap >= np.maximum(need, need[at])))
+
+
+def tiles_of(column: np.ndarray, row: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles that cells take part in, and the index of each one's cell. A column that few rows have is one
+    tile; else every two parts of its rows are."""
+    parts = -(-count.astype(np.int64) // TILE_ROWS)
+    copies = np.maximum(parts - 1, 1)
+    cell = np.repeat(np.arange(len(column)), copies)
+    other = np.arange(len(cell)) - np.repeat(np.cumsum(copies) - copies, copies)
+    own = (W.mix(row) % parts.astype(np.uint64)).astype(np.int64)[cell]
+    other += (other >= own) & (parts[cell] > 1)
+    pair = (np.minimum(own, other) << 32) + np.maximum(own, other)
+    return cell, W.mix(column[cell] + W.mix(pair.astype(np.uint64)))
+
+
+def linked(sets: DataFrame, kind: str, label: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """Links between the rows of each tile: the name of each row and of the one that ``label`` puts it to.
+    ``hashes`` holds a row's set as numbers of the type ``kind``."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close() -> pa.RecordBatch:
+            own = label([np.frombuffer(hashes, kind) for _, hashes in rows.values()], np.array([need for need, _ in rows.values()]))
+            name, moved = np.array(list(rows), np.int64), np.flatnonzero(own != np.arange(len(own)))
+            return pa.RecordBatch.from_arrays([pa.array(name[moved]), pa.array(name[own[moved]])], ["name", "group"])
 
+        tile, rows = None, {}
+        for batch in slices(batches, 500):
+            for number, name, need, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if number != tile:
+                    if len(rows) > 1:
+                        yield close()
+                    tile, rows = number, {}
+                rows[name] = need, hashes
+        if len(rows) > 1:
+            yield close()
 
-def labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The component of each set of a block: the overlaps of one row of the product at a time, following
-    links to rows not yet reached."""
-    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    return map_batches(sets.repartition("tile").sortWithinPartitions("tile"), multiply, "name long, group long")
+
+
+def follow(sets: list[np.ndarray], similar: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """For each set the first one that links lead to. The overlaps of one row of the product are computed at a
+    time, following links to rows not yet reached; ``similar`` tells from a row's overlaps which count."""
     columns, cell = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), size)
+    bounds = np.append(0, np.cumsum(np.fromiter(map(len, sets), np.int64, len(sets))))
+    row = np.repeat(np.arange(len(sets)), np.diff(bounds))
     order = np.argsort(cell, kind="stable")
     rows, start = row[order], np.searchsorted(cell[order], np.arange(len(columns) + 1))
-    count, bounds = np.diff(start), np.append(0, np.cumsum(size))
+    count = np.diff(start)
     label = np.full(len(sets), -1)
     for first in range(len(sets)):
         waiting = [first] if label[first] < 0 else []
@@ -158,12 +204,18 @@ def labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
             n = count[own]
             places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[own], n)
             overlap = np.bincount(rows[places], minlength=len(sets))
-            near = np.flatnonzero((100 * overlap >= percent * (size + size[at] - overlap)) & (label < 0))
+            near = np.flatnonzero(similar(overlap, at) & (label < 0))
             label[near] = first
             waiting += near.tolist()
     return label
 
 
+def labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The component of each set of a block, by the overlaps of the whole sets."""
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    return follow(sets, lambda overlap, at: 100 * overlap >= percent * (size + size[at] - overlap))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -184,23 +236,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
             found = [(signatures(h, b), [h[x:y].tobytes() for x, y in zip(b[:-1], b[1:], strict=True)]) for h, b in sets_of(part.column(1), size)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate([n for n, _ in found]).view(np.int64)), pa.array([s for _, own in found for s in own], pa.binary())], ["tiles", "name", "hashes"])
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close() -> pa.RecordBatch:
-            label = labels([np.frombuffer(x, np.uint64) for x in own.values()], percent)
-            name = np.array(list(own), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(name), pa.array(name[label])], ["name", "group"])
-
-        tile, own = None, {}
-        for batch in slices(batches, 500):
-            for number, name, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if number != tile and own:
-                    yield close()
-                    own = {}
-                tile = number
-                own[name] = hashes
-        if own:
-            yield close()
-
     rows = docs.select(id_column, text_column)
     kind = rows.schema[0].dataType.simpleString()
     named = stored(map_batches(rows, names, f"doc {kind}, name long, n_shingles long"), "names")
@@ -213,14 +248,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     blocks = blocks.join(parts, "component").select("node", tiles.alias("tiles"))
     members = one.join(blocks, one["name"] == blocks["node"]).select("doc", "tiles")
     texts = rows.withColumnsRenamed({id_column: "doc", text_column: "text"}).join(members, "doc").select("tiles", "text")
-    sets = map_batches(texts, full, "tiles array<long>, name long, hashes binary").select(F.explode("tiles").alias("tile"), "name", "hashes")
-    sets = sets.repartition("tile").sortWithinPartitions("tile")
-    links = components(map_batches(sets, multiply, "name long, group long"))
+    sets = map_batches(texts, full, "tiles array<long>, name long, hashes binary").select(F.explode("tiles").alias("tile"), "name", F.lit(0).alias("need"), "hashes")
+    links = components(linked(sets, "<u8", lambda own, _: labels(own, percent)))
     grouped = links.select(F.col("node").alias("name"), F.col("component").alias("group"))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("group", "name"))
     found = named.join(grouped, "name", "left").select("doc", "n_shingles", group.alias("group"))
-    least = found.where("group is not null").groupBy("group").agg(F.min("doc").alias("least"))
+    # Written first, so that the join below is free to divide the rows of one very large group.
+    least = stored(found.where("group is not null").groupBy("group").agg(F.min("doc").alias("least")), "least")
     return found.join(least, "group", "left").select(F.col("doc").alias(id_column), "n_shingles", F.coalesce("least", "doc").alias("component_id"))
 
 

@@ -92,3 +92,21 @@ def test_one_document_of_each_group_stays(spark):
     docs = corpus(spark, [None, "same words here again", "Same words here again", "other text", None])
     kept = jaccard.keep_first(docs, 3, 90)
     assert kept.schema == docs.schema and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_unlike_texts_of_few_words_form_no_blocks(spark):
+    """Made-up texts of 80 words share many n-grams by chance, and never enough of them."""
+    def sent(n: int) -> tuple[int, int]:
+        pick = random.Random(n)
+        docs = corpus(spark, [" ".join(f"w{pick.randrange(80)}" for _ in range(100)) for _ in range(n)]).cache()
+        return jaccard.linked_blocks(docs, 3, 90, "text").count(), {r["component_id"] for r in jaccard.near_duplicates(docs, 3, 90).collect()} == set(range(n))
+
+    assert sent(2000) == sent(6000) == (0, True)
+
+
+@pytest.mark.parametrize("count", [1, 5, 6, 23])
+def test_every_two_rows_of_a_column_share_a_tile(count):
+    rows = np.arange(count, dtype=np.uint64) * np.uint64(7919)
+    cell, tile = jaccard.tiles_of(np.full(count, 3, np.uint64), rows, np.full(count, 3 * 1024 if count > 5 else 10))
+    sharing = {(a, b) for t in set(tile.tolist()) for a in cell[tile == t].tolist() for b in cell[tile == t].tolist()}
+    assert sharing == {(a, b) for a in range(count) for b in range(count)}
