@@ -17,35 +17,42 @@ from pyspark.sql import DataFrame
 from habitscope.llm import words as W
 from habitscope.llm.store import map_batches
 
-#: (length in bytes, lowest ratio, highest ratio) of compressed to plain size; between two lengths the
-#: limits run straight over the logarithm of the length. Shorter texts are not judged. The lowest ratios
-#: lie just under those of good prose in English, German, French and Spanish: text made of few distinct
-#: pieces and filler symbols falls below them. The highest only stop random characters, since natural
-#: prose varies far more upwards, by language and subject.
+#: (length in bytes, lowest ratio, lowest ratio with many symbols, highest ratio) of compressed to plain size;
+#: between two lengths the limits run straight over the logarithm of the length. Shorter texts are not judged.
+#: The lowest ratios lie under those of real prose, technical manuals included, which repeat their terms. Where
+#: many symbols stand among the words, as filler does, a text has to be as varied as plain prose. The highest
+#: only stop random characters, since prose varies far more upwards, by language and subject.
 BANDS = (
-    (200, 0.507, 0.98), (300, 0.562, 0.93), (500, 0.510, 0.86), (700, 0.515, 0.80), (1000, 0.489, 0.74), (1500, 0.472, 0.74), (2000, 0.457, 0.73),
-    (3000, 0.453, 0.73), (5000, 0.434, 0.72), (8000, 0.422, 0.72), (12_000, 0.412, 0.71), (20_000, 0.405, 0.71), (50_000, 0.387, 0.70),
+    (200, 0.45, 0.507, 0.98), (300, 0.44, 0.562, 0.93), (500, 0.42, 0.510, 0.86), (700, 0.39, 0.515, 0.80), (1000, 0.34, 0.489, 0.74), (1500, 0.31, 0.472, 0.74),
+    (2000, 0.29, 0.457, 0.73), (3000, 0.26, 0.453, 0.73), (5000, 0.23, 0.434, 0.72), (8000, 0.22, 0.422, 0.72), (12_000, 0.21, 0.412, 0.71), (20_000, 0.20, 0.405, 0.71),
+    (50_000, 0.17, 0.387, 0.70),
 )
+#: Symbols are many when there are more than this many to a character in words.
+MANY_SYMBOLS = 0.09
 #: Texts longer than this many bytes are also judged chunk by chunk.
 CHUNK_BYTES = 4096
 #: A long text fails when more than this share of its chunks lies outside the band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 
-_LENGTHS, _LOWEST, _HIGHEST = np.log([size for size, *_ in BANDS]), [low for _, low, _ in BANDS], [high for *_, high in BANDS]
+_LENGTHS = np.log([size for size, *_ in BANDS])
+_LOWEST, _LOWEST_WITH_SYMBOLS, _HIGHEST = ([band[k] for band in BANDS] for k in (1, 2, 3))
 SYMBOLS = W.byte_class(b"#*$%&|<>")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, bad_chunks double, base_failed boolean, kept boolean"
 
 
-def in_band(size: int, ratio: float) -> bool:
+def in_band(text: memoryview, ratio: float, symbols: bool) -> bool:
+    """Whether a text's ratio fits its length. Characters of several bytes compress better without being
+    repetitive, so the lower limit is one for characters, not bytes."""
+    size = len(text)
     if size < BANDS[0][0]:
         return True
-    at = np.log(size)
-    return bool(np.interp(at, _LENGTHS, _LOWEST) <= ratio <= np.interp(at, _LENGTHS, _HIGHEST))
+    at, characters = np.log(size), np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return bool(np.interp(at, _LENGTHS, _LOWEST_WITH_SYMBOLS if symbols else _LOWEST) * characters / size <= ratio <= np.interp(at, _LENGTHS, _HIGHEST))
 
 
-def compression(text: memoryview, codec: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
+def compression(text: memoryview, codec: zstandard.ZstdCompressor, symbols: bool = False) -> tuple[float, float, bool]:
     """The ratio of the whole text, the share of its chunks outside their band, and the verdict."""
     size = len(text)
     if not size:
@@ -54,8 +61,8 @@ def compression(text: memoryview, codec: zstandard.ZstdCompressor) -> tuple[floa
     bad = 0.0
     if size > CHUNK_BYTES:
         chunks = [text[i:i + CHUNK_BYTES] for i in range(0, size, CHUNK_BYTES)]
-        bad = sum(not in_band(len(c), len(codec.compress(c)) / len(c)) for c in chunks) / len(chunks)
-    return ratio, bad, in_band(size, ratio) and bad <= MAX_BAD_CHUNKS
+        bad = sum(not in_band(c, len(codec.compress(c)) / len(c), symbols) for c in chunks) / len(chunks)
+    return ratio, bad, in_band(text, ratio, symbols) and bad <= MAX_BAD_CHUNKS
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -94,7 +101,9 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     for _, _, data, offsets in W.text_groups(column):
         counts.append(_counts(data, offsets))
         view = memoryview(data)
-        ratios += [compression(view[a:b], codec) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        _, characters, symbols, *_ = counts[-1]
+        many = (symbols > MANY_SYMBOLS * characters).tolist()
+        ratios += [compression(view[a:b], codec, rich) for a, b, rich in zip(offsets[:-1].tolist(), offsets[1:].tolist(), many, strict=True)]
     out = {name: np.concatenate([c[k] for c in counts]) if counts else np.zeros(0, np.int64) for k, name in enumerate(COUNTS)}
     ratio, bad, good = (np.array(x) for x in zip(*ratios, strict=True)) if ratios else (np.zeros(0), np.zeros(0), np.zeros(0, bool))
     failed = (out["n_words"] < 50) | (100 * out["n_repeat_words"] > 50 * out["n_words"])

@@ -1,3 +1,4 @@
+import pydoc_data.topics
 import random
 import re
 from collections import Counter
@@ -8,6 +9,21 @@ from habitscope.llm import jobs, quality
 from tests.llm.samples import by_id, corpus, prose, texts_of
 
 
+PARAGRAPHS = [
+    """हमारे गाँव के पास एक छोटी नदी बहती है, जिसके किनारे आम और नीम के पुराने पेड़ खड़े हैं। गर्मियों की छुट्टियों में बच्चे वहाँ सुबह से शाम तक खेलते
+रहते थे और बड़े लोग छाया में बैठकर खेती, मौसम तथा बाज़ार की बातें करते थे। बरसात आने पर पानी इतना बढ़ जाता था कि लकड़ी का पुल डूब जाता और डाकिया दो दिन तक
+चिट्ठियाँ नहीं ला पाता था। अब सरकार ने पक्की सड़क बना दी है, इसलिए स्कूल जाना आसान हो गया है, लेकिन दादी कहती हैं कि पुराने रास्ते की मिट्टी की खुशबू कहीं और नहीं मिलती।""",
+    """Весной, когда на реке трогался лёд, весь город выходил на набережную посмотреть, как тяжёлые глыбы медленно плывут к морю. Дети спорили, чья
+льдина первой дойдёт до моста, а старики вспоминали наводнение, после которого пришлось заново строить рынок и половину улиц. Мой дед работал тогда
+на почте и развозил письма на лодке; он говорил, что никогда больше не видел столько вежливых людей сразу. Теперь берег одет в камень, вода стоит
+высоко только в апреле, но привычка приходить сюда осталась у каждого, кто здесь вырос.""",
+    """Το μικρό καφενείο στην πλατεία άνοιγε πριν ακόμη ξημερώσει, γιατί οι ψαράδες ήθελαν κάτι ζεστό προτού βγουν στη θάλασσα. Ο ιδιοκτήτης γνώριζε
+όλους με το όνομά τους και θυμόταν ποιος έπινε σκέτο και ποιος με πολλή ζάχαρη. Το χειμώνα, όταν ο άνεμος κρατούσε τις βάρκες δεμένες, κάθονταν γύρω
+από τη σόμπα, διάβαζαν παλιές εφημερίδες και μάλωναν για την πολιτική. Σήμερα το μαγαζί το έχει η εγγονή του, που έβαλε βιβλία στους τοίχους, μα άφησε
+το ίδιο ξύλινο τραπέζι δίπλα στο παράθυρο.""",
+]
+
+
 def plain_counts(text: str) -> dict:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines, seen, repeats = text.split("\n"), set(), 0
@@ -50,6 +66,14 @@ def test_compression_separates_labelled_junk_from_good_texts(spark, data_dir):
     assert sum(kept[0]) < 0.4 * len(kept[0])
 
 
+def test_real_prose_is_kept(spark):
+    """Manual pages, and plain paragraphs in languages whose letters take several bytes."""
+    found = by_id(quality.score_quality(corpus(spark, list(pydoc_data.topics.topics.values()))))
+    kept = [r["kept"] for r in found.values() if not r["base_failed"]]
+    assert len(kept) > 50 and sum(kept) >= 0.95 * len(kept)
+    assert all(r["kept"] for r in by_id(quality.score_quality(corpus(spark, PARAGRAPHS))).values())
+
+
 def test_filter_keeps_all_columns_and_only_kept_rows(spark):
     docs = corpus(spark, [None, prose(1, 20), " ".join("".join(random.Random(i).choices("etaoinshr", k=6)) for i in range(300))])
     kept = quality.keep_good(docs)
