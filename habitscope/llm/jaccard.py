@@ -6,8 +6,8 @@ similarity, and bounds that follow from the sizes of the sets find that part:
 
 1. A document can miss only a known share of its partner's n-grams. So of a sample of columns, chosen by
    hash and the same for all, the two share one even among the few rarest of each document.
-2. Documents that share such a column are multiplied over the sample. It also has a least overlap that
-   both need, so those that have only a few n-grams in common part here.
+2. Documents that share such a column are compared over the whole sample, by bitmaps. Neither may miss more
+   of the other's than that share, so those that have only a few n-grams in common part here.
 3. The documents that remain linked form blocks. The product is computed block by block over all columns,
    and overlaps below the bound of the two sizes are discarded.
 
@@ -34,7 +34,10 @@ CELL = np.dtype([("column", "<u8"), ("row", "<u8"), ("spare", "<i4"), ("count",
 PACKED = "bucket int, cells binary"
 #: A column or block of more rows is computed in tiles: every two parts of about this many rows meet in one task.
 TILE_ROWS = 1024
-SHARED = "tile long, name long, need int, hashes binary"
+#: Bits that stand for a document's sampled columns. More columns than about a fifth of them fill the bitmap, and
+#: it tells less: very long documents part only in the last step.
+BITS = 1024
+SHARED = "tile long, name long, misses int, columns binary"
 
 
 def sets_of(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -134,18 +137,18 @@ def linked_blocks(docs: DataFrame, size: int, percent: int, text_column: str) ->
         # Cells that no other row has come first and are gone already.
         kept = np.flatnonzero(rank < np.repeat(counts, counts) - cells["spare"])
         row = np.repeat(np.arange(len(first)), counts)[kept]
-        # Half of a hash will do: at worst, two rows seem to share more than they do.
-        half = cells["column"].astype("<u4")
+        bits, bit = np.zeros((len(first), BITS // 64), np.uint64), (cells["column"] >> np.uint64(32)) % np.uint64(BITS)
+        np.bitwise_or.at(bits, (np.repeat(np.arange(len(first)), counts), (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << bit % np.uint64(64))
+        bitmaps, misses = pa.array([b.tobytes() for b in bits], pa.binary()), (counts - cells["spare"][first] - 1).astype(np.int32)
         for lo in range(0, len(kept), 50_000):
             own, at = cells[kept[lo:lo + 50_000]], row[lo:lo + 50_000]
             part, tile = tiles_of(own["column"], own["row"], own["count"])
-            sets = [half[a:a + n].tobytes() for a, n in zip(first[at].tolist(), counts[at].tolist(), strict=True)]
-            columns = [pa.array(tile.view(np.int64)), pa.array((own["row"] & ~np.uint64(1)).view(np.int64)[part]), pa.array((own["spare"] + 1)[part]), pa.array(sets, pa.binary()).take(pa.array(part))]
-            yield pa.RecordBatch.from_arrays(columns, ["tile", "name", "need", "hashes"])
+            columns = [pa.array(tile.view(np.int64)), pa.array((own["row"] & ~np.uint64(1)).view(np.int64)[part]), pa.array(misses[at[part]]), bitmaps.take(pa.array(at[part]))]
+            yield pa.RecordBatch.from_arrays(columns, ["tile", "name", "misses", "columns"])
 
     cells = map_batches(docs.select(text_column), sample, PACKED).repartition("bucket")
     cells = map_batches(map_batches(cells, count, PACKED).repartition("bucket"), rarest, SHARED)
-    return linked(cells, "<u4", lambda sets, need: follow(sets, lambda overlap, at: overlap >= np.maximum(need, need[at])))
+    return linked(cells, alike)
 
 
 def tiles_of(column: np.ndarray, row: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,59 +164,67 @@ def tiles_of(column: np.ndarray, row: np.ndarray, count: np.ndarray) -> tuple[np
     return cell, W.mix(column[cell] + W.mix(pair.astype(np.uint64)))
 
 
-def linked(sets: DataFrame, kind: str, label: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
-    """Links between the rows of each tile: the name of each row and of the one that ``label`` puts it to.
-    ``hashes`` holds a row's set as numbers of the type ``kind``."""
+def linked(sets: DataFrame, label: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """Links between the rows of each tile: the name of each row and of the one that ``label`` puts it to, given
+    the columns and the allowed misses of all."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
-            own = label([np.frombuffer(hashes, kind) for _, hashes in rows.values()], np.array([need for need, _ in rows.values()]))
+            own = label([np.frombuffer(columns, np.uint64) for _, columns in rows.values()], np.array([misses for misses, _ in rows.values()]))
             name, moved = np.array(list(rows), np.int64), np.flatnonzero(own != np.arange(len(own)))
             return pa.RecordBatch.from_arrays([pa.array(name[moved]), pa.array(name[own[moved]])], ["name", "group"])
 
         tile, rows = None, {}
         for batch in slices(batches, 500):
-            for number, name, need, hashes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for number, name, misses, columns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if number != tile:
                     if len(rows) > 1:
                         yield close()
                     tile, rows = number, {}
-                rows[name] = need, hashes
+                rows[name] = misses, columns
         if len(rows) > 1:
             yield close()
 
     return map_batches(sets.repartition("tile").sortWithinPartitions("tile"), multiply, "name long, group long")
 
 
-def follow(sets: list[np.ndarray], similar: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
-    """For each set the first one that links lead to. The overlaps of one row of the product are computed at a
-    time, following links to rows not yet reached; ``similar`` tells from a row's overlaps which count."""
-    columns, cell = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds = np.append(0, np.cumsum(np.fromiter(map(len, sets), np.int64, len(sets))))
-    row = np.repeat(np.arange(len(sets)), np.diff(bounds))
-    order = np.argsort(cell, kind="stable")
-    rows, start = row[order], np.searchsorted(cell[order], np.arange(len(columns) + 1))
-    count = np.diff(start)
-    label = np.full(len(sets), -1)
-    for first in range(len(sets)):
+def follow(rows: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each row the first one that links lead to; ``near`` tells which rows one is linked to."""
+    label = np.full(rows, -1)
+    for first in range(rows):
         waiting = [first] if label[first] < 0 else []
         label[waiting] = first
         while waiting:
-            at = waiting.pop()
-            own = cell[bounds[at]:bounds[at + 1]]
-            own = own[count[own] > 1]
-            n = count[own]
-            places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[own], n)
-            overlap = np.bincount(rows[places], minlength=len(sets))
-            near = np.flatnonzero(similar(overlap, at) & (label < 0))
-            label[near] = first
-            waiting += near.tolist()
+            new = np.flatnonzero(near(waiting.pop()) & (label < 0))
+            label[new] = first
+            waiting += new.tolist()
     return label
 
 
+def alike(bitmaps: list[np.ndarray], misses: np.ndarray) -> np.ndarray:
+    """Follow links between rows that may be similar: neither has more bits without the other than it may miss."""
+    bits = np.stack(bitmaps)
+    count = lambda missing: np.bitwise_count(missing).sum(axis=1)
+    return follow(len(bits), lambda at: (count(bits & ~bits[at]) <= misses) & (count(bits[at] & ~bits) <= misses[at]))
+
+
 def labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The component of each set of a block, by the overlaps of the whole sets."""
+    """Follow links between the sets of a block. The overlaps of one row of the product are computed at a time."""
     size = np.fromiter(map(len, sets), np.int64, len(sets))
-    return follow(sets, lambda overlap, at: 100 * overlap >= percent * (size + size[at] - overlap))
+    columns, cell = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(cell, kind="stable")
+    rows, start = row[order], np.searchsorted(cell[order], np.arange(len(columns) + 1))
+    count, bounds = np.diff(start), np.append(0, np.cumsum(size))
+
+    def near(at: int) -> np.ndarray:
+        own = cell[bounds[at]:bounds[at + 1]]
+        own = own[count[own] > 1]
+        n = count[own]
+        places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[own], n)
+        overlap = np.bincount(rows[places], minlength=len(sets))
+        return 100 * overlap >= percent * (size + size[at] - overlap)
+
+    return follow(len(sets), near)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -248,8 +259,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     blocks = blocks.join(parts, "component").select("node", tiles.alias("tiles"))
     members = one.join(blocks, one["name"] == blocks["node"]).select("doc", "tiles")
     texts = rows.withColumnsRenamed({id_column: "doc", text_column: "text"}).join(members, "doc").select("tiles", "text")
-    sets = map_batches(texts, full, "tiles array<long>, name long, hashes binary").select(F.explode("tiles").alias("tile"), "name", F.lit(0).alias("need"), "hashes")
-    links = components(linked(sets, "<u8", lambda own, _: labels(own, percent)))
+    sets = map_batches(texts, full, "tiles array<long>, name long, hashes binary").select(F.explode("tiles").alias("tile"), "name", F.lit(0).alias("misses"), F.col("hashes").alias("columns"))
+    links = components(linked(sets, lambda own, _: labels(own, percent)))
     grouped = links.select(F.col("node").alias("name"), F.col("component").alias("group"))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("group", "name"))
