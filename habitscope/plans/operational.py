@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from habitscope.functions import weighted as W
 from habitscope.functions.expressions import notification_band, one_row, rate, round_half_up
 from habitscope.operators.shaping import cohort_pair, score_profile
-from habitscope.operators.stats import box_outliers, box_summary
+from habitscope.operators.stats import box_fences, box_outliers, box_summary
 from habitscope.sources.tables import Tables
 
 FOCUS_FACTOR = 0.8  # weight of perceived productivity for respondents without a focus app
@@ -140,14 +140,25 @@ def notification_burnout_box_approx(t: Tables) -> DataFrame:
 
 
 def notification_burnout_box_outliers(t: Tables) -> DataFrame:
-    """The joined rows whose burnout days lie strictly outside their range's fences, with repeats."""
+    """The joined rows whose burnout days lie strictly outside their range's fences, with repeats. Only
+    burnout days outside some range's fences are joined at all."""
+    summary = notification_burnout_box_summary(t)
+    summary = t.spark.createDataFrame(summary.collect(), summary.schema)  # a row for each of the three ranges
     pairs = (t.digital_behavior.where(F.col("number_of_notifications").isNotNull())
              .select("user_id", _box_band().alias("band"), "number_of_notifications")
-             .join(t.work_routine.select("user_id", "days_feeling_burnout_per_month"), "user_id"))
-    outside = box_outliers(pairs, notification_burnout_box_summary(t), "band", "days_feeling_burnout_per_month")
+             .join(_outside_some_fence(t.work_routine, summary).select("user_id", "days_feeling_burnout_per_month"), "user_id"))
+    outside = box_outliers(pairs, summary, "band", "days_feeling_burnout_per_month")
     return outside.select("band", "number_of_notifications", "days_feeling_burnout_per_month")
 
 
+def _outside_some_fence(work: DataFrame, summary: DataFrame) -> DataFrame:
+    """The rows that are an outlier in at least one range."""
+    low, high = box_fences(F.col("q1"), F.col("q3"))
+    limits = summary.agg(F.max(low).alias("low__"), F.min(high).alias("high__"))
+    days = F.col("days_feeling_burnout_per_month")
+    return work.crossJoin(F.broadcast(limits)).where((days < F.col("low__")) | (days > F.col("high__"))).drop("low__", "high__")
+
+
 def wellbeing_score_profile(t: Tables) -> DataFrame:
     """The four wellbeing scores as ordered rows for a radar chart."""
     return score_profile(wellbeing_metrics(t), WELLBEING_CATEGORIES)

@@ -35,8 +35,8 @@ def _merged_rows(spark: SparkSession, root: str, name: str, versions: list[str])
 
 def merge_rows(incoming: DataFrame, root: str, name: str) -> None:
     """Merge rows of the table ``name`` into its current table at ``root``. Only each user's latest
-    incoming row is written, and only if it is new, so a merge costs what it brings, not a rewrite of
-    the table. Idempotent, and independent of batch order and split, because "latest" is a max."""
+    incoming row is written, and only if it is new. To tell, a merge reads the keys (not the rows) of the
+    merges before it, so run ``compact`` now and then. Idempotent, and independent of batch order and split, because "latest" is a max."""
     spark = incoming.sparkSession
     known = _merged_rows(spark, root, name, sinks.open_versions(spark, root)).select(KEY, ORDER)
     sinks.publish(latest_rows(incoming).join(known, [KEY, ORDER], "left_anti").select(*SCHEMAS[name].names), root)

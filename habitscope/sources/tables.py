@@ -10,6 +10,8 @@ checked in one pass. Rows are never filtered, deduplicated or altered.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,9 +124,33 @@ def _check_types(df: DataFrame, table: str, declared: T.StructType) -> None:
             raise SchemaError(error)
 
 
+def _check_every_file(spark: SparkSession, raw: DataFrame, name: str) -> None:
+    """Raise an error if any file of a Parquet folder lacks a required column, which would read as NULL. Only
+    the files' footers are read."""
+    files = raw.inputFiles()
+    if len(files) < 2:
+        return
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def lacking(file: str) -> list[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [c for c in required_columns(name) if not schema.containsField(c)]
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        for file, missing in zip(files, pool.map(lacking, files)):
+            if missing:
+                raise SchemaError(f"table {name} lacks required column {', '.join(missing)} in {file}")
+
+
 def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet",
-               suffix: str | None = None, **options: str) -> tuple[DataFrame, list[str]]:
-    """Read one table with its declared schema; return it and its absent optional columns."""
+               suffix: str | None = None, every_file: bool = True, **options: str) -> tuple[DataFrame, list[str]]:
+    """Read one table with its declared schema; return it and its absent optional columns. For a Parquet
+    folder of very many files that are known to be alike, ``every_file=False`` saves opening each one."""
     declared = SCHEMAS[name]
     location = table_location(path, name, format, suffix)
     if format == "csv":
@@ -138,6 +164,8 @@ def load_table(spark: SparkSession, path: str, name: str, format: str = "parquet
     missing = [c for c in required_columns(name) if c not in physical]
     if missing:
         raise SchemaError(f"table {name} lacks required column {', '.join(missing)}")
+    if format == "parquet" and every_file:
+        _check_every_file(spark, raw, name)
     absent_optional = sorted(c for c in OPTIONAL_COLUMNS.get(name, ()) if c not in physical)
 
     if format in SELF_DESCRIBING and all(physical[f.name] == f.dataType for f in declared.fields if f.name in physical):

@@ -105,6 +105,13 @@ def test_box_outliers_equal_outlier_counts(t):
     assert (low["count"], low["mean"], low["q1"], low["median"], low["q3"]) == (2, 1.5, 0.75, 1.5, 2.25)
 
 
+def test_only_possible_outliers_are_joined(t):
+    rows = [("a", 2.0, 4.0), ("b", 1.0, 5.0)]  # fences at -1 and 7, and at -5 and 11
+    summary = t.spark.createDataFrame(rows, "band string, q1 double, q3 double")
+    work = t.spark.createDataFrame([(1, -6), (2, -2), (3, -1), (4, 7), (5, 8), (6, None)], "user_id long, days_feeling_burnout_per_month int")
+    assert sorted(r["user_id"] for r in operational._outside_some_fence(work, summary).collect()) == [1, 2, 5]
+
+
 def test_platform_usage_pools_names_and_drops_unknown_ids(t):
     got = rows(tactical.platform_usage_time(t))
     assert got[0] == ("Pictora", 9999.0)

@@ -137,3 +137,12 @@ def test_values_that_would_be_lost_stop_the_load(spark, data_dir, scratch, forma
     df.write.format(format).options(**({"header": "true"} if format == "csv" else {})).save(f"{scratch}/respondents.{format}")
     with pytest.raises(SchemaError, match="respondents.*age"):
         load_table(spark, scratch, "respondents", format)
+
+
+@pytest.mark.parametrize("order", [("old", "new"), ("new", "old")])
+def test_every_file_of_a_folder_needs_the_required_columns(spark, data_dir, scratch, order):
+    rows = spark.read.parquet(str(data_dir / "sf0.001/health_habits.parquet")).coalesce(1)
+    for name in order:
+        (rows.drop("sleep_hours") if name == "old" else rows).write.mode("append").parquet(f"{scratch}/health_habits.parquet")
+    with pytest.raises(SchemaError, match="health_habits lacks required column sleep_hours"):
+        load_table(spark, scratch, "health_habits")
