@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.llm.store import map_batches
+from habitscope.llm.store import map_batches, stored
 
 #: Payloads below this many bytes are always stored: a revisit record would not be smaller.
 LEAST_BYTES = 100
@@ -97,8 +97,9 @@ def read_archives(spark, path: str) -> DataFrame:
 
 def resolve_revisits(archived: DataFrame) -> DataFrame:
     """Each record with its full payload's ``digest`` and ``bytes``, taken for revisits from the response
-    that they refer to; both are measured on the stored payload."""
+    that they refer to; both are measured on the stored payload. The archives are read once."""
     found = archived.select("record_id", "type", "uri", "refers_to", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("bytes"))
+    found = stored(found, "headers")
     responses = found.where("type = 'response'")
     originals = responses.select(F.col("record_id").alias("refers_to"), "digest", "bytes").dropDuplicates(["refers_to"])
     revisits = found.where("type = 'revisit'").drop("digest", "bytes").join(originals, "refers_to", "left")
