@@ -27,7 +27,7 @@ from habitscope.llm.store import map_batches, stored
 from habitscope.llm.tokenizer import ENTRIES, WIDTH, Encoder
 
 #: Bytes of text in a block of documents, and steps of the merge in a piece.
-BLOCK_BYTES, PIECE_STEPS = 4 << 20, 1 << 18
+BLOCK_BYTES, PIECE_STEPS = 2 << 20, 1 << 18
 #: A pair of tokens in a block: how many documents link it, and its place among the block's pairs.
 PAIR = np.dtype([("pair", "<u8"), ("docs", "<u4"), ("at", "<u4")])
 #: What the whole corpus says of a pair: its documents, and whether no pair of the same A token has more.
