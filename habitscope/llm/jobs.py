@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.llm import alignment, decontamination, jaccard, packing, pii, quality, repeats, sharding, token_counts, training_order, vector_search, warc
+from habitscope.llm.binary_files import files_in
 from habitscope.llm.store import new_folder
 from habitscope.llm.tokenizer import id_type
 
@@ -36,9 +37,11 @@ def corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, counted in flat token files written from the corpus."""
-    end = 50256
-    flat = token_counts.flat_files(table(spark, folder, "documents"), ranks_file(), end)
-    return token_counts.count_tokens(flat, end, id_type(ranks_file())).select(F.col("name").alias("doc_id"), "n_tokens", "file", "start")
+    end, path = 50256, new_folder(spark, "flat-files")
+    places = token_counts.write_flat_files(table(spark, folder, "documents"), ranks_file(), end, path)
+    found = token_counts.count_tokens(files_in(spark, path), end, id_type(ranks_file()))
+    found = found.withColumn("name", F.substring_index("path", "/", -1))
+    return places.join(found, ["name", "position"]).select("doc_id", "n_tokens", F.col("name").alias("file"), "start")
 
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +75,10 @@ def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus as token sequences in a shuffled order."""
-    return training_order.training_order(table(spark, folder, "documents"), ranks_file(), key=2024)
+    """Write the corpus as token sequences in a shuffled order, and read them back from the first on."""
+    path = new_folder(spark, "training")
+    training_order.write_shards(training_order.training_order(table(spark, folder, "documents"), ranks_file(), key=2024), path)
+    return training_order.read_from(spark, path)
 
 
 def corpus_packing(spark: SparkSession, folder: str) -> DataFrame:

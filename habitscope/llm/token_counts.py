@@ -1,79 +1,78 @@
 """Counting the tokens of documents in flat token files that have no index.
 
 A flat file is one long run of token ids in which an end-of-document id follows each document. It is
-read in blocks that start and end anywhere. Each block is searched for end ids at once; a prefix scan
-over the blocks of a file then finds where the document that runs into a block began.
+read by byte ranges that start and end anywhere, spread over all tasks. Each range is searched for end
+ids at once; a prefix scan over one small row per range then finds where the document that runs into a
+range began, and how many documents ended before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitscope.llm.store import map_batches, stored
-from habitscope.llm.tokenizer import encoder, id_type
+from habitscope.llm.binary_files import new_file, qualified, read_range
+from habitscope.llm.store import map_batches, slices, stored
+from habitscope.llm.tokenizer import encoder
 
-#: Token ids in a block.
-BLOCK = 1 << 16
+#: Token ids in a range that is searched at once, and bytes that a task reads in all.
+BLOCK, TASK_BYTES = 1 << 21, 64 << 20
 
 
-def flat_files(docs: DataFrame, ranks: str, separator: int, id_column: str = "doc_id", text_column: str = "text", block: int = BLOCK) -> DataFrame:
-    """Tokenize documents into flat files, one per partition, stored block by block: ``file``,
-    ``block``, ``ids`` and ``names``, the ids of the documents that end in the block, in order."""
+def write_flat_files(docs: DataFrame, ranks: str, separator: int, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tokenize documents into flat files in the folder ``path``, one for each task; returns which
+    document is where: ``name`` (the file's), ``position`` (from 0) and the id column.
+
+    A null or empty text has its end id alone. Repeated rows are all written."""
+    folder = qualified(docs.sparkSession, path)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, number, tokens = TaskContext.get().partitionId(), 0, encoder(ranks)
-        rest, waiting = np.zeros(0, tokens.dtype), []  # ids not yet written; (place of the end id, name)
-
-        def blocks(stop: int) -> pa.RecordBatch:
-            nonlocal rest, waiting, number
-            rows = []
-            for at in range(0, stop, block):
-                inside = sum(place < at + block for place, _ in waiting[:block])
-                rows.append((file, number, rest[at:at + block].tobytes(), [name for _, name in waiting[:inside]]))
-                waiting, number = waiting[inside:], number + 1
-            rest, waiting = rest[stop:], [(place - stop, name) for place, name in waiting]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["file", "block", "ids", "names"])
-
-        for batch in batches:
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.list_(batch.schema.field(0).type)]
-            for lo in range(0, batch.num_rows, 1000):
-                part = batch.slice(lo, 1000)
+        # A task that runs again may get its rows in another order, so each run has its own name.
+        name, position, tokens = f"{uuid.uuid4().hex}.bin", 0, encoder(ranks)
+        with new_file(f"{folder}/{name}") as out:
+            for part in slices(batches, 1000):
                 ids, bounds = tokens.encode(part.column(1))
-                waiting += zip((len(rest) + bounds[1:] + np.arange(len(bounds) - 1)).tolist(), part.column(0).to_pylist(), strict=True)
-                rest = np.concatenate([rest, np.insert(ids, bounds[1:], separator).astype(tokens.dtype)])
-                if len(rest) >= block:
-                    yield blocks(len(rest) // block * block)
-        if len(rest):
-            yield blocks(len(rest))
+                out.write(np.insert(ids, bounds[1:], separator).astype(tokens.dtype, copy=False))
+                places = pa.array(np.arange(position, position + part.num_rows))
+                yield pa.RecordBatch.from_arrays([pa.array([name]).take(pa.array(np.zeros(part.num_rows, np.int64))), places, part.column(0)], ["name", "position", "doc"])
+                position += part.num_rows
 
     rows = docs.select(id_column, text_column)
-    return stored(map_batches(rows, write, f"file int, block long, ids binary, names array<{rows.schema[0].dataType.simpleString()}>"), "flat")
+    places = map_batches(rows, write, f"name string, position long, doc {rows.schema[0].dataType.simpleString()}")
+    return stored(places, "flat").withColumnRenamed("doc", id_column)
+
 
+def count_tokens(files: DataFrame, separator: int, dtype: np.dtype, block: int = BLOCK) -> DataFrame:
+    """The documents of flat token files: ``path``, ``position`` (from 0 in the file), ``start`` (ids
+    before it there) and ``n_tokens``, without the end id.
 
-def count_tokens(blocks: DataFrame, separator: int, dtype: np.dtype) -> DataFrame:
-    """The documents of flat token files: ``file``, ``name``, ``start`` (its first id's place in the
-    file) and ``n_tokens``, without the end id.
+    ``files`` has ``path`` and ``length`` in bytes; the files hold little-endian numbers of ``dtype`` and
+    nothing else. An empty document counts 0 tokens. Ids behind a file's last end id belong to no
+    finished document and give no row, and neither does a last number that is cut off."""
+    width = dtype.itemsize
 
-    ``blocks`` has ``file``, ``block`` (numbered from 0 in each file), ``ids`` (little-endian numbers of
-    ``dtype``; null: none) and ``names``. An empty document counts 0 tokens. Ids behind a file's last end
-    id belong to no finished document and give no row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x.as_py() or b"", dtype) for x in batch.column(2)]
-            ends = [np.flatnonzero(x == separator) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(map(len, ids), pa.int64()), pa.array(ends, pa.list_(pa.int64())), batch.column(3)], ["file", "block", "size", "ends", "names"])
-
-    names = blocks.schema["names"].dataType.simpleString()
-    found = map_batches(blocks.select("file", "block", "ids", "names"), scan, f"file int, block long, size long, ends array<long>, names {names}")
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    placed = found.withColumn("begin", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    stitched = placed.withColumn("open", F.coalesce(F.max(F.col("begin") + F.try_element_at("ends", F.lit(-1)) + 1).over(before), F.lit(0)))
-    starts = F.concat(F.array("open"), F.transform("ends", lambda e: e + F.col("begin") + 1))
-    each = stitched.withColumn("starts", starts).select("file", "begin", "names", "ends", "starts", F.posexplode("ends").alias("k", "end"))
-    start = F.get("starts", F.col("k"))
-    return each.select("file", F.get("names", F.col("k")).alias("name"), start.alias("start"), (F.col("begin") + F.col("end") - start).alias("n_tokens"))
+        for row in slices(batches, 1):
+            path, begin, size = (column[0].as_py() for column in row.columns)
+            ends = np.flatnonzero(np.frombuffer(read_range(path, begin * width, size * width), dtype) == separator) + begin
+            yield pa.RecordBatch.from_arrays([row.column(0), row.column(1), pa.array([ends], pa.list_(pa.int64()))], ["path", "begin", "ends"])
+
+    total = files.agg(F.sum("length")).first()[0] or 0
+    size = F.floor(F.col("length") / width)
+    ranges = files.where(size > 0).select("path", size.alias("size"), F.explode(F.sequence(F.lit(0).cast("long"), size - 1, F.lit(block).cast("long"))).alias("begin"))
+    ranges = ranges.select("path", "begin", F.least(F.lit(block), F.col("size") - F.col("begin")).alias("size"))
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
+    found = stored(map_batches(ranges.repartition(tasks), scan, "path string, begin long, ends array<long>").where(F.size("ends") > 0), "ends")
+
+    before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    sums = found.select("path", "begin", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    sums = sums.select("path", "begin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ended"), F.coalesce(F.max("last").over(before) + 1, F.lit(0)).alias("open"))
+    starts = F.concat(F.array("open"), F.transform(F.slice("ends", F.lit(1), F.size("ends") - 1), lambda end: end + 1))
+    spans = F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))
+    each = found.join(sums, ["path", "begin"]).select("path", "ended", F.posexplode(spans).alias("k", "span"))
+    return each.select("path", (F.col("ended") + F.col("k")).alias("position"), F.col("span.start").alias("start"), (F.col("span.end") - F.col("span.start")).alias("n_tokens"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from habitscope.llm import jobs, packing, token_counts, tokenizer, training_order
+from habitscope.llm.binary_files import files_in
 from tests.llm.samples import corpus, texts_of
 
 RANKS = jobs.ranks_file()
@@ -80,20 +81,29 @@ def test_piece_checksums(spark, data_dir):
 
 
 @pytest.mark.parametrize("source", ["odd", "table"])
-def test_counts_from_flat_files(spark, data_dir, reference, source):
+def test_counts_from_flat_files(spark, data_dir, reference, tmp_path, source):
     docs = documents(spark, data_dir, source)
-    flat = token_counts.flat_files(docs, RANKS, 50256, block=100)  # most documents run over several blocks
-    assert flat.where(F.octet_length("ids") > 200).count() == 0
-    found = token_counts.count_tokens(flat, 50256, tokenizer.id_type(RANKS)).collect()
-    assert {r["name"]: r["n_tokens"] for r in found} == {i: len(reference(t)) for i, t in texts_of(docs).items()}
-    assert len(found) == docs.count()
-
-
-def test_counts_with_unfinished_end_and_null_block(spark):
-    ids = lambda *x: bytearray(np.array(x, "<u2").tobytes())
-    blocks = spark.createDataFrame([(0, 0, ids(5, 9, 9), ["a", "b"]), (0, 1, None, None), (0, 2, ids(1, 2), []), (0, 3, ids(3, 9, 4), ["c"]), (1, 0, ids(7), [])], "file int, block long, ids binary, names array<string>")
-    found = token_counts.count_tokens(blocks, 9, np.dtype("<u2")).orderBy("start").collect()
-    assert [(r["name"], r["start"], r["n_tokens"]) for r in found] == [("a", 0, 1), ("b", 2, 0), ("c", 3, 3)]
+    places = token_counts.write_flat_files(docs, RANKS, 50256, str(tmp_path / "flat"))
+    files = files_in(spark, str(tmp_path / "flat"))
+    counted = token_counts.count_tokens(files, 50256, tokenizer.id_type(RANKS), block=100)  # most documents run over several blocks
+    found = places.join(counted.withColumn("name", F.substring_index("path", "/", -1)), ["name", "position"]).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in found} == {i: len(reference(t)) for i, t in texts_of(docs).items()}
+    assert len(found) == docs.count() == counted.count()
+
+
+@pytest.mark.parametrize("kind", ["<u2", "<u4"])
+@pytest.mark.parametrize("block", [1, 2, 3, 7, 1000])
+def test_counts_in_plain_files_from_elsewhere(spark, tmp_path, kind, block):
+    """Files without an index: an unfinished end, no end id at all, only end ids, a number cut off, nothing."""
+    files = {"a b%20.bin": [5, 9, 9, 1, 2, 3, 9, 4], "b.bin": [7, 7, 7, 7], "c.bin": [9, 9, 9], "d.bin": [1] * 20 + [9], "e.bin": []}
+    for name, ids in files.items():
+        (tmp_path / name).write_bytes(np.array(ids, kind).tobytes() + b"\t" * (name == "d.bin"))
+    wanted = []
+    for name, ids in files.items():
+        ends = [k for k, i in enumerate(ids) if i == 9]
+        wanted += [(name, k, start, end - start) for k, (start, end) in enumerate(zip([0, *(e + 1 for e in ends)], ends, strict=False))]
+    found = token_counts.count_tokens(files_in(spark, str(tmp_path)), 9, np.dtype(kind), block).collect()
+    assert sorted((os.path.basename(r["path"]), r["position"], r["start"], r["n_tokens"]) for r in found) == wanted
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 5, 64, 1000])
@@ -103,22 +113,39 @@ def test_order_is_a_permutation_that_depends_on_the_key(size):
     assert size < 64 or (orders[0] != orders[1]).any() and (np.diff(orders[0]) != 1).mean() > 0.9
 
 
-def test_training_order_holds_every_token_and_resumes(spark, reference, tmp_path):
-    docs = corpus(spark)
-    ordered = training_order.training_order(docs, RANKS, key=3, length=32, shard_sequences=50)
-    training_order.write_shards(ordered, str(tmp_path / "shards"))
-    rows = training_order.read_from(spark, str(tmp_path / "shards"), 0, 50).collect()
-    assert [r["slot"] for r in rows] == list(range(len(rows))) and all(r["shard"] == r["slot"] // 50 and len(r["ids"]) == 64 for r in rows)
-    resumed = training_order.read_from(spark, str(tmp_path / "shards"), 77, 50).collect()
-    assert [(r["slot"], r["ids"]) for r in resumed] == [(r["slot"], r["ids"]) for r in rows[77:]]
-    count = lambda ids: np.bincount(ids, minlength=50257)
-    stored = sum(count(np.frombuffer(r["ids"], "<u2")) for r in rows)
-    wanted = sum(count(reference(t)) for t in texts_of(docs).values())
-    assert (stored[:50256] == wanted[:50256]).all() and stored[50256] >= docs.count()
-    assert {i for r in rows for i in r["doc_ids"]} == set(texts_of(docs))
-
-
-def test_empty_table(spark):
+def test_training_order_equals_a_plain_permutation_and_resumes(spark, reference, tmp_path):
+    docs, path, width = corpus(spark).repartition(1).sortWithinPartitions("doc_id"), tmp_path / "shards", 32
+    stream, owners = [], []
+    for row in docs.collect():
+        ids = [*reference(row["text"] or ""), 50256]
+        stream += ids
+        owners += [row["doc_id"]] * len(ids)
+    missing = -len(stream) % width
+    stream, owners = stream + [50256] * missing, owners + owners[-1:] * missing
+    size = len(stream) // width
+    wanted = [None] * size
+    for number, slot in enumerate(training_order.permuted(np.arange(size), size, 3).tolist()):
+        own = slice(number * width, (number + 1) * width)
+        wanted[slot] = (stream[own], list(dict.fromkeys(owners[own])))
+
+    training_order.write_shards(training_order.training_order(docs, RANKS, key=3, length=width, shard_sequences=50), str(path))
+    rows = training_order.read_from(spark, str(path)).collect()
+    assert [(r["slot"], r["shard"]) for r in rows] == [(k, k // 50) for k in range(size)]
+    assert [(np.frombuffer(r["ids"], "<u2").tolist(), r["doc_ids"]) for r in rows] == wanted
+    for slot in (49, 77, size - 1, size):
+        assert training_order.read_from(spark, str(path), slot).collect() == rows[slot:]
+    for slot in (0, 77, size - 1):  # what a reader without Spark does
+        with open(path / f"shard-{slot // 50:08d}.bin", "rb") as shard:
+            shard.seek(slot % 50 * width * 2)
+            assert np.frombuffer(shard.read(width * 2), "<u2").tolist() == wanted[slot][0]
+
+
+def test_empty_table(spark, tmp_path):
     docs = corpus(spark).limit(0)
-    assert packing.pack(docs, RANKS).count() == 0 == training_order.training_order(docs, RANKS, 1).count()
-    assert token_counts.count_tokens(token_counts.flat_files(docs, RANKS, 50256), 50256, np.dtype("<u2")).count() == 0
+    ordered = training_order.training_order(docs, RANKS, 1)
+    assert packing.pack(docs, RANKS).count() == 0 == ordered.count()
+    training_order.write_shards(ordered, str(tmp_path / "shards"))
+    assert training_order.read_from(spark, str(tmp_path / "shards")).count() == 0
+    (tmp_path / "flat").mkdir()
+    assert token_counts.write_flat_files(docs, RANKS, 50256, str(tmp_path / "flat")).count() == 0
+    assert token_counts.count_tokens(files_in(spark, str(tmp_path / "flat")), 50256, np.dtype("<u2")).count() == 0
