@@ -1,8 +1,8 @@
 """Writing web pages as WARC archives in which repeated payloads are stored once.
 
 Only headers move to find repeats: page ids are brought together by payload digest, and the smallest
-id of each digest keeps the payload. The other pages become revisit records that refer to it. The
-archives are written by Spark's text writer, so they can lie in any store that Spark reaches.
+id of each digest keeps the payload. The other pages become revisit records that refer to it. Each
+record is a gzip member of its own, as readers of web archives expect, and an index tells where it lies.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ import gzip
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from habitscope.llm.binary_files import new_file, qualified
 from habitscope.llm.store import map_batches, stored
 
 #: Payloads below this many bytes are always stored: a revisit record would not be smaller.
@@ -33,7 +36,9 @@ def record_id(page: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", records_per_file: int = 1000) -> None:
-    """Write one record per page to gzipped archives under ``path``, a new folder.
+    """Write one record per page to archives ``pages-<task>-<number>.warc.gz`` in ``path``, a new folder,
+    and the table ``index`` there: ``record_id``, ``file``, and ``offset`` and ``length`` of the record's
+    gzip member, so that a single record can be read alone.
 
     Of the pages with the same payload of at least 100 bytes, the one with the smallest id is written
     as a response and the others as revisits of it. A null payload is empty. Pages that repeat both id and
@@ -56,9 +61,25 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         ("Content-Type", F.lit("application/http; msgtype=response")), ("Content-Length", F.octet_length(body).cast("string")),
     ]
     lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(END)), F.lit("")) for name, value in fields]
-    # The writer adds the last line feed of each record.
-    record = F.concat(F.lit(f"WARC/1.1{END}"), *lines, F.lit(END), body, F.lit(f"{END}\r"))
-    rows.select(record.alias("value")).write.option("maxRecordsPerFile", records_per_file).text(path, compression="gzip", lineSep="\n")
+    record = F.concat(F.lit(f"WARC/1.1{END}"), *lines, F.lit(END), body, F.lit(END + END))
+    folder = qualified(pages.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        found = enumerate(chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches))
+        for number, own in groupby(found, lambda row: row[0] // records_per_file):
+            name, index, offset = f"pages-{task:06d}-{number:06d}.warc.gz", [], 0
+            with new_file(f"{folder}/{name}") as out:
+                for _, (page, text) in own:
+                    member = gzip.compress(text.as_buffer(), 6, mtime=0)
+                    out.write(member)
+                    index.append((page.as_py(), name, offset, len(member)))
+                    offset += len(member)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*index, strict=True)], ["record_id", "file", "offset", "length"])
+
+    # In a fixed order, a task that runs again writes the same archives.
+    ordered = rows.sortWithinPartitions("digest", "page", "url").select(record_id(F.col("page")).alias("record_id"), record.alias("record"))
+    map_batches(ordered, write, "record_id string, file string, offset long, length long").write.parquet(f"{path}/index")
 
 
 def records(archive: BinaryIO) -> Iterator[tuple]:
@@ -92,7 +113,7 @@ def read_archives(spark, path: str) -> DataFrame:
                 if rows:
                     yield table(rows)
 
-    return map_batches(spark.read.format("binaryFile").load(path).select("content"), read, RECORD)
+    return map_batches(spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content"), read, RECORD)
 
 
 def resolve_revisits(archived: DataFrame) -> DataFrame:

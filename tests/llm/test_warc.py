@@ -1,5 +1,6 @@
-import gzip
 import hashlib
+import io
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,8 +42,25 @@ def test_odd_payloads_round_trip(spark, tmp_path):
     found = {r["record_id"]: (r["bytes"], r["digest"], r["type"], r["refers_to"]) for r in warc.resolve_revisits(archived).collect()}
     want = plain([(i, html) for i, _, html in pages])
     assert found == {f"<urn:page:{i}>": (*w[:3], w[3] and f"<urn:page:{w[3]}>") for i, w in want.items()}
-    first = next((tmp_path / "a").glob("*.gz"))
-    assert gzip.open(first).read().startswith(b"WARC/1.1\r\nWARC-Type: ")
+
+
+def test_each_record_is_one_gzip_member(spark, data_dir, tmp_path):
+    pages = jobs.table(spark, str(data_dir / "sf0.001"), "pages")
+    warc.write_archives(pages, str(tmp_path / "a"), records_per_file=7)
+    index = spark.read.parquet(str(tmp_path / "a" / "index")).orderBy("file", "offset").collect()
+    assert len(index) == pages.count()
+    sizes = {}
+    for row in index:
+        assert row["offset"] == sizes.get(row["file"], 0)
+        sizes[row["file"]] = row["offset"] + row["length"]
+        with open(tmp_path / "a" / row["file"], "rb") as archive:
+            archive.seek(row["offset"])
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(archive.read(row["length"]))
+        assert member.eof and not member.unused_data
+        assert record.startswith(b"WARC/1.1\r\nWARC-Type: ") and record.endswith(b"\r\n\r\n")
+        assert [r[0] for r in warc.records(io.BytesIO(record))] == [row["record_id"]]
+    assert sizes == {f.name: f.stat().st_size for f in (tmp_path / "a").glob("*.gz")}
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None), (None, "u", "y" * 100), (None, "u", "y" * 100)], [(1, "u", "y" * 100), (1, "u", "y" * 100), (None, "u", "y" * 100), (2, "u", "y" * 100)]])
