@@ -8,6 +8,7 @@ size, which is looked up for all pieces of many documents at once.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -39,6 +40,22 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def parts(data: np.ndarray, size: int = W.GROUP_BYTES, window: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Bounds of parts of a long text, each of ``size`` bytes and on to where the next piece starts."""
+    at, look = 0, size
+    while look < len(data):
+        # The two bytes before the window tell whether a piece starts right there.
+        starts = piece_starts(data[look - 2:look + window], np.zeros(1, np.int64))
+        starts = starts[starts >= 2]
+        if len(starts):
+            cut = look - 2 + int(starts[0])
+            yield at, cut
+            at, look = cut, cut + size
+        else:
+            look += window
+    yield at, len(data)
+
+
 def id_type(path: str) -> np.dtype:
     """Unsigned little-endian numbers: of two bytes where the file's ids (and one more) fit them."""
     with open(path, "rb") as lines:
@@ -97,7 +114,13 @@ class Encoder:
         (with the end of the last). A null or empty text has none."""
         ids, bounds, total = [np.zeros(0, self.dtype)], [np.zeros(1, np.int64)], 0
         for _, _, data, offsets in W.text_groups(column):
-            got, at = self._group(data, offsets) if len(data) else (ids[0], np.zeros(len(offsets), np.int64))
+            if not len(data):
+                got, at = ids[0], np.zeros(len(offsets), np.int64)
+            elif len(offsets) > 2:
+                got, at = self._group(data, offsets)
+            else:  # one text, of any length
+                got = np.concatenate([self._group(data[a:b], np.array([0, b - a]))[0] for a, b in parts(data)])
+                at = np.array([0, len(got)])
             ids.append(got)
             bounds.append(at[1:] + total)
             total += len(got)

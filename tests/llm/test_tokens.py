@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from habitscope.llm import jobs, packing, token_counts, tokenizer, training_order
+from habitscope.llm import jobs, packing, token_counts, tokenizer, training_order, words
 from habitscope.llm.binary_files import files_in
 from tests.llm.samples import corpus, texts_of
 
@@ -46,6 +46,23 @@ def test_piecewise_ids_equal_whole_text_ids(reference):
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [*map(reference, texts), []]
 
 
+@pytest.mark.parametrize("text", ["it's  a b\n\nc\xa0 d é  水 x" * 40, "z" * 300, " " * 300, "ab " + "z" * 100 + " c", "\xa0 " * 50])
+@pytest.mark.parametrize("size", [2, 3, 10, 64])
+def test_long_texts_are_cut_where_pieces_start(text, size):
+    data = np.frombuffer(text.encode(), np.uint8)
+    whole = tokenizer.piece_starts(data, np.zeros(1, np.int64)).tolist()
+    bounds = list(tokenizer.parts(data, size, window=5))
+    assert [a for a, _ in bounds] == [0, *(b for _, b in bounds[:-1])] and bounds[-1][1] == len(data)
+    assert [a + k for a, b in bounds for k in tokenizer.piece_starts(data[a:b], np.zeros(1, np.int64)).tolist()] == whole
+
+
+def test_a_text_of_several_parts(reference):
+    text = "".join(f"word{i % 977} it's,  " for i in range(400_000))
+    assert len(text) > 2 * words.GROUP_BYTES
+    ids, at = tokenizer.Encoder(RANKS).encode(pa.array(["a b", text, None]))
+    assert ids[at[1]:at[2]].tolist() == reference(text) and at[2] == at[3]
+
+
 def test_written_out_end_of_text_is_one_id_with_control(reference, default_reference):
     end = "<|endoftext|>"
     texts = [end, f"a {end} b", f"a  {end}  b\n{end}\n", f"x{end}{end}y", f"<{end}>", end[:-1], f"é{end}'s"]
