@@ -42,10 +42,10 @@ def new_folder(spark, name: str) -> str:
     return f"{checkpoint_root(spark)}/habitscope-llm/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, level: int = 3) -> DataFrame:
     """Compute ``df`` once and write it where a lost executor does not take it along; returns the
-    written table."""
+    written table. A higher ``level`` of compression takes more time and less disk."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -14,6 +14,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def sequences(docs: DataFrame, ranks: str, length: int, separator: int, id_colum
             yield take(1)
 
     rows = docs.select(id_column, text_column)
-    return stored(map_batches(rows, cut, f"part int, number long, ids binary, doc_ids array<{rows.schema[0].dataType.simpleString()}>"), "sequences")
+    return stored(map_batches(rows, cut, f"part int, number long, ids binary, doc_ids array<{rows.schema[0].dataType.simpleString()}>"), "sequences", level=9)
 
 
 def by_shard(rows: DataFrame, shards: int) -> DataFrame:
@@ -100,13 +101,23 @@ def training_order(docs: DataFrame, ranks: str, key: int, length: int = 1024, sh
     found = sequences(docs, ranks, length, separator, id_column, text_column)
     base, size = bases(found.groupBy("part").agg(F.count("*").alias("total")))
 
+    columns = f"shard long, slot long, doc_ids {found.schema['doc_ids'].dataType.simpleString()}, ids binary"
+
+    # The ids of all documents are shuffled here, so they travel compressed.
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
         for batch in batches:
             slots = permuted(base[batch.column(0).to_numpy()] + batch.column(1).to_numpy(), size, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots // shard_sequences), pa.array(slots), batch.column(3), batch.column(2)], ["shard", "slot", "doc_ids", "ids"])
+            packed = pa.array([packer.compress(ids.as_buffer()) for ids in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots // shard_sequences), pa.array(slots), batch.column(3), packed], ["shard", "slot", "doc_ids", "ids"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
+        for batch in slices(batches, 1000):
+            ids = pa.array([unpacker.decompress(packed.as_buffer()) for packed in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], ids], batch.schema.names)
 
-    slots = map_batches(found, place, f"shard long, slot long, doc_ids {found.schema['doc_ids'].dataType.simpleString()}, ids binary")
-    return by_shard(slots, -(-size // shard_sequences))
+    return map_batches(by_shard(map_batches(found, place, columns), -(-size // shard_sequences)), unpack, columns)
 
 
 def shard_file(folder: str, shard: int) -> str:
