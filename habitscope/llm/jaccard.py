@@ -32,6 +32,8 @@ from habitscope.llm.store import map_batches, slices, stored
 #: ones, and how many rows have the column.
 CELL = np.dtype([("column", "<u8"), ("row", "<u8"), ("spare", "<i4"), ("count", "<u4")])
 PACKED = "bucket int, cells binary"
+#: Cells that a task gathers before it sends them on (24 bytes each).
+MOST_CELLS = 1 << 22
 #: A column or block of more rows is computed in tiles: every two parts of about this many rows meet in one task.
 TILE_ROWS = 1024
 #: Bits that stand for a document's sampled columns. More columns than about a fifth of them fill the bitmap, and
@@ -44,6 +46,12 @@ def sets_of(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarra
     """For runs of texts: the sorted distinct n-gram hashes of each, one after another, and the bounds of
     each text's. A text of fewer words than an n-gram has one, of all its words."""
     for lo, hi, data, offsets in W.text_groups(column):
+        if len(data) > W.GROUP_BYTES:  # one long text
+            hashes = next(filter(len, (W.long_shingles(data, width, W.LOWER_VALUES) for width in range(size, 0, -1))), np.zeros(0, np.uint64))
+            hashes.sort()
+            hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]]
+            yield hashes, np.array([0, len(hashes)])
+            continue
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         if len(data):
             starts, ends = W.runs(W.NOT_SPACE[data], offsets)
@@ -67,7 +75,8 @@ def sets_of(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarra
 def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 63-bit name for each set, even; the lowest bit is free."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(W.mix(hashes), out=sums[1:])
+    np.concatenate([np.zeros(1, np.uint64), *map(W.mix, W.blocks(hashes))], out=sums)
+    np.cumsum(sums, out=sums)
     size = np.diff(bounds).astype(np.uint64)
     return (W.mix(sums[bounds[1:]] - sums[bounds[:-1]] + size) >> np.uint64(2)) << np.uint64(1)
 
@@ -87,28 +96,28 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return np.concatenate([np.zeros(0, CELL), *(np.frombuffer(x.as_py(), CELL) for batch in batches for x in batch.column(1))])
 
 
-def sampled_cells(column: pa.Array, size: int, percent: int) -> np.ndarray:
-    """The cells of the sampled columns. Two documents above the bound have 100 * overlap of at least
+def sampled_cells(column: pa.Array, size: int, percent: int) -> Iterator[np.ndarray]:
+    """The cells of the sampled columns, in parts. Two documents above the bound have 100 * overlap of at least
     ``percent`` * union, so one of n n-grams misses at most n * (1 - p) of them, and its partner at most
     n * (1 / p - 1) of its own. A document whose sampled n-grams outnumber both shares one with every
     partner. Documents with fewer take part in a second matrix as well, which has all columns."""
     p = percent / 100
     limit = np.uint64(min(1.0, 1.2 * (1 / p - p)) * (2**64 - 1) // 1)
-    out = [np.zeros(0, CELL)]
     for hashes, bounds in sets_of(column, size):
         n, name = np.diff(bounds), signatures(hashes, bounds)
-        row = np.repeat(np.arange(len(n)), n)
-        sampled = np.bincount(row[hashes <= limit], minlength=len(n))
+        sampled = W.per_row(hashes <= limit, bounds)
         missed = np.floor((1 - p) * n + 1e-9).astype(np.int64)
         few = sampled <= missed + np.floor((1 / p - 1) * n + 1e-9)
-        for level, taken, have in ((0, hashes <= limit, sampled), (1, few[row], n)):
-            cells = np.zeros(int(taken.sum()), CELL)
-            own = row[taken]
-            cells["column"] = hashes[taken] ^ np.uint64(level)
-            cells["row"] = name[own] | np.uint64(level)
-            cells["spare"] = (have - missed - 1)[own]
-            out.append(cells)
-    return np.concatenate(out)
+        for lo in range(0, len(hashes), W.GROUP_BYTES):
+            part = hashes[lo:lo + W.GROUP_BYTES]
+            row = W.row_of(np.arange(lo, lo + len(part)), bounds)
+            for level, taken, have in ((0, part <= limit, sampled), (1, few[row], n)):
+                cells = np.zeros(int(taken.sum()), CELL)
+                own = row[taken]
+                cells["column"] = part[taken] ^ np.uint64(level)
+                cells["row"] = name[own] | np.uint64(level)
+                cells["spare"] = (have - missed - 1)[own]
+                yield cells
 
 
 def linked_blocks(docs: DataFrame, size: int, percent: int, text_column: str) -> DataFrame:
@@ -117,7 +126,13 @@ def linked_blocks(docs: DataFrame, size: int, percent: int, text_column: str) ->
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield packed(sampled_cells(batch.column(0), size, percent), "column", buckets)
+            waiting = [np.zeros(0, CELL)]
+            for cells in sampled_cells(batch.column(0), size, percent):
+                waiting.append(cells)
+                if sum(map(len, waiting)) > MOST_CELLS:
+                    yield packed(np.concatenate(waiting), "column", buckets)
+                    waiting = waiting[:1]
+            yield packed(np.concatenate(waiting), "column", buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = unpacked(batches)

@@ -48,7 +48,7 @@ def in_band(text: memoryview, ratio: float, symbols: bool) -> bool:
     size = len(text)
     if size < BANDS[0][0]:
         return True
-    at, characters = np.log(size), np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    at, characters = np.log(size), sum(np.count_nonzero((block & 0xC0) != 0x80) for block in W.blocks(np.frombuffer(text, np.uint8)))
     return bool(np.interp(at, _LENGTHS, _LOWEST_WITH_SYMBOLS if symbols else _LOWEST) * characters / size <= ratio <= np.interp(at, _LENGTHS, _HIGHEST))
 
 
@@ -94,12 +94,33 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [count(row), W.per_row(code_points, offsets), W.per_row(SYMBOLS[data], offsets), count(line_row[later]), count(row[covered])]
 
 
+def _long_counts(data: np.ndarray) -> list[np.ndarray]:
+    """The same counts for one text of any length, in a few bytes of memory for each of its own."""
+    lines = np.concatenate([line[filled] for line, filled in W.long_runs(data, ~W.byte_class(b"\n"))])
+    later = len(lines) - len(np.unique(lines))
+    del lines
+    characters = sum(np.count_nonzero(W.NOT_SPACE[block] & ((block & 0xC0) != 0x80)) for block in W.blocks(data))
+    symbols = sum(np.count_nonzero(SYMBOLS[block]) for block in W.blocks(data))
+
+    windows = W.long_shingles(data, 3)
+    words = len(windows) + 2 if len(windows) else len(W.long_shingles(data, 1))
+    ordered = np.sort(windows)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    covered = np.zeros(words, bool)
+    if len(again):
+        hit = np.concatenate([again[np.minimum(np.searchsorted(again, block), len(again) - 1)] == block for block in W.blocks(windows)])
+        for k in range(3):
+            covered[k:k + len(hit)] |= hit
+    return [np.array([n], np.int64) for n in (words, characters, symbols, later, np.count_nonzero(covered))]
+
+
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
     """All measures and the verdict for each text of a string column."""
     codec = zstandard.ZstdCompressor(level=LEVEL)
     counts, ratios = [], []
     for _, _, data, offsets in W.text_groups(column):
-        counts.append(_counts(data, offsets))
+        counts.append(_long_counts(data) if len(data) > W.GROUP_BYTES else _counts(data, offsets))
         view = memoryview(data)
         _, characters, symbols, *_ = counts[-1]
         many = (symbols > MANY_SYMBOLS * characters).tolist()

@@ -56,6 +56,20 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return parts[anchor[first]], own, first, last - first + 1
 
 
+def long_stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same for one text of any length, piece by piece. The last stretch of a piece may go on: the next
+    piece begins with it."""
+    found, at = [], 0
+    while True:
+        piece = data[at:at + W.GROUP_BYTES]
+        key, own, first, count = stretches(piece, np.array([0, len(piece)]), length)
+        if at + len(piece) == len(data):
+            found.append((key, own, first + at, count))
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
+        found.append((key[:-1], own[:-1], first[:-1] + at, count[:-1]))
+        at += int(first[-1])
+
+
 def packed(cells: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     """Stretches by bucket of their anchor. One that equals an earlier one here is known to be a repeat: it
     goes to a bucket of its document, with its count negated, so that no anchor fills a bucket."""
@@ -177,7 +191,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
         for batch in slices(batches, 2000):
             doc, found = batch.column(0).to_numpy(), []
             for lo, _, data, offsets in W.text_groups(batch.column(1)):
-                key, own, first, count = stretches(data, offsets, length)
+                key, own, first, count = long_stretches(data, length) if len(data) > W.GROUP_BYTES else stretches(data, offsets, length)
                 row = W.row_of(first, offsets)
                 found.append((key, own, doc[lo + row], first - offsets[row], count))
             if found:

@@ -83,8 +83,12 @@ class ByteHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * power[:len(data)], out=self.sums[1:])
 
+    def plain(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each range's sum of values, weighted by place in the range."""
+        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+        return mix(self.plain(starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +128,42 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
     return mix(out[at]), at
 
 
+def blocks(data: np.ndarray, size: int = GROUP_BYTES // 2) -> Iterator[np.ndarray]:
+    """An array in parts, for steps whose temporary arrays would be too large for all of it."""
+    return (data[lo:lo + size] for lo in range(0, len(data), size))
+
+
+def long_runs(data: np.ndarray, inside: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one text of any length, block by block: the hashes (those of ``ByteHashes``) of the maximal runs of
+    bytes that ``inside`` marks, and whether each holds more than white space. A run may span many blocks."""
+    open_ = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
+    for block in blocks(data):
+        member = inside[block]
+        starts, ends = runs(member, np.array([0, len(block)]))
+        visible = np.append(0, np.cumsum(NOT_SPACE[block]))
+        found = ByteHashes(block, values).plain(starts, ends), (ends - starts).astype(np.uint64), visible[ends] > visible[starts]
+        if len(open_[0]) and member[0]:  # the run goes on
+            found[0][:1] = open_[0] + found[0][:1] * np.uint64(pow(int(_BASE), int(open_[1][0]), 1 << 64))
+            found[1][:1] += open_[1]
+            found[2][:1] |= open_[2]
+        else:
+            found = tuple(map(np.append, open_, found))
+        done = len(found[0]) - int(member[-1])
+        open_ = tuple(part[done:] for part in found)
+        yield mix(found[0][:done] + found[1][:done]), found[2][:done]
+    yield mix(open_[0] + open_[1]), open_[2]
+
+
+def long_shingles(data: np.ndarray, size: int, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hashes of every ``size`` consecutive words of one text of any length."""
+    out, last = [np.zeros(0, np.uint64)], np.zeros(0, np.uint64)
+    for words, _ in long_runs(data, NOT_SPACE, values):
+        words = np.append(last, words)
+        out.append(shingles(words, np.zeros(len(words), np.int8), size)[0])
+        last = words[max(0, len(words) - size + 1):]
+    return np.concatenate(out)
+
+
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: whether it occurs more than once, and whether an earlier position has it."""
     order = np.argsort(keys, kind="stable")
