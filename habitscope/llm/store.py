@@ -6,15 +6,18 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import habitscope
 from habitscope.session import checkpoint_root
 
 _shipped: set[str] = set()
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
@@ -36,10 +39,27 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(lo, rows)
 
 
-def new_folder(spark, name: str) -> str:
+def new_folder(spark: SparkSession, name: str) -> str:
     """A folder that no other run uses, under the session's checkpoint folder. It is left in place,
-    since results that are computed later still read it; it can go when they are written."""
-    return f"{checkpoint_root(spark)}/habitscope-llm/{name}-{uuid.uuid4().hex}"
+    since results that are computed later still read it, except within ``intermediate_tables``."""
+    path = f"{checkpoint_root(spark)}/habitscope-llm/{name}-{uuid.uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block, also after an error, what operators called in it have stored for
+    themselves. Write their results within the block; afterwards they can't be computed any more."""
+    made: list[str] = []
+    before = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(before)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, name: str, level: int = 3) -> DataFrame:
