@@ -132,3 +132,15 @@ def test_live_platform_usage_counts_once_over_restarts(spark, landing, tmp_path)
         _move(folder, live)
         got = streams.live_platform_usage_stream(spark, live, str(tmp_path / "live"), max_files=1)
     assert_same_rows(got.collect(), tactical.platform_usage_time(load_tables(spark, source)).collect(), ordered=False)
+
+
+def test_new_sessions_are_dealt_out_once(spark, data_dir):
+    log = load_tables(spark, str(data_dir / "sf0.001")).social_platform_usage.withColumn("day", F.to_date("recorded_at"))
+    days = log.groupBy("day").agg(F.lit(3).alias("files"))
+    seen = log.where("usage_id % 2 = 0").select("usage_id", "day")
+    got = streams.new_sessions(log, days, 7, seen)
+    assert got.rdd.getNumPartitions() == 7
+    assert_same_rows(got.collect(), log.where("usage_id % 2 = 1").dropDuplicates(["usage_id"]).collect(), ordered=False)
+    plan = streams.new_sessions(log, days, 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the other one counts rows by day
+    assert "Exchange hashpartitioning(day" in plan and plan.count("Sort [") == 1
