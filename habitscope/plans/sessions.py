@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.expressions import clean_label, utc_day
 from habitscope.plans.profiles import latest_rows
+from habitscope.session import tasks_for
 
 MINUTES = "estimated_time_spent"
 DAY = 86_400_000_000  # microseconds
@@ -107,27 +108,32 @@ def active_respondents_daily(log: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per date and platform name (NULL for all together): sessions, and how many respondents were active on
     that date, in the 7 and in the 28 dates that end with it; dates without use included.
 
-    A respondent counts from an active date until the span has passed or they are active again, so two
-    changes per active date are added up along the dates, and nobody is counted on every date of a span."""
+    A respondent counts from an active date until the span has passed or they are active again. How many
+    dates lie before the next active one is counted per date, and the few different cases are then added up
+    along the dates, so nobody is counted on every date of a span."""
     names = platforms.select("platform_id", F.col("name").alias("platform")).distinct()
-    days = log.where(F.col("user_id").isNotNull()).groupBy("user_id", "platform_id", _day(F.unix_micros("recorded_at")).alias("day")).agg(F.count(F.lit(1)).alias("sessions"))
-    named = days.join(names, "platform_id").groupBy("user_id", "platform", "day").agg(F.sum("sessions").alias("sessions"))
-    together = days.groupBy("user_id", F.lit(None).cast("string").alias("platform"), "day").agg(F.sum("sessions").alias("sessions"))
-    active = named.unionByName(together)
+    used = log.where(F.col("user_id").isNotNull()).select("user_id", "platform_id", _day(F.unix_micros("recorded_at")).alias("day"))
+    tasks = tasks_for(log.count())
+    days = used.repartition(tasks, "user_id", "platform_id", "day").groupBy("user_id", "platform_id", "day").agg(F.count(F.lit(1)).alias("sessions"))
+    together = F.lit(None).cast("string").alias("platform")
+    active = days.join(names, "platform_id").select("user_id", "platform", "day", "sessions").unionByName(days.select("user_id", together, "day", "sessions"))
+    active = active.repartition(2 * tasks, "user_id", "platform")
+    # Several rows of one date, from ids with one name, do no harm: all but the last are followed after 0 dates.
+    longest = F.lit(max(SPANS.values())).cast("long")
     again = F.lead("day").over(Window.partitionBy("user_id", "platform").orderBy("day"))
-    active = active.withColumn("again", again)
-    change = lambda day, by, sessions: F.struct(day.alias("day"), sessions.alias("sessions"), *[F.lit(n).alias(name) for name, n in by.items()])
-    none = dict.fromkeys(SPANS, 0)
-    changes = [change(F.col("day"), dict.fromkeys(SPANS, 1), F.col("sessions"))]
-    changes += [change(F.least(F.col("day") + span, F.coalesce("again", F.col("day") + span)), none | {name: -1}, F.lit(0).cast("long")) for name, span in SPANS.items()]
-    changes = active.select("platform", F.explode(F.array(*changes)).alias("c")).select("platform", "c.*")
-    totals = {c: F.sum(c).alias(c) for c in ("sessions", *SPANS)}
-    changes = changes.groupBy("platform", "day").agg(*totals.values())
-
-    dates = active.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    grid = active.select("platform").distinct().crossJoin(dates).where("first is not null")
-    grid = grid.select("platform", F.explode(F.sequence("first", "last")).alias("day"))
-    filled = grid.select("platform", "day", *[F.lit(0).cast("long").alias(c) for c in totals]).unionByName(changes.join(grid, (changes["day"] == grid["day"]) & changes["platform"].eqNullSafe(grid["platform"]), "left_semi"))
-    filled = filled.groupBy("platform", "day").agg(*totals.values())
+    gaps = active.withColumn("gap", F.least(F.coalesce(again - F.col("day"), longest), longest))
+    gaps = gaps.groupBy("platform", "day", "gap").agg(F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("n"))
+
+    zero = F.lit(0).cast("long")
+    change = lambda day, sessions, by: F.struct(day.alias("day"), sessions.alias("sessions"), *[by.get(name, zero).alias(name) for name in SPANS])
+    changes = [change(F.col("day"), F.col("sessions"), dict.fromkeys(SPANS, F.col("n")))]
+    changes += [change(F.col("day") + F.least("gap", F.lit(span).cast("long")), zero, {name: -F.col("n")}) for name, span in SPANS.items()]
+    changes = gaps.select("platform", F.explode(F.array(*changes)).alias("c")).select("platform", "c.*", F.lit(False).alias("listed"))
+
+    found = used.groupBy("platform_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    dates = found.agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first is not null")
+    grid = found.join(names, "platform_id").select("platform").unionByName(found.select(together)).distinct().crossJoin(dates)
+    grid = grid.select("platform", F.explode(F.sequence("first", "last")).alias("day"), *[zero.alias(c) for c in ("sessions", *SPANS)], F.lit(True).alias("listed"))
+    filled = changes.unionByName(grid).groupBy("platform", "day").agg(*[F.sum(c).alias(c) for c in ("sessions", *SPANS)], F.bool_or("listed").alias("listed")).where("listed")
     so_far = Window.partitionBy("platform").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "platform", "sessions", *[F.sum(c).over(so_far).alias(c) for c in SPANS])
