@@ -86,7 +86,10 @@ def usage_sittings(log: DataFrame, pause_minutes: float = 30.0) -> DataFrame:
     length = F.round(F.coalesce(MINUTES, F.lit(0.0)) * F.lit(60_000_000.0)).cast("long")
     spans = log.where(F.col("user_id").isNotNull()).select("user_id", start.alias("start"), (start + length).alias("end"), F.lit(1).cast("long").alias("sessions"), F.array("platform_id").alias("ids"))
 
+    tasks = tasks_for(log.count())
+
     def merged(df: DataFrame, by: list, pause: int) -> DataFrame:
+        df = df.repartition(tasks, *by)
         order = Window.partitionBy(*by).orderBy("start", "end")
         reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
         df = df.withColumn("reached", reached)

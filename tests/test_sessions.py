@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from habitscope import session
 from habitscope.plans import sessions
@@ -30,3 +31,13 @@ def test_active_respondents_share_of_a_task(tables, monkeypatch):
     got = sessions.active_respondents_daily(log, tables.platforms)
     assert _dealt_to(got) == {n, 2 * n}
     assert_same_rows(got.collect(), whole, ordered=False)
+
+
+def test_sittings_share_of_a_task(tables, monkeypatch):
+    log = tables.social_platform_usage.dropDuplicates(["usage_id"])
+    whole = sessions.usage_sittings(log).collect()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    got = sessions.usage_sittings(log)
+    assert _dealt_to(got) == {-(-log.count() // 100)}
+    assert_same_rows(got.collect(), whole, ordered=False)
+    assert got.agg(F.sum("sessions")).first()[0] == log.where("user_id IS NOT NULL").count()
